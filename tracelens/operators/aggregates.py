@@ -91,24 +91,26 @@ def nearest_rank_quantiles(df: DataFrame, groups: Sequence[str], value_col: str,
     counts = stats.groupBy(*groups).agg(F.sum("_c").alias("_n"))
     targets = _target_ranks(counts, quantiles)
 
-    key = [targets[g].eqNullSafe(stats[g]) for g in groups]
-    located = (targets.join(stats, key + [
-        (stats["_cum"] - stats["_c"] < targets["_k"]) & (targets["_k"] <= stats["_cum"])])
-        .select(*[targets[g] for g in groups], "quantile", "_b", "_lo", "_hi",
-                (targets["_k"] - (stats["_cum"] - stats["_c"])).alias("_local")))
+    t, s = targets.alias("t"), stats.alias("s")
+    key = [F.col(f"t.{g}").eqNullSafe(F.col(f"s.{g}")) for g in groups]
+    before = F.col("s._cum") - F.col("s._c")
+    located = (t.join(s, key + [(before < F.col("t._k")) & (F.col("t._k") <= F.col("s._cum"))])
+               .select(*[F.col(f"t.{g}").alias(g) for g in groups], "t.quantile", "s._b",
+                       "s._lo", "s._hi", (F.col("t._k") - before).alias("_local")))
 
     direct = located.where(F.col("_lo") == F.col("_hi")).select(
         *groups, "quantile", F.col("_lo").alias("value"))
-    to_sort = located.where(F.col("_lo") != F.col("_hi"))
-    wanted = to_sort.select(*groups, "_b").distinct()
-    key2 = [bucketed[g].eqNullSafe(wanted[g]) for g in groups] + [bucketed["_b"] == wanted["_b"]]
-    rows = bucketed.join(wanted, key2, "left_semi")
+    to_sort = located.where(F.col("_lo") != F.col("_hi")).alias("w")
+    rows = bucketed.alias("r").join(
+        to_sort.select(*groups, "_b").distinct().alias("d"),
+        [F.col(f"r.{g}").eqNullSafe(F.col(f"d.{g}")) for g in groups]
+        + [F.col("r._b") == F.col("d._b")], "left_semi")
     in_range = Window.partitionBy(*groups, "_b").orderBy("_v")
-    ranked = rows.select(*groups, "_b", "_v", F.row_number().over(in_range).alias("_r"))
-    key3 = [ranked[g].eqNullSafe(to_sort[g]) for g in groups] + [
-        ranked["_b"] == to_sort["_b"], ranked["_r"] == to_sort["_local"]]
+    ranked = rows.select(*groups, "_b", "_v", F.row_number().over(in_range).alias("_r")).alias("k")
+    key3 = [F.col(f"k.{g}").eqNullSafe(F.col(f"w.{g}")) for g in groups] + [
+        F.col("k._b") == F.col("w._b"), F.col("k._r") == F.col("w._local")]
     sorted_pick = ranked.join(to_sort, key3).select(
-        *[to_sort[g] for g in groups], "quantile", F.col("_v").alias("value"))
+        *[F.col(f"w.{g}").alias(g) for g in groups], "w.quantile", F.col("k._v").alias("value"))
     return direct.unionByName(sorted_pick)
 
 
