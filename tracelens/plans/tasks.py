@@ -454,3 +454,18 @@ t AS (SELECT job_id, count(DISTINCT task_index) AS n_tasks, count(*) AS n_task_e
 SELECT s.job_id, s.scheduling_class, s.user_name, s.final_event_type,
        coalesce(t.n_tasks, 0)::BIGINT AS n_tasks, coalesce(t.n_task_events, 0)::BIGINT AS n_task_events
 FROM s LEFT JOIN t ON s.job_id = t.job_id"""
+
+
+def quarantine_invalid_task_transitions(task_events: DataFrame, out_path: str) -> DataFrame:
+    """Write the task event pairs that break the lifecycle to a quarantine table."""
+    invalid_task_transitions(task_events).write.mode("errorifexists").parquet(out_path)
+    return task_events.sparkSession.read.parquet(out_path)
+
+
+def invalid_task_transitions_job(spark, trace_dir: str) -> DataFrame:
+    """Quarantine the trace's invalid task transitions into a fresh shared-folder table."""
+    from tracelens.session import new_output_dir
+    from tracelens.sources.trace_tables import read_log, table_path
+
+    events = read_log(spark, table_path(trace_dir, "task_events"), "task_events")
+    return quarantine_invalid_task_transitions(events, new_output_dir(spark, "task_quarantine"))
