@@ -79,9 +79,12 @@ def nearest_rank_quantiles(df: DataFrame, groups: Sequence[str], value_col: str,
         if b is not None and math.isfinite(b):
             cuts.add(b)
             cuts.add(math.nextafter(b, math.inf))
-    splits = [-math.inf, *sorted(cuts), math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b",
-                          handleInvalid="keep").transform(values)
+    if cuts:
+        splits = [-math.inf, *sorted(cuts), math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b",
+                              handleInvalid="keep").transform(values)
+    else:
+        bucketed = values.withColumn("_b", F.lit(0.0))
 
     stats = bucketed.groupBy(*groups, "_b").agg(
         F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
