@@ -43,13 +43,17 @@ def _brute_pairs(rows):
     return out
 
 
-@pytest.mark.parametrize("bucket", [None, 1, 37, 10**6])
+@pytest.mark.parametrize("split,bucket,heavy", [
+    ("none", 1, 1), ("all", 1, 1), ("all", 37, 1), ("all", 10**6, 1), ("auto", 37, 100),
+    ("auto", 37, 10**9)])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_consecutive_pairs_match_sorted_python(spark, monkeypatch, bucket, seed):
+def test_consecutive_pairs_match_sorted_python(spark, monkeypatch, split, bucket, heavy, seed):
     monkeypatch.setattr(sequences, "ROWS_PER_POSITION_BLOCK", 16)
+    monkeypatch.setattr(sequences, "HOT_KEY_SAMPLE", 0.2)
     rows = _random_events(seed)
     df = spark.createDataFrame(rows, POS_SCHEMA).repartition(5)
-    got = consecutive_pairs(df, ["k"], ["timestamp", "v"], bucket_micros=bucket).collect()
+    got = consecutive_pairs(df, ["k"], ["timestamp", "v"], split=split, bucket_micros=bucket,
+                            heavy_rows=heavy).collect()
     want = _brute_pairs(rows)
     assert len(got) == len(rows)
     for r in got:
@@ -60,7 +64,7 @@ def test_consecutive_pairs_null_keys_form_one_sequence(spark):
     rows = [(None, 5, 1, ("f", 0)), (None, 3, 2, ("f", 1)), (1, 3, 3, ("f", 2))]
     df = spark.createDataFrame(rows, POS_SCHEMA)
     got = {tuple(r.pos): (r.prev_v, r.has_prev)
-           for r in consecutive_pairs(df, ["k"], ["v"], bucket_micros=1).collect()}
+           for r in consecutive_pairs(df, ["k"], ["v"], split="all", bucket_micros=1).collect()}
     assert got[("f", 0)] == (2, True)
     assert got[("f", 1)] == (None, False)
     assert got[("f", 2)] == (None, False)
@@ -149,3 +153,11 @@ def test_sequence_bucket_is_monotone(spark):
         if not seen or seen[-1] != b:
             assert b not in seen, "a bucket must be one contiguous run"
             seen.append(b)
+
+
+def test_hot_key_sample_finds_the_hot_key(spark):
+    rows = _random_events(6, 2000)
+    df = spark.createDataFrame(rows, POS_SCHEMA)
+    hot = [tuple(r._key) for r in sequences.hot_keys(df, ["k"], heavy_rows=500,
+                                                      fraction=0.2).collect()]
+    assert hot == [(7,)]

@@ -7,13 +7,15 @@ partition with the last event of the next.
 
 Skew. A window partitioned by the entity key puts a whole key into one task, so a
 key holding a third of all rows would run in one task. `consecutive_pairs`
-therefore partitions by (key, time bucket): buckets are contiguous runs of the
-key's sequence, so the window is exact inside each bucket, and only the first
-row of each bucket needs its predecessor from the bucket before. That comes from
-a small table with one row per non-empty (key, bucket), whose size per key is
-bounded by the trace span over the bucket width, not by the key's row count.
-Instants shared by many rows (0 = "before the window" and 2^63-1 = "after it")
-are split further by blocks of arrival position, which keeps them contiguous.
+finds such keys from a small row sample and partitions their rows by (key, time
+bucket) instead: buckets are contiguous runs of the key's sequence, so the
+window is exact inside each bucket, and only the first row of each bucket needs
+its predecessor from the bucket before. That comes from a small table with one
+row per non-empty (key, bucket), whose size per key is bounded by the trace span
+over the bucket width, not by the key's row count. Instants shared by many rows
+(0 = "before the window" and 2^63-1 = "after it") are split further by blocks of
+arrival position, which keeps them contiguous. Keys of ordinary size keep one
+plain window partition each, so they pay nothing for this.
 """
 
 from __future__ import annotations
@@ -30,6 +32,12 @@ from tracelens.sources.trace_tables import POSITION
 # Rows of one shared instant per position block (rows of the file, or one file
 # split for text logs); bounds a bucket made of rows sharing one timestamp.
 ROWS_PER_POSITION_BLOCK = 1 << 20
+# A key with more rows than this has its sequence cut into time buckets.
+HEAVY_KEY_ROWS = 1 << 20
+# Share of rows sampled to find such keys.
+HOT_KEY_SAMPLE = 0.01
+# Largest number of hot keys broadcast as a list; beyond it every key is cut.
+MAX_LISTED_HOT_KEYS = 100_000
 
 
 def _position_block(df: DataFrame, pos_col: str) -> Column:
@@ -55,62 +63,101 @@ def sequence_bucket(df: DataFrame, time_col: str, pos_col: str, bucket_micros: i
     return F.struct(major.alias("major"), instant_rank.alias("instant"), block.alias("block"))
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_KEY_ROWS,
+             fraction: float = HOT_KEY_SAMPLE) -> DataFrame:
+    """Keys likely to hold more than `heavy_rows` rows, found from a row sample.
+
+    Returns a `_key` struct column. Only the key columns are scanned, and only
+    sampled rows are counted, so this costs a fraction of one pass. A key is
+    listed when its sampled count reaches half its expected share, so a key
+    above `heavy_rows` is missed only with tiny probability; a miss costs
+    speed, never correctness.
+    """
+    key = F.struct(*[F.col(k) for k in keys]).alias("_key")
+    threshold = max(1.0, heavy_rows * fraction / 2)
+    return (df.select(key).sample(fraction=fraction, seed=17)
+            .groupBy("_key").count().where(F.col("count") >= threshold).select("_key"))
+
+
 def consecutive_pairs(df: DataFrame, keys: Sequence[str], carry: Sequence[str], *,
                       time_col: str = "timestamp", pos_col: str = POSITION,
-                      prefix: str = "prev_", bucket_micros: int | None = MICROS_PER_HOUR) -> DataFrame:
+                      prefix: str = "prev_", split: str = "auto",
+                      bucket_micros: int = MICROS_PER_HOUR,
+                      heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
     """Attach to every row the `carry` columns of the previous row of its key.
 
     Order is `time_col`, then `pos_col`. Adds `<prefix><c>` for each carried
     column and `has_prev` (false on a key's first row, whose prev columns are
     NULL). One output row per input row; repeated rows pair with their copies.
-    `bucket_micros=None` uses one plain window per key instead of buckets.
+
+    `split` chooses how keys are spread over tasks: "none" keeps each key in
+    one window partition; "all" cuts every key's sequence into time buckets;
+    "auto" (default) samples for keys above `heavy_rows` rows and cuts only
+    those, falling back to "all" when too many keys are hot to list them.
     """
     keys, carry = list(keys), list(carry)
     order = [F.col(time_col).asc_nulls_first(), F.col(pos_col).asc_nulls_first()]
-    if bucket_micros is None:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.select(
-            "*",
+    keyed = df.select("*", F.struct(*[F.col(k) for k in keys]).alias("_key"))
+    bucket = sequence_bucket(df, time_col, pos_col, bucket_micros)
+
+    hot = None
+    if split == "auto":
+        hot = hot_keys(df, keys, heavy_rows, HOT_KEY_SAMPLE)
+        n_hot = hot.count()
+        if n_hot == 0:
+            split = "none"
+        elif n_hot > MAX_LISTED_HOT_KEYS:
+            split, hot = "all", None
+
+    if split == "none":
+        w = Window.partitionBy("_key").orderBy(*order)
+        return keyed.select(
+            *df.columns,
             *[F.lag(c).over(w).alias(prefix + c) for c in carry],
             F.lag(F.lit(True)).over(w).isNotNull().alias("has_prev"),
         )
 
-    bucketed = df.withColumn("_bucket", sequence_bucket(df, time_col, pos_col, bucket_micros))
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    if hot is not None:
+        # At most MAX_LISTED_HOT_KEYS keys: broadcast is safe, checked above.
+        marked = keyed.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "_key", "left")
+        bucketed = marked.select(*df.columns, "_key",
+                                 F.when(F.col("_hot"), bucket).alias("_bucket"),
+                                 F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot"))
+    else:
+        bucketed = keyed.select("*", bucket.alias("_bucket"), F.lit(True).alias("_hot"))
+
+    w = Window.partitionBy("_key", "_bucket").orderBy(*order)
     inner = bucketed.select(
         "*",
-        *[F.lag(c).over(w).alias(prefix + c) for c in carry],
+        *[F.lag(c).over(w).alias(f"_in_{c}") for c in carry],
         F.lag(F.lit(True)).over(w).isNull().alias("_head"),
-        F.lead(F.lit(True)).over(w).isNull().alias("_tail"),
     )
 
-    # Last row of every non-empty bucket, handed to the next bucket of its key.
-    tail_cols = [F.col(c).alias(f"_t_{c}") for c in carry]
-    tails = inner.where("_tail").select(*keys, "_bucket", *tail_cols)
-    per_key = Window.partitionBy(*keys).orderBy("_bucket")
-    handoff = (tails.select(*keys, F.lead("_bucket").over(per_key).alias("_next"),
-                            *[f"_t_{c}" for c in carry])
-               .where(F.col("_next").isNotNull())
-               .select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                       F.col("_next").alias("_k_bucket"), *[f"_t_{c}" for c in carry],
-                       F.lit(True).alias("_t_found")))
-
-    heads = inner.where("_head")
-    cond = [heads[k].eqNullSafe(handoff[f"_k_{k}"]) for k in keys]
-    cond.append(heads["_bucket"] == handoff["_k_bucket"])
-    fixed = heads.join(handoff, cond, "left").select(
+    # The last row of every bucket of a split key, handed on to the key's next
+    # bucket. An aggregate, so each task reduces its rows before the shuffle;
+    # its rows per key are bounded by the trace span over the bucket width.
+    tails = bucketed.where("_hot").groupBy("_key", "_bucket").agg(
+        F.max_by(F.struct(*[F.col(c) for c in carry]),
+                 F.struct(F.col(time_col), F.col(pos_col))).alias("_tail"))
+    per_key = Window.partitionBy("_key").orderBy("_bucket")
+    handoff = (tails.select("_key", F.lead("_bucket").over(per_key).alias("_bucket"), "_tail")
+               .where(F.col("_bucket").isNotNull()))
+
+    # The window output is already partitioned by (_key, _bucket), so this join
+    # only moves the handoff rows.
+    joined = inner.join(handoff, ["_key", "_bucket"], "left")
+    head = F.col("_head")
+    return joined.select(
         *df.columns,
-        *[F.col(f"_t_{c}").alias(prefix + c) for c in carry],
-        F.coalesce(F.col("_t_found"), F.lit(False)).alias("has_prev"),
+        *[F.when(head, F.col(f"_tail.{c}")).otherwise(F.col(f"_in_{c}")).alias(prefix + c)
+          for c in carry],
+        F.when(head, F.col("_tail").isNotNull()).otherwise(F.lit(True)).alias("has_prev"),
     )
-    rest = inner.where(~F.col("_head")).select(
-        *df.columns, *[prefix + c for c in carry], F.lit(True).alias("has_prev"))
-    return rest.unionByName(fixed)
 
 
 def state_intervals(df: DataFrame, keys: Sequence[str], *, state_col: str = "event_type",
                     time_col: str = "timestamp", extra: Sequence[str] = (),
-                    bucket_micros: int | None = MICROS_PER_HOUR) -> DataFrame:
+                    split: str = "auto") -> DataFrame:
     """Intervals between consecutive events of each key.
 
     One row per consecutive pair: `keys`, `state` (the earlier row's
@@ -119,7 +166,7 @@ def state_intervals(df: DataFrame, keys: Sequence[str], *, state_col: str = "eve
     taken from the earlier row. The open interval after the last row is dropped.
     """
     carry = [time_col, state_col, *extra]
-    pairs = consecutive_pairs(df, keys, carry, time_col=time_col, bucket_micros=bucket_micros)
+    pairs = consecutive_pairs(df, keys, carry, time_col=time_col, split=split)
     duration = (F.col(time_col).cast("decimal(20,0)")
                 - F.col(f"prev_{time_col}").cast("decimal(20,0)"))
     return pairs.where("has_prev").select(
