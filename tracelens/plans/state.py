@@ -12,43 +12,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.schemas import MachineEvent, TASK_KEY
+from tracelens.schemas import TASK_KEY, MachineEvent
+from tracelens.sources.versioned_table import VersionedTable
 
 
 class LatestStateTable:
-    """A folder-backed table with one row per key: its latest values and row count."""
+    """A versioned table with one row per key: its latest values and row count."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
                  values: Sequence[str], order: Sequence[str] = ("timestamp", "pos")):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.table = VersionedTable(spark, path)
         self.keys = list(keys)
         self.values = list(values)
         self.order = list(order)
 
-    def _commits(self) -> list[tuple[int, str]]:
-        try:
-            rows = self.spark.read.json(f"{self.path}/_commits").collect()
-        except AnalysisException:
-            return []
-        return sorted((int(r["version"]), str(r["batch_id"])) for r in rows)
-
-    def latest_version(self) -> int:
-        commits = self._commits()
-        return commits[-1][0] if commits else 0
-
     def applied(self, batch_id: str) -> bool:
-        return any(b == batch_id for _, b in self._commits())
-
-    def _snapshot(self) -> DataFrame | None:
-        version = self.latest_version()
-        if version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={version:08d}")
+        return self.table.applied(batch_id)
 
     def _reduce(self, updates: DataFrame) -> DataFrame:
         return updates.groupBy(*self.keys).agg(
@@ -58,28 +41,22 @@ class LatestStateTable:
 
     def merge(self, updates: DataFrame, batch_id: str) -> bool:
         """Fold `updates` into the table; returns False if `batch_id` was applied before."""
-        if self.applied(batch_id):
+        if self.table.applied(batch_id):
             return False
         batch = self._reduce(updates)
-        old = self._snapshot()
+        old = self.table.latest()
         if old is not None:
-            both = old.unionByName(batch)
-            batch = both.groupBy(*self.keys).agg(
+            batch = old.unionByName(batch).groupBy(*self.keys).agg(
                 F.max_by("_values", "_order").alias("_values"),
                 F.max("_order").alias("_order"),
                 F.sum("_n").alias("_n"))
-        version = self.latest_version() + 1
-        batch.write.mode("errorifexists").parquet(f"{self.path}/v={version:08d}")
-        commit = self.spark.createDataFrame([(version, batch_id)], "version int, batch_id string")
-        commit.coalesce(1).write.mode("errorifexists").json(
-            f"{self.path}/_commits/commit={version:08d}")
-        return True
+        return self.table.commit(batch, batch_id)
 
     def read(self) -> DataFrame:
         """The current table: keys, the latest values and the number of rows merged."""
-        snap = self._snapshot()
+        snap = self.table.latest()
         if snap is None:
-            raise ValueError(f"no committed state under {self.path}")
+            raise ValueError(f"no committed state under {self.table.path}")
         return snap.select(*self.keys, *[F.col(f"_values.{v}").alias(v) for v in self.values],
                            F.col("_n").alias("n_events"))
 

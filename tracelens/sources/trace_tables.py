@@ -47,9 +47,8 @@ def read_log(spark: SparkSession, path: str, table: str, *, position: bool | Non
     df = spark.read.schema(schema).parquet(path)
     if position is None:
         position = table in ORDERED_TABLES
-    if position:
-        df = df.select(*schema.fieldNames(), position_column())
-    return df
+    extra = [position_column()] if position else []
+    return df.select(*schema.fieldNames(), *extra)
 
 
 def read_trace(spark: SparkSession, trace_dir: str, tables=None) -> dict[str, DataFrame]:

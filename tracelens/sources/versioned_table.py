@@ -1,0 +1,51 @@
+"""A folder of committed table versions with a ledger of the batches applied.
+
+Jobs that fold batches into a table (upserts, streaming sinks) write each new
+version to `<path>/v=<n>` and then commit it with the id of the batch that
+produced it under `<path>/_commits`. Readers see the highest committed
+version, so a half-written version is never read, and a batch whose id is
+already committed is skipped: replaying it after a failure changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    """Committed versions of one table under a folder, keyed by batch id."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def commits(self) -> list[tuple[int, str]]:
+        try:
+            rows = self.spark.read.json(f"{self.path}/_commits").collect()
+        except AnalysisException:
+            return []
+        return sorted((int(r["version"]), str(r["batch_id"])) for r in rows)
+
+    def latest_version(self) -> int:
+        commits = self.commits()
+        return commits[-1][0] if commits else 0
+
+    def applied(self, batch_id: str) -> bool:
+        return any(b == batch_id for _, b in self.commits())
+
+    def latest(self) -> DataFrame | None:
+        version = self.latest_version()
+        if version == 0:
+            return None
+        return self.spark.read.parquet(f"{self.path}/v={version:08d}")
+
+    def commit(self, df: DataFrame, batch_id: str) -> bool:
+        """Write `df` as the next version for `batch_id`; False if already applied."""
+        if self.applied(batch_id):
+            return False
+        version = self.latest_version() + 1
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version:08d}")
+        marker = self.spark.createDataFrame([(version, batch_id)], "version int, batch_id string")
+        marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/commit={version:08d}")
+        return True
