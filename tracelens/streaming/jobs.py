@@ -253,39 +253,46 @@ def stream_hourly_usage(spark: SparkSession, source: str, out_dir: str, *,
     """Hourly usage totals in tumbling one-hour windows of start_time, late rows included.
 
     Each micro-batch writes its per-(hour, task) partial sums to partitions
-    named by hour and batch id, then recomputes only the hours it touched from
-    their partials and overwrites those hours' result partitions. A replayed
-    batch rewrites the same partitions, so nothing is counted twice.
+    named by trace day and batch id, then recomputes only the days it touched
+    from their partials and overwrites those days' result partitions. A replayed
+    batch rewrites the same partitions, so nothing is counted twice, and the
+    work per batch grows with the days it touches, not with the whole table.
     """
     usage = read_log_stream(spark, source, "task_usage", file_glob=file_glob)
     partials_path, results_path = f"{out_dir}/partials", f"{out_dir}/hourly"
     window_s = (F.col("end_time").cast("double") - F.col("start_time").cast("double")) / 1e6
     cpu = F.col("mean_cpu_usage_rate") * window_s
     hour = F.floor(F.col("start_time").cast("decimal(20,0)") / MICROS_PER_HOUR).cast("bigint")
+    day = F.floor(F.col("hour") / 24).cast("bigint")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(hour.alias("hour"), "job_id", "task_index").agg(
+        partial = (batch.groupBy(hour.alias("hour"), "job_id", "task_index").agg(
             F.count(F.lit(1)).alias("n"), F.sum(cpu).alias("cpu"), F.count(cpu).alias("n_cpu"),
             F.sum("canonical_memory_usage").alias("mem"),
             F.count("canonical_memory_usage").alias("n_mem"))
-        (partial.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour", "batch_id").parquet(partials_path))
-        hours = [r.hour for r in partial.select("hour").distinct().collect()]
-        if not hours:
+            .withColumn("day", day).withColumn("batch_id", F.lit(batch_id)))
+        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(partials_path))
+        days = [r.day for r in partial.select("day").distinct().collect()]
+        if not days:
             return
-        touched = spark.read.parquet(partials_path).where(F.col("hour").isin(hours))
-        per_task = touched.groupBy("hour", "job_id", "task_index").agg(
+        touched = spark.read.parquet(partials_path).where(F.col("day").isin(days))
+        per_task = touched.groupBy("day", "hour", "job_id", "task_index").agg(
             *[F.sum(c).alias(c) for c in ("n", "cpu", "n_cpu", "mem", "n_mem")])
-        result = per_task.groupBy("hour").agg(
+        result = per_task.groupBy("day", "hour").agg(
             F.sum("n").alias("n_windows"), F.count(F.lit(1)).alias("n_tasks"),
             F.when(F.sum("n_cpu") > 0, F.sum("cpu")).alias("cpu_seconds"),
             (F.sum("mem") / F.sum("n_mem")).alias("mean_memory"))
         (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour").parquet(results_path))
+         .partitionBy("day").parquet(results_path))
 
     _run(usage, sink, f"{out_dir}/_checkpoint", "append")
-    return spark.read.parquet(results_path).select(
+    try:
+        result = spark.read.parquet(results_path)
+    except Exception:
+        return spark.createDataFrame([], "hour bigint, n_windows bigint, n_tasks bigint, "
+                                         "cpu_seconds double, mean_memory double")
+    return result.select(
         F.col("hour").cast("bigint").alias("hour"), F.col("n_windows").cast("bigint"),
         F.col("n_tasks").cast("bigint"), "cpu_seconds", "mean_memory")
 
