@@ -177,18 +177,18 @@ def usage_without_task_events(task_usage: DataFrame, task_events: DataFrame) ->
     return counts.join(task_events.select(*KEY), KEY, "left_anti")
 
 
-max_disk_request_per_task_job = on_trace(max_disk_request_per_task, "task_events")
-peak_disk_usage_per_task_job = on_trace(peak_disk_usage_per_task, "task_usage")
-task_disk_ratios_job = on_trace(task_disk_ratios, "task_events", "task_usage")
-disk_usage_ratio_job = on_trace(disk_usage_ratio, "task_events", "task_usage")
-disk_ratio_report_lines_job = on_trace(disk_ratio_report_lines, "task_events", "task_usage")
-disk_ratio_percentiles_job = on_trace(disk_ratio_percentiles, "task_events", "task_usage")
-approx_disk_ratio_quantiles_job = on_trace(approx_disk_ratio_quantiles, "task_events", "task_usage")
+max_disk_request_per_task_job = on_trace(max_disk_request_per_task, "task_events", ordered=False)
+peak_disk_usage_per_task_job = on_trace(peak_disk_usage_per_task, "task_usage", ordered=False)
+task_disk_ratios_job = on_trace(task_disk_ratios, "task_events", "task_usage", ordered=False)
+disk_usage_ratio_job = on_trace(disk_usage_ratio, "task_events", "task_usage", ordered=False)
+disk_ratio_report_lines_job = on_trace(disk_ratio_report_lines, "task_events", "task_usage", ordered=False)
+disk_ratio_percentiles_job = on_trace(disk_ratio_percentiles, "task_events", "task_usage", ordered=False)
+approx_disk_ratio_quantiles_job = on_trace(approx_disk_ratio_quantiles, "task_events", "task_usage", ordered=False)
 disk_usage_ratio_by_class_job = on_trace(disk_usage_ratio_by_class, "task_events", "task_usage")
-cpu_memory_usage_ratio_job = on_trace(cpu_memory_usage_ratio, "task_events", "task_usage")
-top_disk_overusers_job = on_trace(top_disk_overusers, "task_events", "task_usage")
-finished_tasks_without_usage_job = on_trace(finished_tasks_without_usage, "task_events", "task_usage")
-usage_without_task_events_job = on_trace(usage_without_task_events, "task_usage", "task_events")
+cpu_memory_usage_ratio_job = on_trace(cpu_memory_usage_ratio, "task_events", "task_usage", ordered=False)
+top_disk_overusers_job = on_trace(top_disk_overusers, "task_events", "task_usage", ordered=False)
+finished_tasks_without_usage_job = on_trace(finished_tasks_without_usage, "task_events", "task_usage", ordered=False)
+usage_without_task_events_job = on_trace(usage_without_task_events, "task_usage", "task_events", ordered=False)
 
 
 # Reference SQL (DuckDB) over views named after the logs.

@@ -162,7 +162,7 @@ def daily_machine_downtime(machine_events: DataFrame) -> DataFrame:
     return per.select("day", "time_running", "time_down", _pct_lost())
 
 
-complete_machine_rows_job = on_trace(complete_machine_rows, "machine_events")
+complete_machine_rows_job = on_trace(complete_machine_rows, "machine_events", ordered=False)
 first_complete_event_per_machine_job = on_trace(first_complete_event_per_machine, "machine_events")
 cpu_capacity_distribution_job = on_trace(cpu_capacity_distribution, "machine_events")
 memory_capacity_distribution_job = on_trace(memory_capacity_distribution, "machine_events")

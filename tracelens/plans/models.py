@@ -93,4 +93,4 @@ def usage_profile_clusters(task_usage: DataFrame, k: int = 4, seed: int = 7) ->
 
 
 eviction_risk_model_job = on_trace(eviction_risk_model, "task_events")
-usage_profile_clusters_job = on_trace(usage_profile_clusters, "task_usage")
+usage_profile_clusters_job = on_trace(usage_profile_clusters, "task_usage", ordered=False)

@@ -85,7 +85,7 @@ def late_arrivals_job(spark, trace_dir: str) -> DataFrame:
     return late_arrivals(logs)
 
 
-repeated_task_event_rows_job = on_trace(repeated_task_event_rows, "task_events")
+repeated_task_event_rows_job = on_trace(repeated_task_event_rows, "task_events", ordered=False)
 
 
 # Reference SQL (DuckDB) over views named after the logs.

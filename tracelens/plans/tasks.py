@@ -307,21 +307,21 @@ eviction_probability_by_priority_job = on_trace(eviction_probability_by_priority
 eviction_probability_by_user_job = on_trace(eviction_probability_by_user, "task_events")
 eviction_report_lines_job = on_trace(eviction_report_lines, "task_events")
 event_transition_counts_job = on_trace(event_transition_counts, "task_events")
-scheduling_classes_seen_job = on_trace(scheduling_classes_seen, "task_events")
+scheduling_classes_seen_job = on_trace(scheduling_classes_seen, "task_events", ordered=False)
 scheduling_class_distribution_job = on_trace(
-    scheduling_class_distribution, "job_events", "task_events")
+    scheduling_class_distribution, "job_events", "task_events", ordered=False)
 scheduling_class_first_char_counts_job = on_trace(
-    scheduling_class_first_char_counts, "job_events", "task_events")
-class_event_type_matrix_job = on_trace(class_event_type_matrix, "task_events")
-distinct_tasks_per_class_job = on_trace(distinct_tasks_per_class, "task_events")
-approx_distinct_tasks_per_class_job = on_trace(approx_distinct_tasks_per_class, "task_events")
-task_ids_job = on_trace(task_ids, "task_events")
+    scheduling_class_first_char_counts, "job_events", "task_events", ordered=False)
+class_event_type_matrix_job = on_trace(class_event_type_matrix, "task_events", ordered=False)
+distinct_tasks_per_class_job = on_trace(distinct_tasks_per_class, "task_events", ordered=False)
+approx_distinct_tasks_per_class_job = on_trace(approx_distinct_tasks_per_class, "task_events", ordered=False)
+task_ids_job = on_trace(task_ids, "task_events", ordered=False)
 task_attempt_summary_job = on_trace(task_attempt_summary, "task_events")
 task_wait_times_by_class_job = on_trace(task_wait_times_by_class, "task_events")
 run_durations_by_outcome_job = on_trace(run_durations_by_outcome, "task_events")
-machine_eviction_counts_job = on_trace(machine_eviction_counts, "task_events")
-top_evicted_users_job = on_trace(top_evicted_users, "task_events")
-approx_top_users_job = on_trace(approx_top_users, "task_events")
+machine_eviction_counts_job = on_trace(machine_eviction_counts, "task_events", ordered=False)
+top_evicted_users_job = on_trace(top_evicted_users, "task_events", ordered=False)
+approx_top_users_job = on_trace(approx_top_users, "task_events", ordered=False)
 job_task_summary_job = on_trace(job_task_summary, "job_events", "task_events")
 
 

@@ -142,9 +142,9 @@ def usage_window_validation_job(spark, trace_dir: str) -> DataFrame:
     return quarantine_usage_windows(usage, new_output_dir(spark, "usage_quarantine"))
 
 
-hourly_cluster_usage_job = on_trace(hourly_cluster_usage, "task_usage")
+hourly_cluster_usage_job = on_trace(hourly_cluster_usage, "task_usage", ordered=False)
 machine_hourly_utilization_job = on_trace(machine_hourly_utilization, "task_usage", "machine_events")
-machine_migration_components_job = on_trace(machine_migration_components, "task_usage")
+machine_migration_components_job = on_trace(machine_migration_components, "task_usage", ordered=False)
 
 
 # Reference SQL (DuckDB) over views named after the logs.

@@ -51,10 +51,15 @@ def read_log(spark: SparkSession, path: str, table: str, *, position: bool | Non
     return df.select(*schema.fieldNames(), *extra)
 
 
-def read_trace(spark: SparkSession, trace_dir: str, tables=None) -> dict[str, DataFrame]:
-    """Read the logs of one trace folder, keyed by table name."""
+def read_trace(spark: SparkSession, trace_dir: str, tables=None, *,
+               position: bool | None = None) -> dict[str, DataFrame]:
+    """Read the logs of one trace folder, keyed by table name.
+
+    `position` as in `read_log`: None gives the ordered logs their position.
+    """
     names = tables or tuple(SCHEMAS)
-    return {name: read_log(spark, table_path(trace_dir, name), name) for name in names}
+    return {name: read_log(spark, table_path(trace_dir, name), name, position=position)
+            for name in names}
 
 
 def with_seq(df: DataFrame, seq_col: str = "seq") -> DataFrame:
