@@ -6,20 +6,36 @@ from tracelens.operators.aggregates import (
     nearest_rank_quantiles,
     rate_table,
 )
+from tracelens.operators.rows import (
+    all_present,
+    drop_incomplete_rows,
+    filter_event_types,
+    filter_present,
+)
 from tracelens.operators.sequences import (
+    classify_transitions,
     consecutive_pairs,
     first_per_key,
+    hot_keys,
     sequence_bucket,
     state_intervals,
+    time_in_state,
 )
 
 __all__ = [
+    "all_present",
     "approx_quantiles",
+    "classify_transitions",
     "cohort_means",
     "consecutive_pairs",
+    "drop_incomplete_rows",
+    "filter_event_types",
+    "filter_present",
     "first_per_key",
+    "hot_keys",
     "nearest_rank_quantiles",
     "rate_table",
     "sequence_bucket",
     "state_intervals",
+    "time_in_state",
 ]

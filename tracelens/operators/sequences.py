@@ -193,3 +193,42 @@ def first_per_key(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
     pick = F.max_by(value, ordering) if last else F.min_by(value, ordering)
     return (df.groupBy(*keys).agg(pick.alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols]))
+
+
+def classify_transitions(pairs: DataFrame, from_states: Sequence[int], hit: Sequence[int],
+                         miss: Sequence[int], *, state_col: str = "event_type",
+                         prefix: str = "prev_") -> DataFrame:
+    """Label consecutive pairs that leave one of `from_states`.
+
+    Adds boolean `hit` (the later event is in `hit`) and `miss` (it is in
+    `miss`); pairs leaving other states, or ending elsewhere, are neither.
+    """
+    opened = F.col("has_prev") & F.col(f"{prefix}{state_col}").isin(*[int(s) for s in from_states])
+    later = F.col(state_col)
+    return pairs.select(
+        "*",
+        F.coalesce(opened & later.isin(*[int(s) for s in hit]), F.lit(False)).alias("hit"),
+        F.coalesce(opened & later.isin(*[int(s) for s in miss]), F.lit(False)).alias("miss"),
+    )
+
+
+def time_in_state(pairs: DataFrame, down_states: Sequence[int], *, by: Sequence = (),
+                  time_col: str = "timestamp", state_col: str = "event_type",
+                  prefix: str = "prev_") -> DataFrame:
+    """Sum the gaps of consecutive pairs into running and down time per group.
+
+    A gap is down time when the earlier event's state is in `down_states`,
+    running time otherwise (a NULL state counts as running). Sums are exact
+    decimal(38, 0) and 0 for groups or inputs without pairs.
+    """
+    gap = (F.col(time_col).cast("decimal(20,0)")
+           - F.col(f"{prefix}{time_col}").cast("decimal(20,0)"))
+    down = F.coalesce(F.col(f"{prefix}{state_col}").isin(*[int(s) for s in down_states]),
+                      F.lit(False))
+    has = F.col("has_prev")
+    sums = [F.coalesce(F.sum(F.when(has & ~down, gap).otherwise(F.lit(0))), F.lit(0))
+            .cast("decimal(38,0)").alias("time_running"),
+            F.coalesce(F.sum(F.when(has & down, gap).otherwise(F.lit(0))), F.lit(0))
+            .cast("decimal(38,0)").alias("time_down")]
+    grouped = pairs.groupBy(*by) if by else pairs
+    return grouped.agg(*sums)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.columns import format_fixed, safe_ratio
 from tracelens.operators.aggregates import approx_quantiles, cohort_means, nearest_rank_quantiles
+from tracelens.operators.rows import filter_event_types, filter_present
 from tracelens.plans.common import on_trace
 from tracelens.schemas import TASK_KEY, TaskEvent
 
@@ -33,15 +34,13 @@ def _requests_per_task(task_events: DataFrame, request_col: str, *,
         order = F.struct("timestamp", "pos")
         aggs += [F.max_by(F.struct("scheduling_class"), F.when(ev == c, order)).alias(f"cls_{c}")
                  for c in COHORTS]
-    return (task_events.where(ev.isin(*COHORTS))
-            .groupBy(*KEY).agg(*aggs))
+    return filter_event_types(task_events, *COHORTS).groupBy(*KEY).agg(*aggs)
 
 
 def max_disk_request_per_task(task_events: DataFrame) -> DataFrame:
     """Per (task, FINISH or EVICT): the largest non-null disk request on those rows."""
-    return (task_events.where(F.col("event_type").isin(*COHORTS)
-                              & F.col("resource_req_disk").isNotNull())
-            .groupBy(*KEY, "event_type").agg(F.max("resource_req_disk").alias("max_req_disk")))
+    rows = filter_present(filter_event_types(task_events, *COHORTS), "resource_req_disk")
+    return rows.groupBy(*KEY, "event_type").agg(F.max("resource_req_disk").alias("max_req_disk"))
 
 
 def peak_disk_usage_per_task(task_usage: DataFrame) -> DataFrame:
@@ -55,12 +54,22 @@ def _used_per_task(task_usage: DataFrame, used_col: str) -> DataFrame:
     return task_usage.groupBy(*KEY).agg(F.max(used_col).alias("used"))
 
 
+def join_requested_used(requested: DataFrame, used: DataFrame) -> DataFrame:
+    """Inner join of per-task requests and per-task usage on both key columns.
+
+    Both sides hold one row per task, so the join is one-to-one; tasks without
+    a usage value are dropped, and NULL keys never match. Both sides come out of
+    their aggregation hash-partitioned by the key, so no side is re-shuffled,
+    and neither is broadcast by hint since both grow with the task count.
+    """
+    return requested.join(filter_present(used, "used"), KEY)
+
+
 def _ratios(task_events: DataFrame, task_usage: DataFrame, request_col: str, used_col: str, *,
             class_of_last: bool = False) -> DataFrame:
     """One row per (cohort, task) having both a request and a used value."""
     requested = _requests_per_task(task_events, request_col, class_of_last=class_of_last)
-    used = _used_per_task(task_usage, used_col).where(F.col("used").isNotNull())
-    joined = requested.join(used, KEY)
+    joined = join_requested_used(requested, _used_per_task(task_usage, used_col))
     cohort_rows = F.array(*[
         F.struct(F.lit(c).alias("event_type"), F.col(f"req_{c}").alias("requested"),
                  *([F.col(f"cls_{c}.scheduling_class").alias("scheduling_class")]

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import format_duration, percentage
-from tracelens.operators.sequences import consecutive_pairs, first_per_key
+from tracelens.operators.rows import all_present, drop_incomplete_rows
+from tracelens.operators.sequences import consecutive_pairs, first_per_key, time_in_state
 from tracelens.plans.common import on_trace
 from tracelens.schemas import MICROS_PER_DAY, MachineEvent
 
@@ -27,20 +28,17 @@ DOWN = MachineEvent.REMOVE
 
 
 def _is_complete():
-    cond = F.lit(True)
-    for c in REQUIRED_MACHINE_FIELDS:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+    return all_present(REQUIRED_MACHINE_FIELDS)
 
 
 def complete_machine_rows(machine_events: DataFrame) -> DataFrame:
     """Machine rows with all required fields present, columns unchanged."""
-    return machine_events.where(_is_complete()).select(*MACHINE_COLUMNS)
+    return drop_incomplete_rows(machine_events, REQUIRED_MACHINE_FIELDS).select(*MACHINE_COLUMNS)
 
 
 def first_complete_event_per_machine(machine_events: DataFrame) -> DataFrame:
     """Each machine's first complete row (by time, then arrival position)."""
-    complete = machine_events.where(_is_complete())
+    complete = drop_incomplete_rows(machine_events, REQUIRED_MACHINE_FIELDS)
     cols = [c for c in MACHINE_COLUMNS if c != "machine_id"]
     return first_per_key(complete, ["machine_id"], cols)
 
@@ -88,21 +86,7 @@ def current_capacity_distribution(machine_events: DataFrame) -> DataFrame:
 
 
 def _machine_pairs(machine_events: DataFrame, extra=()) -> DataFrame:
-    pairs = consecutive_pairs(machine_events, ["machine_id"],
-                              ["timestamp", "event_type", *extra])
-    gap = (F.col("timestamp").cast("decimal(20,0)")
-           - F.col("prev_timestamp").cast("decimal(20,0)"))
-    is_down = F.coalesce(F.col("prev_event_type") == DOWN, F.lit(False))
-    return pairs.select(
-        "*",
-        F.when(F.col("has_prev") & ~is_down, gap).otherwise(F.lit(0)).alias("_running"),
-        F.when(F.col("has_prev") & is_down, gap).otherwise(F.lit(0)).alias("_down"),
-    )
-
-
-def _totals(running="_running", down="_down"):
-    return [F.coalesce(F.sum(running), F.lit(0)).cast("decimal(38,0)").alias("time_running"),
-            F.coalesce(F.sum(down), F.lit(0)).cast("decimal(38,0)").alias("time_down")]
+    return consecutive_pairs(machine_events, ["machine_id"], ["timestamp", "event_type", *extra])
 
 
 def _pct_lost():
@@ -129,7 +113,7 @@ def machine_state_intervals(machine_events: DataFrame) -> DataFrame:
 
 def machine_time_in_state(machine_events: DataFrame, time_unit: str = "us") -> DataFrame:
     """Per machine: running and down time, exact and as '<h>h:<m>m:<s>s' text."""
-    per = _machine_pairs(machine_events).groupBy("machine_id").agg(*_totals())
+    per = time_in_state(_machine_pairs(machine_events), [DOWN], by=["machine_id"])
     return per.select("machine_id", "time_running", "time_down",
                       format_duration("time_running", time_unit).alias("running_hms"),
                       format_duration("time_down", time_unit).alias("down_hms"))
@@ -141,7 +125,7 @@ def machine_downtime(machine_events: DataFrame, time_unit: str = "us") -> DataFr
     pct_lost = 100 * down / (running + down), NULL when both are 0. All rows
     count; there is no completeness filter. `time_unit` only affects the texts.
     """
-    totals = _machine_pairs(machine_events).agg(*_totals())
+    totals = time_in_state(_machine_pairs(machine_events), [DOWN])
     return totals.select("time_running", "time_down", _pct_lost(),
                          format_duration("time_running", time_unit).alias("time_running_hms"),
                          format_duration("time_down", time_unit).alias("time_down_hms"))
@@ -150,7 +134,7 @@ def machine_downtime(machine_events: DataFrame, time_unit: str = "us") -> DataFr
 def machine_downtime_by_platform(machine_events: DataFrame) -> DataFrame:
     """Running time, down time and share lost per platform of the earlier event."""
     pairs = _machine_pairs(machine_events, extra=["platform_id"]).where("has_prev")
-    per = pairs.groupBy(F.col("prev_platform_id").alias("platform_id")).agg(*_totals())
+    per = time_in_state(pairs, [DOWN], by=[F.col("prev_platform_id").alias("platform_id")])
     return per.select("platform_id", "time_running", "time_down", _pct_lost())
 
 
@@ -158,7 +142,7 @@ def daily_machine_downtime(machine_events: DataFrame) -> DataFrame:
     """Running time, down time and share lost per trace day a gap starts in."""
     pairs = _machine_pairs(machine_events).where("has_prev")
     day = F.floor(F.col("prev_timestamp") / F.lit(MICROS_PER_DAY)).cast("bigint")
-    per = pairs.groupBy(day.alias("day")).agg(*_totals())
+    per = time_in_state(pairs, [DOWN], by=[day.alias("day")])
     return per.select("day", "time_running", "time_down", _pct_lost())
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.operators.sequences import consecutive_pairs
 from tracelens.plans.common import on_trace
-from tracelens.schemas import NOT_EVICTED_ENDS, RUNNING_STATES, TASK_KEY, TaskEvent
+from tracelens.plans.tasks import labelled_runs
+from tracelens.schemas import TASK_KEY
 
 RISK_FEATURES = ["class_0", "class_1", "class_2", "class_3", "priority",
                  "req_cpu", "req_ram", "req_disk", "constraint"]
@@ -21,10 +21,8 @@ def eviction_examples(task_events: DataFrame) -> DataFrame:
     """
     carry = ["scheduling_class", "priority", "resource_req_cpu", "resource_req_ram",
              "resource_req_disk", "constraint"]
-    pairs = consecutive_pairs(task_events, list(TASK_KEY), ["event_type", *carry])
-    opened = F.col("has_prev") & F.col("prev_event_type").isin(*[int(s) for s in RUNNING_STATES])
-    evicted = opened & (F.col("event_type") == int(TaskEvent.EVICT))
-    ended = opened & F.col("event_type").isin(*[int(e) for e in NOT_EVICTED_ENDS])
+    pairs = labelled_runs(task_events, carry)
+    evicted, ended = F.col("evicted"), F.col("not_evicted")
     cls = F.col("prev_scheduling_class")
     feats = [F.when(cls == c, 1.0).otherwise(0.0).alias(f"class_{c}") for c in range(4)]
     feats += [

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.columns import format_fixed, leading_char, task_id
 from tracelens.operators.aggregates import nearest_rank_quantiles, rate_table
-from tracelens.operators.sequences import consecutive_pairs, first_per_key
+from tracelens.operators.sequences import classify_transitions, consecutive_pairs, first_per_key
 from tracelens.plans.common import on_trace
 from tracelens.schemas import (
     AFTER_WINDOW,
@@ -34,13 +34,14 @@ def task_event_pairs(task_events: DataFrame) -> DataFrame:
                         "prev_timestamp", "prev_event_type", "prev_scheduling_class")
 
 
-def _labelled_pairs(task_events: DataFrame, group_col: str) -> DataFrame:
-    pairs = consecutive_pairs(task_events, KEY, ["event_type", group_col])
-    opened = F.col("has_prev") & F.col("prev_event_type").isin(*[int(s) for s in RUNNING_STATES])
-    evicted = opened & (F.col("event_type") == int(TaskEvent.EVICT))
-    not_evicted = opened & F.col("event_type").isin(*[int(s) for s in NOT_EVICTED_ENDS])
-    return pairs.select("*", F.coalesce(evicted, F.lit(False)).alias("evicted"),
-                        F.coalesce(not_evicted, F.lit(False)).alias("not_evicted"))
+def labelled_runs(task_events: DataFrame, carry=("scheduling_class",)) -> DataFrame:
+    """Task event pairs labelled `evicted` / `not_evicted` when they end a run.
+
+    `carry` columns of the earlier event come along as `prev_<c>`.
+    """
+    pairs = consecutive_pairs(task_events, KEY, ["event_type", *carry])
+    labelled = classify_transitions(pairs, RUNNING_STATES, [TaskEvent.EVICT], NOT_EVICTED_ENDS)
+    return labelled.withColumnRenamed("hit", "evicted").withColumnRenamed("miss", "not_evicted")
 
 
 def eviction_probability_by(task_events: DataFrame, group_col: str) -> DataFrame:
@@ -51,7 +52,7 @@ def eviction_probability_by(task_events: DataFrame, group_col: str) -> DataFrame
     and, for its pair, the earlier row's value with the pair's labels, so a
     single aggregation covers both without a join.
     """
-    pairs = _labelled_pairs(task_events, group_col)
+    pairs = labelled_runs(task_events, [group_col])
     prev_group = F.when(F.col("has_prev"), F.col(f"prev_{group_col}")).otherwise(F.col(group_col))
     both = pairs.select(F.inline(F.array(
         F.struct(F.col(group_col).alias("g"), F.lit(False).alias("e"), F.lit(False).alias("n")),
