@@ -1,4 +1,4 @@
-"""Every query that has reference SQL must return what DuckDB returns for it.
+"""Every query that has expected-result SQL must return what DuckDB returns for it.
 
 The SQL constants live next to the query code (`<NAME>_SQL` beside
 `<name>_job`); DuckDB runs them over views of the same Parquet files.
@@ -66,7 +66,7 @@ def trace(request, data_root):
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_query_matches_reference_sql(spark, trace, module, name):
+def test_query_matches_expected_sql(spark, trace, module, name):
     folder, con = trace
     job = getattr(module, f"{name}_job")
     sql = getattr(module, f"{name.upper()}_SQL")

@@ -200,7 +200,7 @@ finished_tasks_without_usage_job = on_trace(finished_tasks_without_usage, "task_
 usage_without_task_events_job = on_trace(usage_without_task_events, "task_usage", "task_events", ordered=False)
 
 
-# Reference SQL (DuckDB) over views named after the logs.
+# Expected-result SQL (DuckDB) over views named after the logs.
 MAX_DISK_REQUEST_PER_TASK_SQL = """
 SELECT job_id, task_index, event_type, max(resource_req_disk) AS max_req_disk FROM task_events
 WHERE event_type IN (4, 2) AND resource_req_disk IS NOT NULL GROUP BY 1, 2, 3"""

@@ -42,7 +42,7 @@ def task_events_csv_round_trip_job(spark: SparkSession, trace_dir: str) -> DataF
     return out.select(*SCHEMAS["task_events"].fieldNames())
 
 
-# Reference SQL (DuckDB): the typed tables equal the stored rows.
+# Expected-result SQL (DuckDB): the typed tables equal the stored rows.
 LOAD_MACHINE_EVENTS_SQL = """
 SELECT *, (row_number() OVER () - 1)::BIGINT AS seq FROM machine_events"""
 LOAD_JOB_EVENTS_SQL = """

@@ -159,7 +159,7 @@ machine_downtime_by_platform_job = on_trace(machine_downtime_by_platform, "machi
 daily_machine_downtime_job = on_trace(daily_machine_downtime, "machine_events")
 
 
-# Reference SQL (DuckDB) over views named after the logs. Arrival position is the
+# Expected-result SQL (DuckDB) over views named after the logs. Arrival position is the
 # row number of an unordered scan of the view, which follows file order.
 _MACHINES_WITH_POSITION = """
 WITH m AS (SELECT *, row_number() OVER () AS pos FROM machine_events)"""

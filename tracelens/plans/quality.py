@@ -88,7 +88,7 @@ def late_arrivals_job(spark, trace_dir: str) -> DataFrame:
 repeated_task_event_rows_job = on_trace(repeated_task_event_rows, "task_events", ordered=False)
 
 
-# Reference SQL (DuckDB) over views named after the logs.
+# Expected-result SQL (DuckDB) over views named after the logs.
 REPEATED_TASK_EVENT_ROWS_SQL = """
 SELECT timestamp, missing_info, job_id, task_index, machine_id, event_type, user_name,
        scheduling_class, priority, resource_req_cpu, resource_req_ram, resource_req_disk,

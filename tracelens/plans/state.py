@@ -117,7 +117,7 @@ def task_latest_state_job(spark: SparkSession, trace_dir: str) -> DataFrame:
     return task_state_view(table)
 
 
-# Reference SQL (DuckDB) over views named after the logs.
+# Expected-result SQL (DuckDB) over views named after the logs.
 MACHINE_STATE_UPSERT_SQL = """
 WITH m AS (SELECT *, row_number() OVER () AS pos FROM machine_events),
 l AS (SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY timestamp DESC, pos DESC) AS rn

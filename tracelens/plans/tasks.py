@@ -326,7 +326,7 @@ approx_top_users_job = on_trace(approx_top_users, "task_events", ordered=False)
 job_task_summary_job = on_trace(job_task_summary, "job_events", "task_events")
 
 
-# Reference SQL (DuckDB) over views named after the logs; arrival position is
+# Expected-result SQL (DuckDB) over views named after the logs; arrival position is
 # the row number of an unordered scan, which follows file order.
 _TASK_PAIRS = """
 WITH t AS (SELECT *, row_number() OVER () AS pos FROM task_events),

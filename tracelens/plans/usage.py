@@ -147,7 +147,7 @@ machine_hourly_utilization_job = on_trace(machine_hourly_utilization, "task_usag
 machine_migration_components_job = on_trace(machine_migration_components, "task_usage", ordered=False)
 
 
-# Reference SQL (DuckDB) over views named after the logs.
+# Expected-result SQL (DuckDB) over views named after the logs.
 HOURLY_CLUSTER_USAGE_SQL = """
 SELECT floor(start_time / 3600000000)::BIGINT AS hour, count(*)::BIGINT AS n_windows,
        count(DISTINCT (job_id, task_index))::BIGINT AS n_tasks,
