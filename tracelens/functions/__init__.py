@@ -1,6 +1,7 @@
 """Column expressions used by the trace analyses; all are built-in Spark expressions."""
 
 from tracelens.functions.columns import (
+    floor_div,
     format_duration,
     format_fixed,
     leading_char,
@@ -11,6 +12,7 @@ from tracelens.functions.columns import (
 )
 
 __all__ = [
+    "floor_div",
     "format_duration",
     "format_fixed",
     "leading_char",

@@ -41,6 +41,12 @@ def percentage(part, total) -> Column:
     return F.when(total != 0, F.lit(100.0) * part / total)
 
 
+def floor_div(col, divisor: int) -> Column:
+    """Exact floor(col / divisor) of a bigint, as bigint (no floating point)."""
+    c = _col(col).cast("decimal(20,0)")
+    return F.floor(c / F.lit(divisor).cast("decimal(20,0)")).cast("bigint")
+
+
 def to_seconds(ticks, time_unit: str = "us") -> Column:
     """A tick count as seconds (double)."""
     return _col(ticks).cast("double") / F.lit(float(TICKS_PER_SECOND[time_unit]))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.functions.columns import format_duration, percentage
+from tracelens.functions.columns import floor_div, format_duration, percentage
 from tracelens.operators.rows import all_present, drop_incomplete_rows
 from tracelens.operators.sequences import consecutive_pairs, first_per_key, time_in_state
 from tracelens.plans.common import on_trace
@@ -141,7 +141,7 @@ def machine_downtime_by_platform(machine_events: DataFrame) -> DataFrame:
 def daily_machine_downtime(machine_events: DataFrame) -> DataFrame:
     """Running time, down time and share lost per trace day a gap starts in."""
     pairs = _machine_pairs(machine_events).where("has_prev")
-    day = F.floor(F.col("prev_timestamp") / F.lit(MICROS_PER_DAY)).cast("bigint")
+    day = floor_div("prev_timestamp", MICROS_PER_DAY)
     per = time_in_state(pairs, [DOWN], by=[day.alias("day")])
     return per.select("day", "time_running", "time_down", _pct_lost())
 

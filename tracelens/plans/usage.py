@@ -9,18 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelens.functions.columns import floor_div
 from tracelens.plans.common import on_trace
 from tracelens.schemas import MICROS_PER_HOUR, TASK_KEY, USAGE_MEASURES
 
 KEY = list(TASK_KEY)
 
 
-def floor_div(col, divisor: int) -> Column:
-    """Exact floor(col / divisor) for any bigint, as bigint."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.floor(c.cast("decimal(20,0)") / F.lit(divisor).cast("decimal(20,0)")).cast("bigint")
-
-
 def _cpu_seconds() -> Column:
     window_s = (F.col("end_time").cast("double") - F.col("start_time").cast("double")) / 1e6
     return F.col("mean_cpu_usage_rate") * window_s

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracelens.functions.columns import format_duration, percentage
+from tracelens.functions.columns import floor_div, format_duration, percentage
 from tracelens.plans.state import task_state_table, task_state_view
 from tracelens.schemas import (
     MICROS_PER_HOUR,
@@ -262,7 +262,7 @@ def stream_hourly_usage(spark: SparkSession, source: str, out_dir: str, *,
     partials_path, results_path = f"{out_dir}/partials", f"{out_dir}/hourly"
     window_s = (F.col("end_time").cast("double") - F.col("start_time").cast("double")) / 1e6
     cpu = F.col("mean_cpu_usage_rate") * window_s
-    hour = F.floor(F.col("start_time").cast("decimal(20,0)") / MICROS_PER_HOUR).cast("bigint")
+    hour = floor_div("start_time", MICROS_PER_HOUR)
     day = F.floor(F.col("hour") / 24).cast("bigint")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
