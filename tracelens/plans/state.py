@@ -1,9 +1,10 @@
 """Current-state tables kept by merging event logs: one row per machine or task.
 
-A state table is a folder of committed snapshots. Each merge folds a batch of
-events into the latest snapshot and commits a new one together with the batch's
-id; a batch whose id is already committed is skipped, so re-running a job or
-replaying a micro-batch after a failure never applies rows twice. Merging keeps,
+A state table is a folder of key-hash buckets with a ledger of commits. Each
+merge folds a batch of events into the buckets it touches and commits, with the
+batch's id, which version now holds every bucket; a batch whose id is already
+committed is skipped, so re-running a job or replaying a micro-batch after a
+failure never applies rows twice. Merging keeps,
 per key, the values of the row latest by (timestamp, arrival position), so the
 same rows merged again leave every state column as it was.
 """
@@ -20,43 +21,79 @@ from tracelens.sources.versioned_table import VersionedTable
 
 
 class LatestStateTable:
-    """A versioned table with one row per key: its latest values and row count."""
+    """A keyed table with one row per key: its latest values and row count.
+
+    Rows are spread over `buckets` buckets by a hash of the key. A merge reads
+    and rewrites only the buckets its batch touches; each commit records which
+    version holds every bucket, so untouched buckets are carried forward by
+    reference and a micro-batch of a few keys rewrites a few buckets, not the
+    whole table.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 values: Sequence[str], order: Sequence[str] = ("timestamp", "pos")):
+                 values: Sequence[str], order: Sequence[str] = ("timestamp", "pos"),
+                 buckets: int = 64):
         self.spark = spark
-        self.table = VersionedTable(spark, path)
+        self.path = path.rstrip("/")
+        self.ledger = VersionedTable(spark, f"{self.path}/_ledger")
         self.keys = list(keys)
         self.values = list(values)
         self.order = list(order)
+        self.buckets = buckets
 
     def applied(self, batch_id: str) -> bool:
-        return self.table.applied(batch_id)
+        return self.ledger.applied(batch_id)
+
+    def _bucket_versions(self) -> dict[int, int]:
+        latest = self.ledger.latest()
+        if latest is None:
+            return {}
+        return {int(r.bucket): int(r.version) for r in latest.collect()}
+
+    def _bucket_paths(self, versions: dict[int, int]) -> list[str]:
+        return [f"{self.path}/v={v:08d}/bucket={b}" for b, v in sorted(versions.items())]
+
+    def _read_buckets(self, versions: dict[int, int]) -> DataFrame | None:
+        if not versions:
+            return None
+        return self.spark.read.parquet(*self._bucket_paths(versions))
 
     def _reduce(self, updates: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
         return updates.groupBy(*self.keys).agg(
             F.max_by(F.struct(*self.values), F.struct(*self.order)).alias("_values"),
             F.max(F.struct(*self.order)).alias("_order"),
-            F.count(F.lit(1)).alias("_n"))
+            F.count(F.lit(1)).alias("_n")).withColumn("bucket", bucket)
 
     def merge(self, updates: DataFrame, batch_id: str) -> bool:
         """Fold `updates` into the table; returns False if `batch_id` was applied before."""
-        if self.table.applied(batch_id):
+        if self.ledger.applied(batch_id):
             return False
-        batch = self._reduce(updates)
-        old = self.table.latest()
+        # Used twice (bucket list, then the merge); kept so the batch is reduced once.
+        batch = self._reduce(updates).persist()
+        touched = sorted(int(r.bucket) for r in batch.select("bucket").distinct().collect())
+        versions = self._bucket_versions()
+        version = self.ledger.latest_version() + 1
+        old = self._read_buckets({b: versions[b] for b in touched if b in versions})
+        merged = batch
         if old is not None:
-            batch = old.unionByName(batch).groupBy(*self.keys).agg(
+            merged = old.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
+                                    .cast("int")).unionByName(batch)
+            merged = merged.groupBy(*self.keys, "bucket").agg(
                 F.max_by("_values", "_order").alias("_values"),
                 F.max("_order").alias("_order"),
                 F.sum("_n").alias("_n"))
-        return self.table.commit(batch, batch_id)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version:08d}")
+        versions.update({b: version for b in touched})
+        batch.unpersist()
+        pointer = self.spark.createDataFrame(sorted(versions.items()), "bucket int, version int")
+        return self.ledger.commit(pointer, batch_id)
 
     def read(self) -> DataFrame:
         """The current table: keys, the latest values and the number of rows merged."""
-        snap = self.table.latest()
+        snap = self._read_buckets(self._bucket_versions())
         if snap is None:
-            raise ValueError(f"no committed state under {self.table.path}")
+            raise ValueError(f"no committed state under {self.path}")
         return snap.select(*self.keys, *[F.col(f"_values.{v}").alias(v) for v in self.values],
                            F.col("_n").alias("n_events"))
 
