@@ -146,6 +146,26 @@ def daily_machine_downtime(machine_events: DataFrame) -> DataFrame:
     return per.select("day", "time_running", "time_down", _pct_lost())
 
 
+def machine_capacity_changes(machine_events: DataFrame) -> DataFrame:
+    """Per machine: how often its CPU and memory capacity changed between complete rows.
+
+    Complete rows are ordered by time, then arrival position; a change is a
+    consecutive pair whose capacity differs (NULL memory is a value of its own).
+    Also gives the first and last CPU capacity, to see machines resized.
+    """
+    complete = drop_incomplete_rows(machine_events, REQUIRED_MACHINE_FIELDS)
+    pairs = consecutive_pairs(complete, ["machine_id"], ["capacity_cpu", "capacity_mem"])
+    order = F.struct("timestamp", "pos")
+    cpu_changed = F.col("has_prev") & (F.col("capacity_cpu") != F.col("prev_capacity_cpu"))
+    mem_changed = F.col("has_prev") & ~F.col("capacity_mem").eqNullSafe(F.col("prev_capacity_mem"))
+    return pairs.groupBy("machine_id").agg(
+        F.count(F.lit(1)).alias("n_complete_rows"),
+        F.count_if(cpu_changed).alias("n_cpu_changes"),
+        F.count_if(mem_changed).alias("n_mem_changes"),
+        F.min_by("capacity_cpu", order).alias("first_cpu"),
+        F.max_by("capacity_cpu", order).alias("last_cpu"))
+
+
 complete_machine_rows_job = on_trace(complete_machine_rows, "machine_events", ordered=False)
 first_complete_event_per_machine_job = on_trace(first_complete_event_per_machine, "machine_events")
 cpu_capacity_distribution_job = on_trace(cpu_capacity_distribution, "machine_events")
@@ -157,6 +177,7 @@ machine_time_in_state_job = on_trace(machine_time_in_state, "machine_events")
 machine_downtime_job = on_trace(machine_downtime, "machine_events")
 machine_downtime_by_platform_job = on_trace(machine_downtime_by_platform, "machine_events")
 daily_machine_downtime_job = on_trace(daily_machine_downtime, "machine_events")
+machine_capacity_changes_job = on_trace(machine_capacity_changes, "machine_events")
 
 
 # Expected-result SQL (DuckDB) over views named after the logs. Arrival position is the
@@ -252,3 +273,18 @@ t AS (SELECT floor(timestamp / 86400000000)::BIGINT AS day,
 SELECT day, r::DECIMAL(38,0) AS time_running, d::DECIMAL(38,0) AS time_down,
        CASE WHEN r + d = 0 THEN NULL ELSE 100.0 * d::DOUBLE / (r + d)::DOUBLE END AS pct_lost
 FROM t"""
+
+MACHINE_CAPACITY_CHANGES_SQL = _MACHINES_WITH_POSITION + """,
+c AS (SELECT *, lag(capacity_cpu) OVER w AS prev_cpu, lag(capacity_mem) OVER w AS prev_mem,
+        lag(pos) OVER w AS prev_pos
+      FROM m WHERE machine_id IS NOT NULL AND event_type IS NOT NULL
+        AND platform_id IS NOT NULL AND capacity_cpu IS NOT NULL
+      WINDOW w AS (PARTITION BY machine_id ORDER BY timestamp, pos))
+SELECT machine_id, count(*)::BIGINT AS n_complete_rows,
+       count(*) FILTER (WHERE prev_pos IS NOT NULL AND capacity_cpu <> prev_cpu)::BIGINT
+         AS n_cpu_changes,
+       count(*) FILTER (WHERE prev_pos IS NOT NULL AND capacity_mem IS DISTINCT FROM prev_mem)::BIGINT
+         AS n_mem_changes,
+       arg_min(capacity_cpu, (timestamp, pos)) AS first_cpu,
+       arg_max(capacity_cpu, (timestamp, pos)) AS last_cpu
+FROM c GROUP BY machine_id"""

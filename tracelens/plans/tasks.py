@@ -302,7 +302,45 @@ def task_latest_state_snapshot(task_events: DataFrame) -> DataFrame:
     return last.join(counts, KEY)
 
 
+def task_run_outcomes(task_events: DataFrame) -> DataFrame:
+    """Per task with at least one ended run: its runs and how each ended.
+
+    A run is a SCHEDULE or UPDATE_RUNNING event followed, as the task's next
+    event, by EVICT, FAIL, FINISH, KILL or LOST; repeated runs of a rescheduled
+    task each count. Tells tasks evicted again and again from ones that fail.
+    """
+    pairs = consecutive_pairs(task_events, KEY, ["timestamp", "event_type"])
+    ends = {"n_evicted": TaskEvent.EVICT, "n_failed": TaskEvent.FAIL,
+            "n_finished": TaskEvent.FINISH, "n_killed": TaskEvent.KILL, "n_lost": TaskEvent.LOST}
+    runs = pairs.where(F.col("has_prev")
+                       & F.col("prev_event_type").isin(*[int(s) for s in RUNNING_STATES])
+                       & F.col("event_type").isin(*[int(e) for e in ends.values()]))
+    return runs.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        *[F.count_if(F.col("event_type") == int(code)).alias(name) for name, code in ends.items()])
+
+
+def user_daily_requests(task_events: DataFrame) -> DataFrame:
+    """Per owner and trace day: SCHEDULE events and the resources they requested.
+
+    Only events inside the trace window count (not at time 0 or 2^63-1); the
+    day is the exact floor of the timestamp over one day of microseconds.
+    """
+    from tracelens.functions.columns import floor_div
+    from tracelens.schemas import MICROS_PER_DAY
+
+    scheduled = task_events.where((F.col("event_type") == int(TaskEvent.SCHEDULE))
+                                  & _inside_window("timestamp"))
+    return scheduled.groupBy("user_name", floor_div("timestamp", MICROS_PER_DAY).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_schedules"),
+        F.sum("resource_req_cpu").alias("cpu_requested"),
+        F.sum("resource_req_ram").alias("ram_requested"),
+        F.sum("resource_req_disk").alias("disk_requested"))
+
+
 task_event_pairs_job = on_trace(task_event_pairs, "task_events")
+task_run_outcomes_job = on_trace(task_run_outcomes, "task_events")
+user_daily_requests_job = on_trace(user_daily_requests, "task_events", ordered=False)
 eviction_probability_job = on_trace(eviction_probability, "task_events")
 eviction_probability_by_priority_job = on_trace(eviction_probability_by_priority, "task_events")
 eviction_probability_by_user_job = on_trace(eviction_probability_by_user, "task_events")
@@ -470,3 +508,20 @@ def invalid_task_transitions_job(spark, trace_dir: str) -> DataFrame:
 
     events = read_log(spark, table_path(trace_dir, "task_events"), "task_events")
     return quarantine_invalid_task_transitions(events, new_output_dir(spark, "task_quarantine"))
+
+TASK_RUN_OUTCOMES_SQL = _TASK_PAIRS + """
+SELECT job_id, task_index, count(*)::BIGINT AS n_runs,
+  count(*) FILTER (WHERE event_type = 2)::BIGINT AS n_evicted,
+  count(*) FILTER (WHERE event_type = 3)::BIGINT AS n_failed,
+  count(*) FILTER (WHERE event_type = 4)::BIGINT AS n_finished,
+  count(*) FILTER (WHERE event_type = 5)::BIGINT AS n_killed,
+  count(*) FILTER (WHERE event_type = 6)::BIGINT AS n_lost
+FROM p WHERE prev_pos IS NOT NULL AND prev_event_type IN (1, 8) AND event_type IN (2, 3, 4, 5, 6)
+GROUP BY job_id, task_index"""
+
+USER_DAILY_REQUESTS_SQL = """
+SELECT user_name, (timestamp // 86400000000)::BIGINT AS day, count(*)::BIGINT AS n_schedules,
+       sum(resource_req_cpu) AS cpu_requested, sum(resource_req_ram) AS ram_requested,
+       sum(resource_req_disk) AS disk_requested
+FROM task_events WHERE event_type = 1 AND timestamp NOT IN (0, 9223372036854775807)
+GROUP BY 1, 2"""
