@@ -126,10 +126,16 @@ def class_event_type_matrix(task_events: DataFrame) -> DataFrame:
 
 
 def distinct_tasks_per_class(task_events: DataFrame) -> DataFrame:
-    """Distinct tasks and jobs with at least one event in each scheduling class."""
-    return task_events.groupBy("scheduling_class").agg(
-        F.count_distinct("job_id", "task_index").alias("n_tasks"),
-        F.count_distinct("job_id").alias("n_jobs"))
+    """Distinct tasks and jobs with at least one event in each scheduling class.
+
+    Rows are first reduced to distinct (class, task) pairs, each task keeping
+    its own repeats before the shuffle; counting tasks and distinct jobs over
+    that smaller table needs one distinct aggregation instead of two, which
+    would expand every row twice.
+    """
+    pairs = task_events.select("scheduling_class", *KEY).distinct()
+    return pairs.groupBy("scheduling_class").agg(
+        F.count(F.lit(1)).alias("n_tasks"), F.count_distinct("job_id").alias("n_jobs"))
 
 
 def approx_distinct_tasks_per_class(task_events: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -263,11 +269,11 @@ def approx_top_users(task_events: DataFrame, share: float = 0.02) -> DataFrame:
 
     Owners are few, so per-owner counts are exact: each task pre-aggregates
     its rows per owner before the shuffle, and a hot owner costs one row per
-    task. The total comes from a scalar subquery, not a join.
+    task. The total is a scalar subquery summing those counts, not a join.
     """
     named = task_events.where(F.col("user_name").isNotNull())
     counts = named.groupBy("user_name").agg(F.count(F.lit(1)).alias("_rows"))
-    total = named.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("_rows")).scalar()
     return (counts.where(F.col("_rows") >= F.lit(share) * total)
             .select("user_name", F.col("_rows").cast("double").alias("approx_rows")))
 
