@@ -56,22 +56,40 @@ def _target_ranks(counts: DataFrame, quantiles: Sequence[float]) -> DataFrame:
             .withColumn("quantile", F.col("_q").cast("double")).drop("_q"))
 
 
+# Target number of values per range sorted in one task by nearest_rank_quantiles.
+ROWS_PER_RANGE = 1 << 20
+
+
 def nearest_rank_quantiles(df: DataFrame, groups: Sequence[str], value_col: str,
-                           quantiles: Sequence[float], *, buckets: int = 1024) -> DataFrame:
+                           quantiles: Sequence[float], *, buckets: int | None = None,
+                           materialize: bool = True) -> DataFrame:
     """Exact nearest-rank quantiles per group: the value at rank ceil(q * n).
 
     Returns `groups`, `quantile`, `value`, one row per group with values and
     quantile. Ranks count equal values as separate entries; NULL values are
     ignored. Nothing is collected into one task: value ranges are cut into
-    `buckets` ranges from approximate quantiles (a short list on the driver),
+    `buckets` ranges (by default one per ROWS_PER_RANGE values) from
+    approximate quantiles (a short list on the driver),
     rows are counted per (group, range), running counts locate the range that
     holds each target rank, and only those ranges are sorted. A value held by
     many rows becomes its own single-value range and needs no sort.
+
+    The values are read several times (range cuts, counts, sorted ranges), so
+    with `materialize` they are first written once to the shared folder and
+    the input plan runs once.
     """
     from pyspark.ml.feature import Bucketizer
 
+    from tracelens.session import materialize as write_once
+
     groups = list(groups)
     values = df.where(F.col(value_col).isNotNull()).select(*groups, F.col(value_col).alias("_v"))
+    if materialize:
+        values = write_once(values, "quantile_values")
+    if buckets is None:
+        buckets = max(1, math.ceil(values.count() / ROWS_PER_RANGE))
+    if buckets == 1:
+        return _ranked_quantiles(values, groups, quantiles)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = values.approxQuantile("_v", probs, 1.0 / (4 * buckets)) if buckets > 1 else []
     cuts = set()
@@ -117,6 +135,25 @@ def nearest_rank_quantiles(df: DataFrame, groups: Sequence[str], value_col: str,
     return direct.unionByName(sorted_pick)
 
 
+def _ranked_quantiles(values: DataFrame, groups: list[str], quantiles: Sequence[float]) -> DataFrame:
+    """Nearest-rank quantiles by ranking each group in one window partition.
+
+    Only used when all values together fit one range of ROWS_PER_RANGE rows,
+    so no window partition can exceed that size.
+    """
+    order = Window.partitionBy(*groups).orderBy("_v")
+    whole = Window.partitionBy(*groups)
+    ranked = values.select(*groups, "_v", F.row_number().over(order).alias("_r"),
+                           F.count(F.lit(1)).over(whole).alias("_n"))
+    wanted = F.array(*[
+        F.struct(F.lit(float(q)).alias("quantile"),
+                 F.greatest(F.ceil(F.lit(Decimal(str(q))).cast("decimal(10,6)") * F.col("_n")),
+                            F.lit(1)).cast("bigint").alias("k"))
+        for q in quantiles])
+    picks = ranked.select(*groups, "_v", "_r", F.inline(wanted)).where(F.col("_r") == F.col("k"))
+    return picks.select(*groups, "quantile", F.col("_v").alias("value"))
+
+
 def approx_quantiles(df: DataFrame, groups: Sequence[str], value_col: str,
                      quantiles: Sequence[float], accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles per group from mergeable sketches.

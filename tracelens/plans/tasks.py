@@ -23,6 +23,7 @@ from tracelens.schemas import (
     TASK_KEY,
     TaskEvent,
 )
+from tracelens.session import materialize
 
 KEY = list(TASK_KEY)
 
@@ -189,10 +190,13 @@ def task_wait_times_by_class(task_events: DataFrame) -> DataFrame:
                          & _inside_window("timestamp", "prev_timestamp"))
              .select(F.col("prev_scheduling_class").alias("scheduling_class"),
                      ((F.col("timestamp") - F.col("prev_timestamp")) / 1e6).alias("wait_s")))
+    # Both the statistics and the median read the waits; compute them once.
+    waits = materialize(waits, "task_waits")
     stats = waits.groupBy("scheduling_class").agg(
         F.count(F.lit(1)).alias("n_waits"), F.avg("wait_s").alias("mean_wait_s"),
         F.max("wait_s").alias("max_wait_s"))
-    median = nearest_rank_quantiles(waits, ["scheduling_class"], "wait_s", [0.5])
+    median = nearest_rank_quantiles(waits, ["scheduling_class"], "wait_s", [0.5],
+                                    materialize=False)
     joined = stats.join(median, stats["scheduling_class"].eqNullSafe(median["scheduling_class"]),
                         "left")
     return joined.select(stats["scheduling_class"], "n_waits", "mean_wait_s", "max_wait_s",

@@ -69,16 +69,15 @@ def machine_migration_components(task_usage: DataFrame, max_iterations: int = 10
     a bipartite graph; labels are propagated as minima machine -> task ->
     machine until no label changes. No pair of machines is ever materialised:
     each round is two joins and two aggregations over the distinct
-    (task, machine) incidences, and every round is checkpointed to the shared
-    folder so lineage stays short and a lost executor recomputes one round.
+    (task, machine) incidences, and every round's labels are written to the
+    shared folder, so lineage stays short and a lost executor recomputes one
+    round at most.
     """
-    from tracelens.session import shared_dir
+    from tracelens.session import materialize
 
-    spark = task_usage.sparkSession
-    shared_dir(spark)
-    links = task_usage.select(*KEY, "machine_id").distinct().checkpoint()
-    labels = links.select("machine_id").distinct().select(
-        "machine_id", F.col("machine_id").alias("component")).checkpoint()
+    links = materialize(task_usage.select(*KEY, "machine_id").distinct(), "migration_links")
+    labels = materialize(links.select("machine_id").distinct().select(
+        "machine_id", F.col("machine_id").alias("component")), "migration_labels")
     for _ in range(max_iterations):
         task_min = (links.join(labels, "machine_id")
                     .groupBy(*KEY).agg(F.min("component").alias("task_component")))
@@ -89,8 +88,8 @@ def machine_migration_components(task_usage: DataFrame, max_iterations: int = 10
                            F.least("component", F.coalesce("offered", "component"))
                            .alias("component"),
                            (F.coalesce(F.col("offered"), F.col("component"))
-                            < F.col("component")).alias("_changed"))
-                   .checkpoint())
+                            < F.col("component")).alias("_changed")))
+        updated = materialize(updated, "migration_labels")
         changed = updated.where("_changed").limit(1).count()
         labels = updated.select("machine_id", "component")
         if changed == 0:

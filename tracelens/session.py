@@ -47,3 +47,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job `name`."""
     return f"{shared_dir(spark)}/tracelens/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write `df` once as a Parquet table under the shared folder and read it back.
+
+    Cuts the lineage of intermediates read several times: the input plan runs
+    once, a lost executor recomputes from the written table, and the table is
+    read back column by column.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
