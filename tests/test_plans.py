@@ -6,8 +6,9 @@ import pytest
 
 from tracelens.plans import disk, machines, quality, tasks, usage
 
+# Python evaluation nodes, and scans of RDDs fed from Python.
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
-                "PythonUDF")
+                "PythonUDF", "ExistingRDD")
 
 JOBS = [
     machines.cpu_capacity_distribution_job,
@@ -16,6 +17,8 @@ JOBS = [
     tasks.eviction_probability_job,
     disk.disk_usage_ratio_job,
     tasks.job_task_summary_job,
+    disk.cpu_memory_usage_ratio_job,
+    disk.disk_ratio_percentiles_job,
     usage.machine_hourly_utilization_job,
     quality.late_arrivals_job,
 ]

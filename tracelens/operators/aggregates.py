@@ -9,6 +9,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelens.operators.rows import literal_rows
+
 
 def rate_table(df: DataFrame, group: str, hit: str, miss: str, *,
                hit_name: str = "n_evicted", miss_name: str = "n_not_evicted",
@@ -39,8 +41,7 @@ def cohort_means(df: DataFrame, cohort_col: str, value_col: str, cohorts: Sequen
     """
     means = df.groupBy(cohort_col, *extra_groups).agg(
         F.count(F.lit(1)).alias("n_tasks"), F.avg(value_col).alias("avg_ratio"))
-    spark = df.sparkSession
-    wanted = spark.createDataFrame([(int(c),) for c in cohorts], f"{cohort_col} int")
+    wanted = literal_rows(df.sparkSession, [(cohort_col, "int")], [(int(c),) for c in cohorts])
     return (wanted.join(means, cohort_col, "left")
             .select(cohort_col, *extra_groups,
                     F.coalesce("n_tasks", F.lit(0)).cast("bigint").alias("n_tasks"),

@@ -29,3 +29,15 @@ def filter_event_types(df: DataFrame, *codes: int, col: str = "event_type") -> D
 def filter_present(df: DataFrame, col: str) -> DataFrame:
     """Rows where `col` is present (a 0 value is kept)."""
     return df.where(F.col(col).isNotNull())
+
+
+def literal_rows(spark, columns: Sequence[tuple[str, str]], rows: Sequence[tuple]) -> DataFrame:
+    """A small constant table built in the JVM (no Python-fed RDD in the plan).
+
+    `columns` are (name, type) pairs, e.g. [("event_type", "int")].
+    """
+    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, columns)])
+               for row in rows]
+    if not structs:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in columns])
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.columns import format_fixed, safe_ratio
 from tracelens.operators.aggregates import approx_quantiles, cohort_means, nearest_rank_quantiles
-from tracelens.operators.rows import filter_event_types, filter_present
+from tracelens.operators.rows import filter_event_types, filter_present, literal_rows
 from tracelens.plans.common import on_trace
 from tracelens.schemas import TASK_KEY, TaskEvent
 
@@ -152,9 +152,8 @@ def cpu_memory_usage_ratio(task_events: DataFrame, task_usage: DataFrame) -> Dat
              .select("event_type", "resource", safe_ratio("used", "requested").alias("ratio")))
     means = pairs.groupBy("event_type", "resource").agg(
         F.count(F.lit(1)).alias("n"), F.avg("ratio").alias("a"))
-    spark = task_events.sparkSession
-    wanted = spark.createDataFrame([(c, r) for c in COHORTS for r in ("cpu", "memory")],
-                                   "event_type int, resource string")
+    wanted = literal_rows(task_events.sparkSession, [("event_type", "int"), ("resource", "string")],
+                          [(c, r) for c in COHORTS for r in ("cpu", "memory")])
     return (wanted.join(means, ["event_type", "resource"], "left")
             .select("event_type", "resource",
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n_tasks"),

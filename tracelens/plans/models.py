@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelens.operators.rows import literal_rows
 from tracelens.plans.common import on_trace
 from tracelens.plans.tasks import labelled_runs
 from tracelens.schemas import TASK_KEY
@@ -54,7 +55,8 @@ def eviction_risk_model(task_events: DataFrame, reg: float = 0.0005) -> DataFram
         maxIter=500, tol=1e-10, family="binomial").fit(data)
     weights = [("intercept", float(model.intercept))]
     weights += [(name, float(w)) for name, w in zip(RISK_FEATURES, model.coefficients.toArray())]
-    return task_events.sparkSession.createDataFrame(weights, "feature string, weight double")
+    return literal_rows(task_events.sparkSession, [("feature", "string"), ("weight", "double")],
+                        weights)
 
 
 def task_usage_profiles(task_usage: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracelens.operators.rows import literal_rows
 from tracelens.plans.disk import disk_usage_ratio
 from tracelens.plans.machines import cpu_capacity_distribution, machine_downtime
 from tracelens.plans.tasks import eviction_probability, scheduling_class_distribution
@@ -38,7 +39,8 @@ def write_trace_report(spark: SparkSession, trace_dir: str, out_dir: str) -> Dat
         path = f"{out_dir.rstrip('/')}/{name}"
         result.write.mode("errorifexists").parquet(path)
         rows.append((name, path, spark.read.parquet(path).count()))
-    return spark.createDataFrame(rows, "analysis string, path string, n_rows bigint")
+    return literal_rows(spark, [("analysis", "string"), ("path", "string"), ("n_rows", "bigint")],
+                        rows)
 
 
 def trace_report_job(spark: SparkSession, trace_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelens.operators.rows import literal_rows
 from tracelens.schemas import TASK_KEY, MachineEvent
 from tracelens.sources.versioned_table import VersionedTable
 
@@ -86,7 +87,8 @@ class LatestStateTable:
         merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version:08d}")
         versions.update({b: version for b in touched})
         batch.unpersist()
-        pointer = self.spark.createDataFrame(sorted(versions.items()), "bucket int, version int")
+        pointer = literal_rows(self.spark, [("bucket", "int"), ("version", "int")],
+                               sorted(versions.items()))
         return self.ledger.commit(pointer, batch_id)
 
     def read(self) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -46,6 +47,7 @@ class VersionedTable:
             return False
         version = self.latest_version() + 1
         df.write.mode("overwrite").parquet(f"{self.path}/v={version:08d}")
-        marker = self.spark.createDataFrame([(version, batch_id)], "version int, batch_id string")
+        marker = self.spark.range(1).select(F.lit(version).alias("version"),
+                                            F.lit(batch_id).alias("batch_id"))
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/commit={version:08d}")
         return True

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracelens.functions.columns import floor_div, format_duration, percentage
+from tracelens.operators.rows import literal_rows
 from tracelens.plans.state import task_state_table, task_state_view
 from tracelens.schemas import (
     MICROS_PER_HOUR,
@@ -91,7 +92,7 @@ def stream_class_counts(spark: SparkSession, job_source: str, task_source: str,
     _run(counts, sink, f"{out_dir}/_checkpoint", "complete")
     latest = table.latest()
     if latest is None:
-        return spark.createDataFrame([], "scheduling_class int, n_events bigint")
+        return literal_rows(spark, [("scheduling_class", "int"), ("n_events", "bigint")], [])
     return latest
 
 
@@ -182,8 +183,8 @@ def stream_eviction_probability(spark: SparkSession, source: str, out_dir: str,
     _run(deltas, sink, f"{out_dir}/_checkpoint", "append")
     totals = table.latest()
     if totals is None:
-        totals = spark.createDataFrame([], "scheduling_class int, n_evicted bigint, "
-                                           "n_not_evicted bigint")
+        totals = literal_rows(spark, [("scheduling_class", "int"), ("n_evicted", "bigint"),
+                                      ("n_not_evicted", "bigint")], [])
     total = F.col("n_evicted") + F.col("n_not_evicted")
     return totals.select(
         "scheduling_class", F.col("n_evicted").cast("bigint").alias("n_evicted"),
@@ -234,8 +235,8 @@ def stream_machine_downtime(spark: SparkSession, source: str, out_dir: str, *,
     _run(deltas, sink, f"{out_dir}/_checkpoint", "append")
     totals = table.latest()
     if totals is None:
-        totals = spark.createDataFrame([(0, 0, 0)], "_k int, time_running decimal(38,0), "
-                                                    "time_down decimal(38,0)")
+        totals = literal_rows(spark, [("_k", "int"), ("time_running", "decimal(38,0)"),
+                                      ("time_down", "decimal(38,0)")], [(0, 0, 0)])
     totals = totals.select(F.col("time_running").cast("decimal(38,0)").alias("time_running"),
                            F.col("time_down").cast("decimal(38,0)").alias("time_down"))
     return totals.select(
@@ -290,8 +291,9 @@ def stream_hourly_usage(spark: SparkSession, source: str, out_dir: str, *,
     try:
         result = spark.read.parquet(results_path)
     except Exception:
-        return spark.createDataFrame([], "hour bigint, n_windows bigint, n_tasks bigint, "
-                                         "cpu_seconds double, mean_memory double")
+        return literal_rows(spark, [("hour", "bigint"), ("n_windows", "bigint"),
+                                    ("n_tasks", "bigint"), ("cpu_seconds", "double"),
+                                    ("mean_memory", "double")], [])
     return result.select(
         F.col("hour").cast("bigint").alias("hour"), F.col("n_windows").cast("bigint"),
         F.col("n_tasks").cast("bigint"), "cpu_seconds", "mean_memory")
