@@ -9,8 +9,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelens.operators.rows import literal_rows
-
 
 def rate_table(df: DataFrame, group: str, hit: str, miss: str, *,
                hit_name: str = "n_evicted", miss_name: str = "n_not_evicted",
@@ -31,21 +29,27 @@ def rate_table(df: DataFrame, group: str, hit: str, miss: str, *,
     )
 
 
-def cohort_means(df: DataFrame, cohort_col: str, value_col: str, cohorts: Sequence[int], *,
-                 extra_groups: Sequence[str] = ()) -> DataFrame:
-    """Unweighted mean of `value_col` per cohort, with every listed cohort present.
+def cohort_means(df: DataFrame, cohort_col: str, value_col: str,
+                 cohorts: Sequence[int]) -> DataFrame:
+    """Unweighted mean of `value_col` per listed cohort, every cohort present.
 
     Returns `cohort_col`, `n_tasks` and `avg_ratio` (0.0 for an empty cohort).
-    The listed cohorts are a literal table left-joined to the grouped result,
-    which has one row per cohort, so the join is tiny.
+    One global aggregate computes a count and a mean per cohort with
+    conditional aggregates (partial per task, then one small merge), and the
+    single result row is unpivoted into one row per cohort; a global aggregate
+    returns its row even on empty input, so no cohort can go missing.
     """
-    means = df.groupBy(cohort_col, *extra_groups).agg(
-        F.count(F.lit(1)).alias("n_tasks"), F.avg(value_col).alias("avg_ratio"))
-    wanted = literal_rows(df.sparkSession, [(cohort_col, "int")], [(int(c),) for c in cohorts])
-    return (wanted.join(means, cohort_col, "left")
-            .select(cohort_col, *extra_groups,
-                    F.coalesce("n_tasks", F.lit(0)).cast("bigint").alias("n_tasks"),
-                    F.coalesce("avg_ratio", F.lit(0.0)).alias("avg_ratio")))
+    aggs = []
+    for i, c in enumerate(cohorts):
+        in_cohort = F.col(cohort_col) == int(c)
+        aggs += [F.count_if(in_cohort).alias(f"_n{i}"),
+                 F.avg(F.when(in_cohort, F.col(value_col))).alias(f"_a{i}")]
+    rows = F.array(*[
+        F.struct(F.lit(int(c)).cast("int").alias(cohort_col),
+                 F.col(f"_n{i}").cast("bigint").alias("n_tasks"),
+                 F.coalesce(F.col(f"_a{i}"), F.lit(0.0)).alias("avg_ratio"))
+        for i, c in enumerate(cohorts)])
+    return df.agg(*aggs).select(F.inline(rows))
 
 
 def _target_ranks(counts: DataFrame, quantiles: Sequence[float]) -> DataFrame:

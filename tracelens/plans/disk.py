@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.columns import format_fixed, safe_ratio
 from tracelens.operators.aggregates import approx_quantiles, cohort_means, nearest_rank_quantiles
-from tracelens.operators.rows import filter_event_types, filter_present, literal_rows
+from tracelens.operators.rows import filter_event_types, filter_present
 from tracelens.plans.common import on_trace
 from tracelens.schemas import TASK_KEY, TaskEvent
 
@@ -133,31 +133,33 @@ def disk_usage_ratio_by_class(task_events: DataFrame, task_usage: DataFrame) ->
 
 
 def cpu_memory_usage_ratio(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
-    """Mean peak-use-over-request of CPU and memory for finished and evicted tasks."""
+    """Mean peak-use-over-request of CPU and memory for finished and evicted tasks.
+
+    Per task, the largest request of each cohort and the peak use are joined
+    once; one global aggregate then takes a count and a mean per (cohort,
+    resource), and its single row is unpivoted into the four result rows.
+    """
     ev = F.col("event_type")
-    requested = (task_events.where(ev.isin(*COHORTS)).groupBy(*KEY).agg(
-        *[F.max(F.when(ev == c, F.col(col))).alias(f"{res}_req_{c}")
-          for c in COHORTS for res, col in (("cpu", "resource_req_cpu"),
-                                            ("memory", "resource_req_ram"))]))
+    resources = {"cpu": ("resource_req_cpu", "mean_cpu_usage_rate"),
+                 "memory": ("resource_req_ram", "canonical_memory_usage")}
+    requested = filter_event_types(task_events, *COHORTS).groupBy(*KEY).agg(
+        *[F.max(F.when(ev == c, F.col(req))).alias(f"{res}_req_{c}")
+          for c in COHORTS for res, (req, _) in resources.items()])
     used = task_usage.groupBy(*KEY).agg(
-        F.max("mean_cpu_usage_rate").alias("cpu_used"),
-        F.max("canonical_memory_usage").alias("memory_used"))
+        *[F.max(use).alias(f"{res}_used") for res, (_, use) in resources.items()])
     joined = requested.join(used, KEY)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("event_type"), F.lit(res).alias("resource"),
-                 F.col(f"{res}_req_{c}").alias("requested"), F.col(f"{res}_used").alias("used"))
-        for c in COHORTS for res in ("cpu", "memory")])
-    pairs = (joined.select(F.inline(rows))
-             .where(F.col("requested").isNotNull() & F.col("used").isNotNull())
-             .select("event_type", "resource", safe_ratio("used", "requested").alias("ratio")))
-    means = pairs.groupBy("event_type", "resource").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("ratio").alias("a"))
-    wanted = literal_rows(task_events.sparkSession, [("event_type", "int"), ("resource", "string")],
-                          [(c, r) for c in COHORTS for r in ("cpu", "memory")])
-    return (wanted.join(means, ["event_type", "resource"], "left")
-            .select("event_type", "resource",
-                    F.coalesce("n", F.lit(0)).cast("bigint").alias("n_tasks"),
-                    F.coalesce("a", F.lit(0.0)).alias("avg_ratio")))
+    aggs, rows = [], []
+    for c in COHORTS:
+        for res in resources:
+            req, use = F.col(f"{res}_req_{c}"), F.col(f"{res}_used")
+            both = req.isNotNull() & use.isNotNull()
+            aggs += [F.count_if(both).alias(f"_n_{res}_{c}"),
+                     F.avg(F.when(both, safe_ratio(use, req))).alias(f"_a_{res}_{c}")]
+            rows.append(F.struct(F.lit(c).cast("int").alias("event_type"),
+                                 F.lit(res).alias("resource"),
+                                 F.col(f"_n_{res}_{c}").cast("bigint").alias("n_tasks"),
+                                 F.coalesce(F.col(f"_a_{res}_{c}"), F.lit(0.0)).alias("avg_ratio")))
+    return joined.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def top_disk_overusers(task_events: DataFrame, task_usage: DataFrame, k: int = 20) -> DataFrame:
