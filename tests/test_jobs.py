@@ -68,6 +68,9 @@ def test_eviction_model_matches_newton(spark, small_trace):
         w -= np.linalg.solve(hess, grad)
     for name, want in zip(["intercept", *models.RISK_FEATURES], w):
         assert abs(got[name] - want) <= max(0.001, 0.01 * abs(want)), name
+    lbfgs = {r.feature: r.weight for r in models.eviction_risk_model(te, method="lbfgs").collect()}
+    for name, want in zip(["intercept", *models.RISK_FEATURES], w):
+        assert abs(lbfgs[name] - want) <= max(0.001, 0.01 * abs(want)), name
 
 
 def test_usage_clusters_cover_every_task(spark, small_trace):
