@@ -41,3 +41,13 @@ def literal_rows(spark, columns: Sequence[tuple[str, str]], rows: Sequence[tuple
     if not structs:
         return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in columns])
     return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def sort_small_result(df: DataFrame, *cols) -> DataFrame:
+    """Sort a result whose row count is bounded by a few groups (e.g. classes).
+
+    The rows are gathered into one partition and sorted there, which skips the
+    sampling job a global sort runs to choose range boundaries. Only for
+    results that are already aggregated to a small, bounded number of rows.
+    """
+    return df.coalesce(1).sortWithinPartitions(*cols)

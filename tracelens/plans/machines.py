@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import floor_div, format_duration, percentage
-from tracelens.operators.rows import all_present, drop_incomplete_rows
+from tracelens.operators.rows import all_present, drop_incomplete_rows, sort_small_result
 from tracelens.operators.sequences import consecutive_pairs, first_per_key, time_in_state
 from tracelens.plans.common import on_trace
 from tracelens.schemas import MICROS_PER_DAY, MachineEvent
@@ -50,8 +50,9 @@ def cpu_capacity_distribution(machine_events: DataFrame) -> DataFrame:
     changes and event types are ignored. Sorted by capacity.
     """
     first = first_complete_event_per_machine(machine_events)
-    return (first.groupBy("capacity_cpu").agg(F.count(F.lit(1)).alias("n_machines"))
-            .orderBy("capacity_cpu"))
+    counts = first.groupBy("capacity_cpu").agg(F.count(F.lit(1)).alias("n_machines"))
+    # One row per distinct capacity: a handful of machine sizes.
+    return sort_small_result(counts, "capacity_cpu")
 
 
 def memory_capacity_distribution(machine_events: DataFrame) -> DataFrame:

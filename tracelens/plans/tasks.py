@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.columns import format_fixed, leading_char, task_id
 from tracelens.operators.aggregates import nearest_rank_quantiles, rate_table
+from tracelens.operators.rows import sort_small_result
 from tracelens.operators.sequences import classify_transitions, consecutive_pairs, first_per_key
 from tracelens.plans.common import on_trace
 from tracelens.schemas import (
@@ -65,8 +66,9 @@ def eviction_probability_by(task_events: DataFrame, group_col: str) -> DataFrame
 
 def eviction_probability(task_events: DataFrame) -> DataFrame:
     """Share of task runs ending in eviction per scheduling class, sorted by class."""
-    return eviction_probability_by(task_events, "scheduling_class").orderBy(
-        F.col("scheduling_class").asc_nulls_first())
+    # One row per scheduling class (0-3 and NULL in the trace).
+    return sort_small_result(eviction_probability_by(task_events, "scheduling_class"),
+                             F.col("scheduling_class").asc_nulls_first())
 
 
 def eviction_probability_by_priority(task_events: DataFrame) -> DataFrame:
