@@ -7,7 +7,8 @@ resumes where it stopped. Sinks are idempotent per micro-batch id: results are
 committed to versioned tables with a ledger of applied batch ids, or written to
 partitions named by the batch, so a batch replayed after a failure is never
 counted twice. No row is dropped for arriving late: there is no watermark, and a
-late row takes its place by timestamp in the per-key state.
+late row takes its place by timestamp among its key's stored events. All work
+runs as Spark DataFrame jobs; no Python runs per key or per row.
 
 Each `stream_*` function runs its query until every file present has been
 processed (an available-now trigger) and returns the result table.
@@ -15,25 +16,15 @@ processed (an available-now trigger) and returns the result table.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tracelens.functions.columns import floor_div, format_duration, percentage
 from tracelens.operators.rows import literal_rows
+from tracelens.operators.sequences import consecutive_pairs, time_in_state
 from tracelens.plans.state import task_state_table, task_state_view
-from tracelens.schemas import (
-    MICROS_PER_HOUR,
-    NOT_EVICTED_ENDS,
-    ORDERED_TABLES,
-    RUNNING_STATES,
-    SCHEMAS,
-    MachineEvent,
-    TaskEvent,
-)
+from tracelens.plans.tasks import eviction_probability_by
+from tracelens.schemas import MICROS_PER_HOUR, ORDERED_TABLES, SCHEMAS, TASK_KEY, MachineEvent
 from tracelens.sources.trace_tables import POSITION, position_column
 from tracelens.sources.versioned_table import VersionedTable
 
@@ -98,90 +89,75 @@ def stream_class_counts(spark: SparkSession, job_source: str, task_source: str,
 
 # Per-key event state shared by the eviction and downtime streams -------------
 
-_EVENT_STATE = T.StructType([T.StructField("events", T.StringType()),
-                             T.StructField("totals", T.StringType())])
-
-
-def _load_state(state):
-    if state.exists:
-        events_json, totals_json = state.get
-        return json.loads(events_json), json.loads(totals_json)
-    return [], None
-
-
-def _new_events(batches, columns):
-    rows = []
-    for pdf in batches:
-        for values in zip(*[pdf[c].tolist() for c in columns]):
-            rows.append([None if isinstance(v, float) and pd.isna(v) else v for v in values])
-    return rows
-
-
-def _int(v):
-    return None if v is None else int(v)
-
-
-def _eviction_counts(events):
-    """Per class of a run's start: [evicted, not evicted] over the task's pairs."""
-    counts = {}
-    running = {int(s) for s in RUNNING_STATES}
-    ends = {int(e) for e in NOT_EVICTED_ENDS}
-    for before, after in zip(events, events[1:]):
-        if before[3] in running:
-            cell = counts.setdefault(before[4], [0, 0])
-            if after[3] == int(TaskEvent.EVICT):
-                cell[0] += 1
-            elif after[3] in ends:
-                cell[1] += 1
-    return counts
-
-
-def _task_eviction_deltas(key, batches, state):
-    """Fold a task's new events into its state; emit changes of its run counts."""
-    events, old = _load_state(state)
-    new = _new_events(batches, ["timestamp", "file", "row", "event_type", "scheduling_class"])
-    events.extend([[int(t), f, int(r), _int(e), _int(c)] for t, f, r, e, c in new])
-    events.sort(key=lambda ev: (ev[0], ev[1], ev[2]))
-    counts = _eviction_counts(events)
-    old_counts = {c: v for c, *v in (old or [])}
-    out = [(c, 0, 0) for c in {_int(row[4]) for row in new}]
-    for c in set(counts) | set(old_counts):
-        now, before = counts.get(c, [0, 0]), old_counts.get(c, [0, 0])
-        if now != before:
-            out.append((c, now[0] - before[0], now[1] - before[1]))
-    state.update((json.dumps(events), json.dumps([[c, *v] for c, v in counts.items()])))
-    yield pd.DataFrame({
-        "scheduling_class": pd.array([c for c, _, _ in out], dtype="Int32"),
-        "d_evicted": pd.array([e for _, e, _ in out], dtype="Int64"),
-        "d_not_evicted": pd.array([n for _, _, n in out], dtype="Int64"),
-    })
+# Buckets of the per-key event store; a micro-batch reads only the buckets of
+# the keys it brings.
+EVENT_STORE_BUCKETS = 64
+
+
+def _stream_by_key(spark: SparkSession, events: DataFrame, keys: list[str], out_dir: str,
+                   measure, groups: list[str], sums: list[str]) -> VersionedTable:
+    """Keep `sum over keys of measure(key's events)` exact as events stream in.
+
+    `measure(df)` is a batch analysis returning `groups` + `sums` columns whose
+    value is a sum over keys. Each micro-batch appends its events to an event
+    store partitioned by (key-hash bucket, batch id), then reruns `measure` on
+    the affected keys' events before and after the batch, and adds the
+    difference to a small totals table. A late event therefore takes its place
+    by timestamp, and everything runs as ordinary Spark jobs. The store
+    partition of a batch is overwritten on replay, earlier batches are read
+    by id, and the totals carry a batch-id ledger, so a replayed batch is
+    neither lost nor counted twice.
+    """
+    store = f"{out_dir}/events"
+    totals = VersionedTable(spark, f"{out_dir}/totals")
+    key = F.struct(*[F.col(k) for k in keys])
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(EVENT_STORE_BUCKETS)).cast("int")
+
+    def negate(df: DataFrame) -> DataFrame:
+        return df.select(*groups, *[(-F.col(c)).alias(c) for c in sums])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if totals.applied(str(batch_id)):
+            return
+        # One file per bucket and batch: rows of a bucket meet in one task.
+        (batch.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id))
+         .repartition("bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch_id").parquet(store))
+        stored = spark.read.parquet(store)
+        current = stored.where(F.col("batch_id") == batch_id)
+        touched = [r.bucket for r in current.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        affected = current.select(key.alias("_key")).distinct()
+        old = (stored.where(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
+               .withColumn("_key", key).join(affected, "_key", "left_semi")
+               .drop("_key", "bucket", "batch_id"))
+        new = old.unionByName(current.drop("bucket", "batch_id"))
+        delta = measure(new).unionByName(negate(measure(old)))
+        _fold(totals, delta, groups, sums, batch_id)
+
+    _run(events, sink, f"{out_dir}/_checkpoint", "append")
+    return totals
 
 
 def stream_eviction_probability(spark: SparkSession, source: str, out_dir: str, *,
                                 file_glob: str | None = None) -> DataFrame:
     """Eviction probability per class, kept exact as task events stream in.
 
-    Each task's events live in its operator state; a new or late event is
-    placed by (timestamp, arrival position), the task's runs are re-labelled,
-    and only the change in its per-class counts leaves the operator. A sink
-    adds those changes into a small per-class table.
+    A new or late event is placed by (timestamp, arrival position) among its
+    task's earlier events, the task's runs are re-labelled, and only the change
+    of the per-class counts is added to the running totals.
     """
     events = read_log_stream(spark, source, "task_events", file_glob=file_glob).select(
-        "job_id", "task_index", "timestamp", F.col(f"{POSITION}.file").alias("file"),
-        F.col(f"{POSITION}.row").alias("row"), "event_type", "scheduling_class")
-    deltas = events.groupBy("job_id", "task_index").applyInPandasWithState(
-        _task_eviction_deltas,
-        "scheduling_class int, d_evicted bigint, d_not_evicted bigint",
-        _EVENT_STATE, "append", "NoTimeout")
-    table = VersionedTable(spark, f"{out_dir}/eviction_counts")
+        "job_id", "task_index", "timestamp", POSITION, "event_type", "scheduling_class")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("scheduling_class").agg(
-            F.sum("d_evicted").alias("n_evicted"), F.sum("d_not_evicted").alias("n_not_evicted"))
-        _fold(table, delta, ["scheduling_class"], ["n_evicted", "n_not_evicted"], batch_id)
+    def measure(df: DataFrame) -> DataFrame:
+        return eviction_probability_by(df, "scheduling_class").select(
+            "scheduling_class", "n_evicted", "n_not_evicted")
 
-    _run(deltas, sink, f"{out_dir}/_checkpoint", "append")
-    totals = table.latest()
+    totals = _stream_by_key(spark, events, list(TASK_KEY), out_dir, measure,
+                            ["scheduling_class"], ["n_evicted", "n_not_evicted"]).latest()
     if totals is None:
         totals = literal_rows(spark, [("scheduling_class", "int"), ("n_evicted", "bigint"),
                                       ("n_not_evicted", "bigint")], [])
@@ -192,48 +168,23 @@ def stream_eviction_probability(spark: SparkSession, source: str, out_dir: str,
         F.when(total == 0, F.lit(0.0)).otherwise(F.col("n_evicted") / total).alias("probability"))
 
 
-def _machine_time_deltas(key, batches, state):
-    """Fold a machine's new events into its state; emit changes of its totals."""
-    events, old = _load_state(state)
-    new = _new_events(batches, ["timestamp", "file", "row", "event_type"])
-    events.extend([[int(t), f, int(r), _int(e)] for t, f, r, e in new])
-    events.sort(key=lambda ev: (ev[0], ev[1], ev[2]))
-    running = down = 0
-    for before, after in zip(events, events[1:]):
-        gap = after[0] - before[0]
-        if before[3] == int(MachineEvent.REMOVE):
-            down += gap
-        else:
-            running += gap
-    old_running, old_down = old or (0, 0)
-    state.update((json.dumps(events), json.dumps([running, down])))
-    yield pd.DataFrame({"d_running": [str(running - old_running)],
-                        "d_down": [str(down - old_down)]})
-
-
 def stream_machine_downtime(spark: SparkSession, source: str, out_dir: str, *,
                             file_glob: str | None = None, time_unit: str = "us") -> DataFrame:
     """Cluster running time, down time and share lost, kept exact as machine events arrive.
 
-    Totals are exact integers: each machine's state emits the change of its
-    own running and down time, and the sink adds them as decimal(38, 0).
+    Totals are exact decimal(38, 0): each micro-batch adds the change of the
+    affected machines' running and down time.
     """
     events = read_log_stream(spark, source, "machine_events", file_glob=file_glob).select(
-        "machine_id", "timestamp", F.col(f"{POSITION}.file").alias("file"),
-        F.col(f"{POSITION}.row").alias("row"), "event_type")
-    deltas = events.groupBy("machine_id").applyInPandasWithState(
-        _machine_time_deltas, "d_running string, d_down string", _EVENT_STATE, "append",
-        "NoTimeout")
-    table = VersionedTable(spark, f"{out_dir}/downtime")
+        "machine_id", "timestamp", POSITION, "event_type")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.select(F.lit(0).alias("_k"),
-                             F.col("d_running").cast("decimal(38,0)").alias("time_running"),
-                             F.col("d_down").cast("decimal(38,0)").alias("time_down"))
-        _fold(table, delta, ["_k"], ["time_running", "time_down"], batch_id)
+    def measure(df: DataFrame) -> DataFrame:
+        pairs = consecutive_pairs(df, ["machine_id"], ["timestamp", "event_type"])
+        return time_in_state(pairs, [MachineEvent.REMOVE]).select(
+            F.lit(0).alias("_k"), "time_running", "time_down")
 
-    _run(deltas, sink, f"{out_dir}/_checkpoint", "append")
-    totals = table.latest()
+    totals = _stream_by_key(spark, events, ["machine_id"], out_dir, measure,
+                            ["_k"], ["time_running", "time_down"]).latest()
     if totals is None:
         totals = literal_rows(spark, [("_k", "int"), ("time_running", "decimal(38,0)"),
                                       ("time_down", "decimal(38,0)")], [(0, 0, 0)])
