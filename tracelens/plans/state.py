@@ -45,8 +45,8 @@ class LatestStateTable:
     def applied(self, batch_id: str) -> bool:
         return self.ledger.applied(batch_id)
 
-    def _bucket_versions(self) -> dict[int, int]:
-        latest = self.ledger.latest()
+    def _bucket_versions(self, commits=None) -> dict[int, int]:
+        latest = self.ledger.latest(commits)
         if latest is None:
             return {}
         return {int(r.bucket): int(r.version) for r in latest.collect()}
@@ -68,13 +68,14 @@ class LatestStateTable:
 
     def merge(self, updates: DataFrame, batch_id: str) -> bool:
         """Fold `updates` into the table; returns False if `batch_id` was applied before."""
-        if self.ledger.applied(batch_id):
+        commits = self.ledger.commits()
+        if self.ledger.applied(batch_id, commits):
             return False
         # Used twice (bucket list, then the merge); kept so the batch is reduced once.
         batch = self._reduce(updates).persist()
         touched = sorted(int(r.bucket) for r in batch.select("bucket").distinct().collect())
-        versions = self._bucket_versions()
-        version = self.ledger.latest_version() + 1
+        versions = self._bucket_versions(commits)
+        version = self.ledger.latest_version(commits) + 1
         old = self._read_buckets({b: versions[b] for b in touched if b in versions})
         merged = batch
         if old is not None:
@@ -84,12 +85,14 @@ class LatestStateTable:
                 F.max_by("_values", "_order").alias("_values"),
                 F.max("_order").alias("_order"),
                 F.sum("_n").alias("_n"))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version:08d}")
+        # One file per touched bucket: rows of a bucket meet in one task.
+        (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.path}/v={version:08d}"))
         versions.update({b: version for b in touched})
         batch.unpersist()
         pointer = literal_rows(self.spark, [("bucket", "int"), ("version", "int")],
                                sorted(versions.items()))
-        return self.ledger.commit(pointer, batch_id)
+        return self.ledger.commit(pointer, batch_id, commits)
 
     def read(self) -> DataFrame:
         """The current table: keys, the latest values and the number of rows merged."""

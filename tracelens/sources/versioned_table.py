@@ -22,30 +22,38 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def commits(self) -> list[tuple[int, str]]:
+        """All (version, batch id) commits, oldest first (one small read)."""
         try:
-            rows = self.spark.read.json(f"{self.path}/_commits").collect()
+            rows = (self.spark.read.schema("version int, batch_id string")
+                    .json(f"{self.path}/_commits").collect())
         except AnalysisException:
             return []
         return sorted((int(r["version"]), str(r["batch_id"])) for r in rows)
 
-    def latest_version(self) -> int:
-        commits = self.commits()
+    def latest_version(self, commits: list[tuple[int, str]] | None = None) -> int:
+        commits = self.commits() if commits is None else commits
         return commits[-1][0] if commits else 0
 
-    def applied(self, batch_id: str) -> bool:
-        return any(b == batch_id for _, b in self.commits())
+    def applied(self, batch_id: str, commits: list[tuple[int, str]] | None = None) -> bool:
+        commits = self.commits() if commits is None else commits
+        return any(b == batch_id for _, b in commits)
 
-    def latest(self) -> DataFrame | None:
-        version = self.latest_version()
+    def latest(self, commits: list[tuple[int, str]] | None = None) -> DataFrame | None:
+        version = self.latest_version(commits)
         if version == 0:
             return None
         return self.spark.read.parquet(f"{self.path}/v={version:08d}")
 
-    def commit(self, df: DataFrame, batch_id: str) -> bool:
-        """Write `df` as the next version for `batch_id`; False if already applied."""
-        if self.applied(batch_id):
+    def commit(self, df: DataFrame, batch_id: str,
+               commits: list[tuple[int, str]] | None = None) -> bool:
+        """Write `df` as the next version for `batch_id`; False if already applied.
+
+        `commits` may pass the ledger read at the start of the caller's step.
+        """
+        commits = self.commits() if commits is None else commits
+        if self.applied(batch_id, commits):
             return False
-        version = self.latest_version() + 1
+        version = self.latest_version(commits) + 1
         df.write.mode("overwrite").parquet(f"{self.path}/v={version:08d}")
         marker = self.spark.range(1).select(F.lit(version).alias("version"),
                                             F.lit(batch_id).alias("batch_id"))

@@ -58,11 +58,13 @@ def _run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append")
 def _fold(table: VersionedTable, delta: DataFrame, keys: list[str], sums: list[str],
           batch_id: int) -> None:
     """Add a batch's per-key sums into the table's latest version."""
-    if table.applied(str(batch_id)):
+    commits = table.commits()
+    if table.applied(str(batch_id), commits):
         return
-    old = table.latest()
+    old = table.latest(commits)
     both = delta if old is None else old.unionByName(delta)
-    table.commit(both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]), str(batch_id))
+    table.commit(both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]), str(batch_id),
+                 commits)
 
 
 # Streaming class counts ------------------------------------------------------
