@@ -283,3 +283,11 @@ USAGE_WITHOUT_TASK_EVENTS_SQL = """
 SELECT job_id, task_index, count(*)::BIGINT AS n_windows FROM task_usage u
 WHERE NOT EXISTS (SELECT 1 FROM task_events t WHERE u.job_id = t.job_id AND u.task_index = t.task_index)
 GROUP BY 1, 2"""
+
+DISK_RATIO_REPORT_LINES_SQL = """
+WITH d AS (""" + DISK_USAGE_RATIO_SQL + """)
+SELECT event_type,
+       CASE WHEN event_type = 4 THEN 'Average ratio (FINISHED tasks) = '
+            ELSE 'Average ratio (EVICTED tasks)  = ' END
+         || printf('%.4f', avg_ratio) || '  (' || printf('%.2f', avg_pct) || '%)' AS line
+FROM d"""

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.columns import floor_div, format_duration, percentage
 from tracelens.operators.rows import all_present, drop_incomplete_rows, sort_small_result
-from tracelens.operators.sequences import consecutive_pairs, first_per_key, time_in_state
+from tracelens.operators.sequences import (
+    consecutive_pairs,
+    first_per_key,
+    state_intervals,
+    time_in_state,
+)
 from tracelens.plans.common import on_trace
 from tracelens.schemas import MICROS_PER_DAY, MachineEvent
 
@@ -101,15 +106,7 @@ def machine_state_intervals(machine_events: DataFrame) -> DataFrame:
     `state` is the earlier event's type (1 = down); `duration` is exact. The
     open interval after a machine's last event is not output.
     """
-    pairs = consecutive_pairs(machine_events, ["machine_id"], ["timestamp", "event_type"])
-    return pairs.where("has_prev").select(
-        "machine_id",
-        F.col("prev_event_type").alias("state"),
-        F.col("prev_timestamp").alias("start_time"),
-        F.col("timestamp").alias("end_time"),
-        (F.col("timestamp").cast("decimal(20,0)") - F.col("prev_timestamp").cast("decimal(20,0)"))
-        .cast("decimal(20,0)").alias("duration"),
-    )
+    return state_intervals(machine_events, ["machine_id"])
 
 
 def machine_time_in_state(machine_events: DataFrame, time_unit: str = "us") -> DataFrame:

@@ -537,3 +537,10 @@ SELECT user_name, (timestamp // 86400000000)::BIGINT AS day, count(*)::BIGINT AS
        sum(resource_req_disk) AS disk_requested
 FROM task_events WHERE event_type = 1 AND timestamp NOT IN (0, 9223372036854775807)
 GROUP BY 1, 2"""
+
+EVICTION_REPORT_LINES_SQL = """
+WITH e AS (""" + _eviction_sql("scheduling_class") + """)
+SELECT scheduling_class,
+       'Scheduling Class ' || coalesce(scheduling_class::VARCHAR, 'null') || ': '
+         || printf('%.2f', 100 * probability) || '%' AS line
+FROM e"""
