@@ -108,6 +108,16 @@ def test_nearest_rank_quantiles_match_sorting(spark, buckets):
     assert len(got) == 3 * len(qs)
 
 
+@pytest.mark.parametrize("buckets", [None, 8])
+def test_nearest_rank_without_groups(spark, buckets):
+    rnd = random.Random(3)
+    vals = [rnd.choice([0.0, 1.5, rnd.random()]) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    got = {r.quantile: r.value
+           for r in nearest_rank_quantiles(df, [], "v", [0.1, 0.5, 0.99], buckets=buckets).collect()}
+    assert got == {q: _nearest_rank(vals, q) for q in (0.1, 0.5, 0.99)}
+
+
 def test_nearest_rank_single_value_group(spark):
     df = spark.createDataFrame([(1, 2.5)], "g int, v double")
     rows = nearest_rank_quantiles(df, ["g"], "v", [0.5, 0.99]).collect()

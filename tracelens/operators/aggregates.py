@@ -88,6 +88,11 @@ def nearest_rank_quantiles(df: DataFrame, groups: Sequence[str], value_col: str,
     from tracelens.session import materialize as write_once
 
     groups = list(groups)
+    if not groups:
+        # One constant group keeps every lookup below an equi-join.
+        whole = nearest_rank_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col,
+                                       quantiles, buckets=buckets, materialize=materialize)
+        return whole.drop("_all")
     values = df.where(F.col(value_col).isNotNull()).select(*groups, F.col(value_col).alias("_v"))
     if materialize:
         values = write_once(values, "quantile_values")
