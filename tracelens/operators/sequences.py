@@ -63,8 +63,8 @@ def sequence_bucket(df: DataFrame, time_col: str, pos_col: str, bucket_micros: i
     return F.struct(major.alias("major"), instant_rank.alias("instant"), block.alias("block"))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_KEY_ROWS,
-             fraction: float = HOT_KEY_SAMPLE) -> DataFrame:
+def hot_keys(df: DataFrame, keys: Sequence[str], heavy_rows: int | None = None,
+             fraction: float | None = None) -> DataFrame:
     """Keys likely to hold more than `heavy_rows` rows, found from a row sample.
 
     Returns a `_key` struct column. Only the key columns are scanned, and only
@@ -73,6 +73,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_KEY_ROW
     above `heavy_rows` is missed only with tiny probability; a miss costs
     speed, never correctness.
     """
+    heavy_rows = HEAVY_KEY_ROWS if heavy_rows is None else heavy_rows
+    fraction = HOT_KEY_SAMPLE if fraction is None else fraction
     key = F.struct(*[F.col(k) for k in keys]).alias("_key")
     threshold = max(1.0, heavy_rows * fraction / 2)
     return (df.select(key).sample(fraction=fraction, seed=17)
@@ -83,7 +85,7 @@ def consecutive_pairs(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
                       time_col: str = "timestamp", pos_col: str = POSITION,
                       prefix: str = "prev_", split: str = "auto",
                       bucket_micros: int = MICROS_PER_HOUR,
-                      heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
+                      heavy_rows: int | None = None) -> DataFrame:
     """Attach to every row the `carry` columns of the previous row of its key.
 
     Order is `time_col`, then `pos_col`. Adds `<prefix><c>` for each carried
@@ -94,15 +96,17 @@ def consecutive_pairs(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
     one window partition; "all" cuts every key's sequence into time buckets;
     "auto" (default) samples for keys above `heavy_rows` rows and cuts only
     those, falling back to "all" when too many keys are hot to list them.
+    `heavy_rows` defaults to HEAVY_KEY_ROWS.
     """
     keys, carry = list(keys), list(carry)
+    heavy_rows = HEAVY_KEY_ROWS if heavy_rows is None else heavy_rows
     order = [F.col(time_col).asc_nulls_first(), F.col(pos_col).asc_nulls_first()]
     keyed = df.select("*", F.struct(*[F.col(k) for k in keys]).alias("_key"))
     bucket = sequence_bucket(df, time_col, pos_col, bucket_micros)
 
     hot = None
     if split == "auto":
-        hot = hot_keys(df, keys, heavy_rows, HOT_KEY_SAMPLE)
+        hot = hot_keys(df, keys, heavy_rows)
         n_hot = hot.count()
         if n_hot == 0:
             split = "none"
