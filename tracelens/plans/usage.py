@@ -62,16 +62,17 @@ def machine_hourly_utilization(task_usage: DataFrame, machine_events: DataFrame)
         "machine_id", "hour", "cpu_seconds", "capacity_cpu", util.alias("utilization"))
 
 
-def machine_migration_components(task_usage: DataFrame, max_iterations: int = 100) -> DataFrame:
+def machine_migration_components(task_usage: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Connected components of machines linked by a task that ran on both.
 
     Each component is named by its smallest machine id. Machines and tasks form
-    a bipartite graph; labels are propagated as minima machine -> task ->
-    machine until no label changes. No pair of machines is ever materialised:
-    each round is two joins and two aggregations over the distinct
-    (task, machine) incidences, and every round's labels are written to the
-    shared folder, so lineage stays short and a lost executor recomputes one
-    round at most.
+    a bipartite graph; each round propagates label minima machine -> task ->
+    machine and then jumps every label to its own label's label, which halves
+    label chains, so rounds grow with the log of the component diameter. No
+    pair of machines is ever materialised: a round is a few joins and
+    aggregations over the distinct (task, machine) incidences, and its labels
+    are written to the shared folder, so lineage stays short and a lost
+    executor recomputes one round at most. Stops when no label changes.
     """
     from tracelens.session import materialize
 
@@ -83,18 +84,25 @@ def machine_migration_components(task_usage: DataFrame, max_iterations: int = 10
                     .groupBy(*KEY).agg(F.min("component").alias("task_component")))
         offered = (links.join(task_min, KEY)
                    .groupBy("machine_id").agg(F.min("task_component").alias("offered")))
-        updated = (labels.join(offered, "machine_id", "left")
-                   .select("machine_id",
+        stepped = (labels.join(offered, "machine_id", "left")
+                   .select("machine_id", "component",
                            F.least("component", F.coalesce("offered", "component"))
-                           .alias("component"),
-                           (F.coalesce(F.col("offered"), F.col("component"))
-                            < F.col("component")).alias("_changed")))
-        updated = materialize(updated, "migration_labels")
+                           .alias("stepped")))
+        # A label is always a machine of the same component, so following it once
+        # more is safe and shortens chains.
+        via = stepped.select(F.col("machine_id").alias("_via"), F.col("stepped").alias("_jump"))
+        jumped = (stepped.join(via, stepped["stepped"] == via["_via"], "left")
+                  .select("machine_id",
+                          F.least("stepped", F.coalesce("_jump", "stepped")).alias("new"),
+                          "component"))
+        updated = materialize(jumped.select(
+            "machine_id", F.col("new").alias("component"),
+            (F.col("new") < F.col("component")).alias("_changed")), "migration_labels")
         changed = updated.where("_changed").limit(1).count()
         labels = updated.select("machine_id", "component")
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
 
 
 def usage_window_violations(task_usage: DataFrame) -> DataFrame:

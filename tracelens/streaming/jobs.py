@@ -94,6 +94,10 @@ def stream_class_counts(spark: SparkSession, job_source: str, task_source: str,
 # Buckets of the per-key event store; a micro-batch reads only the buckets of
 # the keys it brings.
 EVENT_STORE_BUCKETS = 64
+# Up to this many distinct leading key values, a micro-batch pushes them into
+# the store scan as an IN list, so Parquet skips row groups of other keys
+# (store files are sorted by key); above it, the semi-join alone selects rows.
+MAX_PUSHED_KEYS = 10_000
 
 
 def _stream_by_key(spark: SparkSession, events: DataFrame, keys: list[str], out_dir: str,
@@ -121,9 +125,10 @@ def _stream_by_key(spark: SparkSession, events: DataFrame, keys: list[str], out_
     def sink(batch: DataFrame, batch_id: int) -> None:
         if totals.applied(str(batch_id)):
             return
-        # One file per bucket and batch: rows of a bucket meet in one task.
+        # One file per bucket and batch, sorted by key: rows of a bucket meet in
+        # one task, and row groups cover narrow key ranges.
         (batch.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id))
-         .repartition("bucket")
+         .repartition("bucket").sortWithinPartitions(*keys)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch_id").parquet(store))
         stored = spark.read.parquet(store)
@@ -132,8 +137,15 @@ def _stream_by_key(spark: SparkSession, events: DataFrame, keys: list[str], out_
         if not touched:
             return
         affected = current.select(key.alias("_key")).distinct()
-        old = (stored.where(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
-               .withColumn("_key", key).join(affected, "_key", "left_semi")
+        earlier = stored.where(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
+        leading = current.select(keys[0]).distinct()
+        if leading.limit(MAX_PUSHED_KEYS + 1).count() <= MAX_PUSHED_KEYS:
+            values = [r[0] for r in leading.collect()]
+            wanted = F.col(keys[0]).isin([v for v in values if v is not None])
+            if any(v is None for v in values):
+                wanted = wanted | F.col(keys[0]).isNull()
+            earlier = earlier.where(wanted)
+        old = (earlier.withColumn("_key", key).join(affected, "_key", "left_semi")
                .drop("_key", "bucket", "batch_id"))
         new = old.unionByName(current.drop("bucket", "batch_id"))
         delta = measure(new).unionByName(negate(measure(old)))
