@@ -97,7 +97,7 @@ EVENT_STORE_BUCKETS = 64
 # Up to this many distinct leading key values, a micro-batch pushes them into
 # the store scan as an IN list, so Parquet skips row groups of other keys
 # (store files are sorted by key); above it, the semi-join alone selects rows.
-MAX_PUSHED_KEYS = 10_000
+MAX_PUSHED_KEYS = 1_000
 
 
 def _stream_by_key(spark: SparkSession, events: DataFrame, keys: list[str], out_dir: str,
