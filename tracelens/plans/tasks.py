@@ -350,7 +350,42 @@ def user_daily_requests(task_events: DataFrame) -> DataFrame:
         F.sum("resource_req_disk").alias("disk_requested"))
 
 
+def job_completion_times(job_events: DataFrame) -> DataFrame:
+    """Per class of a job's first SUBMIT: how long completed jobs took.
+
+    A job completed when its last job event (by time, then arrival position) is
+    FAIL, FINISH, KILL or LOST. Its time is that event's timestamp minus its
+    first SUBMIT's, in seconds; jobs whose SUBMIT or end lies outside the trace
+    window (0 or 2^63-1) are left out. Per class: jobs, mean, exact lower median
+    (rank ceil(n/2)) and longest time.
+    """
+    order = F.struct("timestamp", "pos")
+    submit = F.col("event_type") == int(TaskEvent.SUBMIT)
+    ends = [int(TaskEvent.FAIL), *[int(e) for e in NOT_EVICTED_ENDS]]
+    per_job = job_events.groupBy("job_id").agg(
+        F.min_by(F.struct("timestamp", "scheduling_class"), F.when(submit, order)).alias("_submit"),
+        F.max_by(F.struct("timestamp", "event_type"), order).alias("_last"))
+    done = per_job.where(F.col("_submit").isNotNull()
+                         & F.col("_last.event_type").isin(*ends)
+                         & ~F.col("_submit.timestamp").isin(BEFORE_WINDOW, AFTER_WINDOW)
+                         & ~F.col("_last.timestamp").isin(BEFORE_WINDOW, AFTER_WINDOW))
+    times = done.select(
+        F.col("_submit.scheduling_class").alias("scheduling_class"),
+        ((F.col("_last.timestamp") - F.col("_submit.timestamp")) / 1e6).alias("completion_s"))
+    times = materialize(times, "job_completion_times")
+    stats = times.groupBy("scheduling_class").agg(
+        F.count(F.lit(1)).alias("n_jobs"), F.avg("completion_s").alias("mean_s"),
+        F.max("completion_s").alias("max_s"))
+    median = nearest_rank_quantiles(times, ["scheduling_class"], "completion_s", [0.5],
+                                    materialize=False)
+    joined = stats.join(median, stats["scheduling_class"].eqNullSafe(median["scheduling_class"]),
+                        "left")
+    return joined.select(stats["scheduling_class"], "n_jobs", "mean_s",
+                         F.col("value").alias("median_s"), "max_s")
+
+
 task_event_pairs_job = on_trace(task_event_pairs, "task_events")
+job_completion_times_job = on_trace(job_completion_times, "job_events")
 task_run_outcomes_job = on_trace(task_run_outcomes, "task_events")
 user_daily_requests_job = on_trace(user_daily_requests, "task_events", ordered=False)
 eviction_probability_job = on_trace(eviction_probability, "task_events")
@@ -544,3 +579,21 @@ SELECT scheduling_class,
        'Scheduling Class ' || coalesce(scheduling_class::VARCHAR, 'null') || ': '
          || printf('%.2f', 100 * probability) || '%' AS line
 FROM e"""
+
+JOB_COMPLETION_TIMES_SQL = """
+WITH j AS (SELECT *, row_number() OVER () AS pos FROM job_events),
+s AS (SELECT job_id, arg_min(timestamp, (timestamp, pos)) AS submit_ts,
+        arg_min_null(scheduling_class, (timestamp, pos)) AS scheduling_class
+      FROM j WHERE event_type = 0 GROUP BY job_id),
+l AS (SELECT job_id, arg_max(timestamp, (timestamp, pos)) AS end_ts,
+        arg_max(event_type, (timestamp, pos)) AS end_type FROM j GROUP BY job_id),
+t AS (SELECT s.scheduling_class, (l.end_ts - s.submit_ts) / 1e6 AS completion_s
+      FROM s JOIN l USING (job_id)
+      WHERE l.end_type IN (3, 4, 5, 6)
+        AND s.submit_ts NOT IN (0, 9223372036854775807)
+        AND l.end_ts NOT IN (0, 9223372036854775807)),
+r AS (SELECT *, row_number() OVER (PARTITION BY scheduling_class ORDER BY completion_s) AS rn,
+        count(*) OVER (PARTITION BY scheduling_class) AS n FROM t)
+SELECT scheduling_class, count(*)::BIGINT AS n_jobs, avg(completion_s) AS mean_s,
+       max(completion_s) FILTER (WHERE rn = ceil(n / 2.0)) AS median_s, max(completion_s) AS max_s
+FROM r GROUP BY scheduling_class"""
