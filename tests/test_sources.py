@@ -57,3 +57,12 @@ def test_load_log_writes_typed_table_with_seq(spark, small_trace, workdir):
     stored = spark.read.parquet(src)
     assert out.drop("seq").exceptAll(stored).count() == 0
     assert out.select(F.count_distinct("seq")).first()[0] == stored.count()
+
+
+def test_command_line_lists_every_job():
+    from tracelens.__main__ import find_jobs
+
+    jobs = find_jobs()
+    assert {"cpu_capacity_distribution", "eviction_probability", "streaming_hourly_usage",
+            "trace_report", "load_task_events"} <= set(jobs)
+    assert all(callable(j) for j in jobs.values())

@@ -10,7 +10,7 @@ from tracelens.sources.csv_text import read_csv_log, write_csv_log
 from tracelens.sources.trace_tables import load_log, read_log, table_path
 
 
-def load_table_job(table: str):
+def typed_ingest(table: str):
     """A job of (spark, trace_dir) writing `table` as a typed table to a fresh folder."""
 
     def job(spark: SparkSession, trace_dir: str) -> DataFrame:
@@ -23,10 +23,10 @@ def load_table_job(table: str):
     return job
 
 
-load_machine_events_job = load_table_job("machine_events")
-load_job_events_job = load_table_job("job_events")
-load_task_events_job = load_table_job("task_events")
-load_task_usage_job = load_table_job("task_usage")
+load_machine_events_job = typed_ingest("machine_events")
+load_job_events_job = typed_ingest("job_events")
+load_task_events_job = typed_ingest("task_events")
+load_task_usage_job = typed_ingest("task_usage")
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, table: str, out_path: str) -> DataFrame:
