@@ -168,6 +168,7 @@ def test_sequence_bucket_is_monotone(spark):
 def test_hot_key_sample_finds_the_hot_key(spark):
     rows = _random_events(6, 2000)
     df = spark.createDataFrame(rows, POS_SCHEMA)
-    hot = [tuple(r._key) for r in sequences.hot_keys(df, ["k"], heavy_rows=500,
-                                                      fraction=0.2).collect()]
-    assert hot == [(7,)]
+    hot = sequences.hot_keys(df, ["k"], heavy_rows=500, fraction=0.2).collect()
+    assert [tuple(r._key) for r in hot] == [(7,)]
+    # About 1200 rows of key 7 over ~5000 time units: buckets of ~500 rows.
+    assert 500 <= hot[0]._width <= 5000

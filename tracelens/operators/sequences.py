@@ -8,14 +8,15 @@ partition with the last event of the next.
 Skew. A window partitioned by the entity key puts a whole key into one task, so a
 key holding a third of all rows would run in one task. `consecutive_pairs`
 finds such keys from a small row sample and partitions their rows by (key, time
-bucket) instead: buckets are contiguous runs of the key's sequence, so the
-window is exact inside each bucket, and only the first row of each bucket needs
-its predecessor from the bucket before. That comes from a small table with one
-row per non-empty (key, bucket), whose size per key is bounded by the trace span
-over the bucket width, not by the key's row count. Instants shared by many rows
-(0 = "before the window" and 2^63-1 = "after it") are split further by blocks of
-arrival position, which keeps them contiguous. Keys of ordinary size keep one
-plain window partition each, so they pay nothing for this.
+bucket) instead, with each hot key's bucket width sized from the sample so a
+bucket holds about HEAVY_KEY_ROWS rows. Buckets are contiguous runs of the
+key's sequence, so the window is exact inside each bucket, and only the first
+row of each bucket needs its predecessor from the bucket before; that comes
+from a small hand-off table with one row per non-empty (key, bucket). Instants
+shared by many rows (0 = "before the window" and 2^63-1 = "after it") are split
+further by blocks of arrival position, which keeps them contiguous. Keys of
+ordinary size keep one plain window partition each, so they pay nothing for
+this beyond the sample.
 """
 
 from __future__ import annotations
@@ -49,13 +50,16 @@ def _position_block(df: DataFrame, pos_col: str) -> Column:
     return F.struct(F.col(f"{pos_col}.file").alias("file"), row_block.alias("block"))
 
 
-def sequence_bucket(df: DataFrame, time_col: str, pos_col: str, bucket_micros: int) -> Column:
+def sequence_bucket(df: DataFrame, time_col: str, pos_col: str, bucket_micros) -> Column:
     """A struct that is non-decreasing along (time, position) order.
 
     Rows with equal buckets form a contiguous run of each key's sequence.
+    `bucket_micros` is the bucket width: a number, or a column when each key
+    has its own width.
     """
     ts = F.col(time_col)
-    major = F.floor(ts.cast("double") / float(bucket_micros))
+    width = bucket_micros if isinstance(bucket_micros, Column) else F.lit(float(bucket_micros))
+    major = F.floor(ts.cast("double") / width.cast("double"))
     # Inside a major bucket, the "before" instant sorts first and "after" last.
     instant_rank = (F.when(ts == BEFORE_WINDOW, F.lit(0))
                     .when(ts == AFTER_WINDOW, F.lit(2)).otherwise(F.lit(1)))
@@ -64,21 +68,31 @@ def sequence_bucket(df: DataFrame, time_col: str, pos_col: str, bucket_micros: i
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], heavy_rows: int | None = None,
-             fraction: float | None = None) -> DataFrame:
+             fraction: float | None = None, time_col: str = "timestamp") -> DataFrame:
     """Keys likely to hold more than `heavy_rows` rows, found from a row sample.
 
-    Returns a `_key` struct column. Only the key columns are scanned, and only
-    sampled rows are counted, so this costs a fraction of one pass. A key is
-    listed when its sampled count reaches half its expected share, so a key
-    above `heavy_rows` is missed only with tiny probability; a miss costs
-    speed, never correctness.
+    Returns `_key` (a struct of the key columns) and `_width`, a bucket width in
+    time units chosen so that a bucket of the key holds about `heavy_rows`
+    rows: the key's sampled time span times `heavy_rows` over its estimated row
+    count. Only the key and time columns are scanned, and only sampled rows are
+    counted. A key is listed when its sampled count reaches half its expected
+    share, so a key above `heavy_rows` is missed only with tiny probability; a
+    miss costs speed, never correctness.
     """
     heavy_rows = HEAVY_KEY_ROWS if heavy_rows is None else heavy_rows
     fraction = HOT_KEY_SAMPLE if fraction is None else fraction
     key = F.struct(*[F.col(k) for k in keys]).alias("_key")
+    ts = F.col(time_col)
+    inside = F.when(~ts.isin(BEFORE_WINDOW, AFTER_WINDOW), ts)
     threshold = max(1.0, heavy_rows * fraction / 2)
-    return (df.select(key).sample(fraction=fraction, seed=17)
-            .groupBy("_key").count().where(F.col("count") >= threshold).select("_key"))
+    sampled = df.select(key, ts).sample(fraction=fraction, seed=17)
+    counts = sampled.groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(inside).alias("_lo"), F.max(inside).alias("_hi"))
+    span = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1.0)
+    width = F.floor(span * heavy_rows / (F.col("_n") / fraction))
+    return (counts.where(F.col("_n") >= threshold)
+            .select("_key", F.greatest(F.coalesce(width, F.lit(1.0)), F.lit(1.0))
+                    .cast("bigint").alias("_width")))
 
 
 def consecutive_pairs(df: DataFrame, keys: Sequence[str], carry: Sequence[str], *,
@@ -106,7 +120,7 @@ def consecutive_pairs(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
 
     hot = None
     if split == "auto":
-        hot = hot_keys(df, keys, heavy_rows)
+        hot = hot_keys(df, keys, heavy_rows, time_col=time_col)
         n_hot = hot.count()
         if n_hot == 0:
             split = "none"
@@ -123,9 +137,11 @@ def consecutive_pairs(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
 
     if hot is not None:
         # At most MAX_LISTED_HOT_KEYS keys: broadcast is safe, checked above.
+        # Each hot key is cut with its own width, about heavy_rows rows a bucket.
         marked = keyed.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "_key", "left")
+        own_bucket = sequence_bucket(df, time_col, pos_col, F.col("_width"))
         bucketed = marked.select(*df.columns, "_key",
-                                 F.when(F.col("_hot"), bucket).alias("_bucket"),
+                                 F.when(F.col("_hot"), own_bucket).alias("_bucket"),
                                  F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot"))
     else:
         bucketed = keyed.select("*", bucket.alias("_bucket"), F.lit(True).alias("_hot"))
@@ -139,7 +155,7 @@ def consecutive_pairs(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
 
     # The last row of every bucket of a split key, handed on to the key's next
     # bucket. An aggregate, so each task reduces its rows before the shuffle;
-    # its rows per key are bounded by the trace span over the bucket width.
+    # a key has one row per non-empty bucket, its rows over the bucket size.
     tails = bucketed.where("_hot").groupBy("_key", "_bucket").agg(
         F.max_by(F.struct(*[F.col(c) for c in carry]),
                  F.struct(F.col(time_col), F.col(pos_col))).alias("_tail"))
