@@ -318,36 +318,43 @@ def stream_task_state_upsert(spark: SparkSession, source: str, out_dir: str, *,
 
 
 def _out(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one streaming run under the shared folder."""
     from tracelens.session import new_output_dir
 
     return new_output_dir(spark, name)
 
 
 def streaming_class_counts_job(spark: SparkSession, trace_dir: str) -> DataFrame:
+    """Stream a trace folder's job and task logs into running class counts."""
     return stream_class_counts(spark, trace_dir, trace_dir, _out(spark, "stream_class_counts"),
                                job_glob="job_events.parquet", task_glob="task_events.parquet")
 
 
 def streaming_eviction_probability_job(spark: SparkSession, trace_dir: str) -> DataFrame:
+    """Stream a trace folder's task log into eviction probability per class."""
     return stream_eviction_probability(spark, trace_dir, _out(spark, "stream_eviction"),
                                        file_glob="task_events.parquet")
 
 
 def streaming_machine_downtime_job(spark: SparkSession, trace_dir: str) -> DataFrame:
+    """Stream a trace folder's machine log into cluster downtime totals."""
     return stream_machine_downtime(spark, trace_dir, _out(spark, "stream_downtime"),
                                    file_glob="machine_events.parquet")
 
 
 def streaming_hourly_usage_job(spark: SparkSession, trace_dir: str) -> DataFrame:
+    """Stream a trace folder's usage log into hourly usage totals."""
     return stream_hourly_usage(spark, trace_dir, _out(spark, "stream_hourly_usage"),
                                file_glob="task_usage.parquet")
 
 
 def streaming_task_events_ingest_job(spark: SparkSession, trace_dir: str) -> DataFrame:
+    """Stream a trace folder's task log into a typed table, exactly once."""
     return stream_task_events_ingest(spark, trace_dir, _out(spark, "stream_ingest"),
                                      file_glob="task_events.parquet")
 
 
 def streaming_task_state_upsert_job(spark: SparkSession, trace_dir: str) -> DataFrame:
+    """Stream a trace folder's task log into the latest state of every task."""
     return stream_task_state_upsert(spark, trace_dir, _out(spark, "stream_task_state"),
                                     file_glob="task_events.parquet")
