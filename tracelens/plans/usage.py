@@ -36,26 +36,28 @@ def machine_hourly_utilization(task_usage: DataFrame, machine_events: DataFrame)
 
     The capacity is that of the machine's latest row with a known capacity at
     or before the hour's start (ties by arrival position), found by an as-of
-    merge: capacity rows and hour rows of a machine are sorted together and
-    each hour takes the last capacity before it. Usage is first reduced to one
-    row per (machine, hour), so a machine's sequence holds at most one row per
-    hour of the trace plus its own events, however many tasks it ran.
+    merge. Both sides are first reduced per machine and hour: usage to one row
+    per (machine, hour), and capacity rows to the latest one per (machine,
+    first hour start at or after the row), each task keeping its own latest
+    before the shuffle. A machine's sorted sequence then holds at most two rows
+    per hour of the trace, however many rows the machine has.
     """
     per_hour = task_usage.groupBy(
         "machine_id", floor_div("start_time", MICROS_PER_HOUR).alias("hour")).agg(
         F.sum(_cpu_seconds()).alias("cpu_seconds"))
-    hours = per_hour.select(
-        "machine_id", (F.col("hour") * MICROS_PER_HOUR).alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("struct<file:string,row:bigint>").alias("pos"),
-        F.lit(None).cast("double").alias("_cap"), "hour", "cpu_seconds")
-    caps = machine_events.where(F.col("capacity_cpu").isNotNull()).select(
-        "machine_id", F.col("timestamp").alias("_t"), F.lit(0).alias("_kind"), "pos",
-        F.col("capacity_cpu").alias("_cap"), F.lit(None).cast("bigint").alias("hour"),
-        F.lit(None).cast("double").alias("cpu_seconds"))
-    w = (Window.partitionBy("machine_id").orderBy("_t", "_kind", "pos")
+    first_hour = F.ceil(F.col("timestamp").cast("decimal(20,0)")
+                        / F.lit(MICROS_PER_HOUR).cast("decimal(20,0)")).cast("bigint")
+    caps = (machine_events.where(F.col("capacity_cpu").isNotNull())
+            .groupBy("machine_id", first_hour.alias("hour"))
+            .agg(F.max_by("capacity_cpu", F.struct("timestamp", "pos")).alias("_cap")))
+    merged = (caps.select("machine_id", "hour", F.lit(0).alias("_kind"), "_cap",
+                          F.lit(None).cast("double").alias("cpu_seconds"))
+              .unionByName(per_hour.select("machine_id", "hour", F.lit(1).alias("_kind"),
+                                           F.lit(None).cast("double").alias("_cap"),
+                                           "cpu_seconds")))
+    w = (Window.partitionBy("machine_id").orderBy("hour", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = hours.unionByName(caps).select(
-        "*", F.last("_cap", ignorenulls=True).over(w).alias("capacity_cpu"))
+    merged = merged.select("*", F.last("_cap", ignorenulls=True).over(w).alias("capacity_cpu"))
     util = F.when(F.col("capacity_cpu") != 0,
                   F.col("cpu_seconds") / (F.col("capacity_cpu") * 3600.0))
     return merged.where(F.col("_kind") == 1).select(
