@@ -176,15 +176,24 @@ def top_disk_overusers(task_events: DataFrame, task_usage: DataFrame, k: int = 2
 
 
 def finished_tasks_without_usage(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
-    """Tasks with a FINISH event and no usage row at all."""
+    """Tasks with a FINISH event and no usage row at all.
+
+    Both sides are reduced to distinct tasks first (each task collapses its own
+    repeats before the shuffle), so a task with a huge number of usage rows is
+    one row in the anti-join.
+    """
     finished = task_events.where(F.col("event_type") == FINISH).select(*KEY).distinct()
-    return finished.join(task_usage.select(*KEY), KEY, "left_anti")
+    return finished.join(task_usage.select(*KEY).distinct(), KEY, "left_anti")
 
 
 def usage_without_task_events(task_usage: DataFrame, task_events: DataFrame) -> DataFrame:
-    """Tasks with usage rows but no task event, with their number of usage rows."""
+    """Tasks with usage rows but no task event, with their number of usage rows.
+
+    The task events are reduced to distinct tasks before the anti-join, so a
+    task with a huge number of events is one row there.
+    """
     counts = task_usage.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_windows"))
-    return counts.join(task_events.select(*KEY), KEY, "left_anti")
+    return counts.join(task_events.select(*KEY).distinct(), KEY, "left_anti")
 
 
 max_disk_request_per_task_job = on_trace(max_disk_request_per_task, "task_events", ordered=False)
