@@ -6,6 +6,7 @@ Each answer must hold whether the files are read whole or cut into tiny splits.
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 
@@ -84,3 +85,34 @@ def test_disk_usage_ratio(logs):
         assert (e, n) == (we, wn)
         assert math.isclose(a, wa)
     assert all(math.isclose(r.avg_pct, 100 * r.avg_ratio) for r in rows)
+
+
+def test_converted_csv_trace_gives_the_same_answers(spark, workdir):
+    from tracelens.plans import disk, machines, tasks
+    from tracelens.sources.csv_text import convert_csv_trace
+
+    for name, text in golden.LOGS.items():
+        os.makedirs(f"{workdir}/raw/{name}")
+        # Two shards per log, so order must follow file names, then lines.
+        lines = text.splitlines(keepends=True)
+        half = len(lines) // 2
+        for part, chunk in (("part-00001", lines[half:]), ("part-00000", lines[:half])):
+            with open(f"{workdir}/raw/{name}/{part}.csv", "w") as f:
+                f.writelines(chunk)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        convert_csv_trace(spark, f"{workdir}/raw", f"{workdir}/trace")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    trace = f"{workdir}/trace"
+    rows = [tuple(r) for r in machines.cpu_capacity_distribution_job(spark, trace).collect()]
+    assert rows == golden.CPU_CAPACITY
+    row = machines.machine_downtime_job(spark, trace).collect()[0]
+    assert (int(row.time_running), int(row.time_down)) == golden.DOWNTIME[:2]
+    evictions = [tuple(r)[:3] for r in tasks.eviction_probability_job(spark, trace).collect()]
+    assert evictions == [r[:3] for r in golden.EVICTION]
+    ratios = sorted((r.event_type, r.n_tasks, round(r.avg_ratio, 9))
+                    for r in disk.disk_usage_ratio_job(spark, trace).collect())
+    assert ratios == [(e, n, round(a, 9)) for e, n, a in golden.DISK_RATIO]

@@ -2,6 +2,7 @@
 
     python -m tracelens list
     python -m tracelens run eviction_probability --trace /data/trace --out /data/out/evictions
+    python -m tracelens convert --csv /data/raw --out /data/trace
 
 Under spark-submit the session comes from the submit settings; otherwise a
 local session with the recommended settings is built. Every job is a function
@@ -47,8 +48,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--trace", required=True, help="folder with one <log>.parquet per log")
     run.add_argument("--out", required=True, help="folder to write the result to (Parquet)")
+    convert = sub.add_parser("convert", help="convert headerless CSV logs to a Parquet trace")
+    convert.add_argument("--csv", required=True, help="folder with one sub-folder of CSV per log")
+    convert.add_argument("--out", required=True, help="trace folder to write <log>.parquet to")
     args = parser.parse_args(argv)
 
+    if args.command == "convert":
+        from tracelens.session import build_session
+        from tracelens.sources.csv_text import convert_csv_trace
+
+        for table, path in convert_csv_trace(build_session(), args.csv, args.out).items():
+            print(f"{table}\t{path}")
+        return 0
+
     jobs = find_jobs()
     if args.command == "list":
         print("\n".join(sorted(jobs)))

@@ -1,6 +1,12 @@
 """Readers and writers of the trace logs."""
 
-from tracelens.sources.csv_text import parse_csv_lines, read_csv_log, render_csv_lines, write_csv_log
+from tracelens.sources.csv_text import (
+    convert_csv_trace,
+    parse_csv_lines,
+    read_csv_log,
+    render_csv_lines,
+    write_csv_log,
+)
 from tracelens.sources.trace_tables import (
     POSITION,
     load_log,
@@ -12,6 +18,7 @@ from tracelens.sources.trace_tables import (
 
 __all__ = [
     "POSITION",
+    "convert_csv_trace",
     "load_log",
     "parse_csv_lines",
     "read_csv_log",

@@ -74,3 +74,28 @@ def read_csv_log(spark: SparkSession, path: str, table: str, *, position: bool =
             ).alias(POSITION),
         )
     return parse_csv_lines(lines, table, min_fields)
+
+
+def convert_csv_trace(spark: SparkSession, csv_dir: str, out_dir: str,
+                      tables: tuple[str, ...] | None = None) -> dict[str, str]:
+    """Convert headerless CSV logs (`<csv_dir>/<table>/...`) to `<out_dir>/<table>.parquet`.
+
+    Event logs are sorted by arrival position (file, then line) before writing:
+    a global sort numbers the output part files in that order, so the Parquet
+    table's own position (file name, then row) is the CSV arrival order and
+    every ordered analysis reads the converted trace exactly as the text.
+    Usage rows carry no order and are written as they come. Returns the paths.
+    """
+    from tracelens.schemas import ORDERED_TABLES, SCHEMAS as ALL
+
+    written = {}
+    for table in tables or tuple(ALL):
+        src = f"{csv_dir.rstrip('/')}/{table}"
+        out = f"{out_dir.rstrip('/')}/{table}.parquet"
+        ordered = table in ORDERED_TABLES
+        df = read_csv_log(spark, src, table, position=ordered)
+        if ordered:
+            df = df.orderBy(POSITION).drop(POSITION)
+        df.write.mode("errorifexists").parquet(out)
+        written[table] = out
+    return written
