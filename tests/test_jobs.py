@@ -205,3 +205,19 @@ def test_task_event_pairs_law(spark, odd_trace):
     pairs = tasks.task_event_pairs(te)
     n_tasks = te.select("job_id", "task_index").distinct().count()
     assert pairs.where("prev_timestamp IS NOT NULL").count() == te.count() - n_tasks
+
+
+def test_late_rows_across_files_match_running_max(spark, monkeypatch, workdir):
+    from tracelens.schemas import SCHEMAS
+
+    monkeypatch.setattr(quality, "ROWS_PER_BLOCK", 3)
+    schema = SCHEMAS["machine_events"]
+    # Made-up times: the second file starts below the first file's maximum.
+    first = [(t, 1, 0, "p", 0.5, 0.5) for t in (5, 9, 7, 12, 11, 0, 30)]
+    second = [(t, 2, 0, "p", 0.5, 0.5) for t in (8, 40, 35, 41, AFTER_WINDOW, 2)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{workdir}/m/part-a")
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{workdir}/m/part-b")
+    df = read_log(spark, f"{workdir}/m/*", "machine_events")
+    got = sorted(r.timestamp for r in quality.late_rows(df, "timestamp")
+                 .where("lateness IS NOT NULL").collect())
+    assert got == [2, 7, 8, 11, 35]

@@ -29,20 +29,33 @@ def late_rows(df: DataFrame, time_col: str) -> DataFrame:
     """Per row, the largest earlier time in arrival order and how late the row is.
 
     Rows at time 0 or 2^63-1 are left out. The running maximum over the whole
-    table is computed without putting the table in one task: rows are cut into
-    contiguous blocks of arrival position, the maximum of each block is taken
-    (one row per block), a running maximum over the blocks gives each block
-    the maximum of everything before it, and a window inside each block adds
-    the rows before it in the block.
+    table never runs in one task: rows are cut into contiguous blocks of
+    arrival position, each block keeps its maximum (one row per block), a
+    window per file gives each block the maximum of the file's earlier blocks,
+    a running maximum over file maxima (one row per input file) gives each
+    file the maximum of the files before it, and a window inside each block
+    adds the rows before it in the block.
     """
     considered = df.where(~F.col(time_col).isin(BEFORE_WINDOW, AFTER_WINDOW)
                           & F.col(time_col).isNotNull())
-    block = F.struct(F.col(f"{POSITION}.file").alias("file"),
+    file = F.col(f"{POSITION}.file")
+    block = F.struct(file.alias("file"),
                      F.floor(F.col(f"{POSITION}.row") / ROWS_PER_BLOCK).alias("n"))
     rows = considered.select(F.col(time_col).alias("_t"), POSITION, block.alias("_block"))
+
     blocks = rows.groupBy("_block").agg(F.max("_t").alias("_block_max"))
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("_block", F.max("_block_max").over(earlier_blocks).alias("_before"))
+    earlier_in_file = (Window.partitionBy("_block.file").orderBy("_block.n")
+                       .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select("_block", "_block_max",
+                           F.max("_block_max").over(earlier_in_file).alias("_in_file"))
+    files = blocks.groupBy(F.col("_block.file").alias("_file")).agg(
+        F.max("_block_max").alias("_file_max"))
+    # One row per input file, so this running maximum stays small.
+    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("_file", F.max("_file_max").over(earlier_files).alias("_before_file"))
+    blocks = (blocks.join(files, blocks["_block.file"] == files["_file"])
+              .select("_block", F.greatest("_in_file", "_before_file").alias("_before")))
+
     in_block = (Window.partitionBy("_block").orderBy(POSITION)
                 .rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.select("*", F.max("_t").over(in_block).alias("_run"))
