@@ -66,3 +66,18 @@ def test_command_line_lists_every_job():
     assert {"cpu_capacity_distribution", "eviction_probability", "streaming_hourly_usage",
             "trace_report", "load_task_events"} <= set(jobs)
     assert all(callable(j) for j in jobs.values())
+
+
+def test_versioned_table_finds_newest_commit_by_probing(spark, workdir):
+    from tracelens.sources.versioned_table import VersionedTable
+
+    table = VersionedTable(spark, f"{workdir}/t", ordered_ids=True)
+    for batch in range(6):
+        assert table.commit(spark.range(batch + 1), str(batch))
+    assert not table.commit(spark.range(1), "3")
+    fresh = VersionedTable(spark, f"{workdir}/t", ordered_ids=True)
+    assert fresh.latest_version() == 6
+    assert fresh.applied("5") and not fresh.applied("6")
+    assert fresh.latest().count() == 6
+    unordered = VersionedTable(spark, f"{workdir}/t")
+    assert [v for v, _ in unordered.commits()] == [1, 2, 3, 4, 5, 6]

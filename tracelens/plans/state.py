@@ -33,10 +33,10 @@ class LatestStateTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
                  values: Sequence[str], order: Sequence[str] = ("timestamp", "pos"),
-                 buckets: int = 64):
+                 buckets: int = 64, ordered_ids: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.ledger = VersionedTable(spark, f"{self.path}/_ledger")
+        self.ledger = VersionedTable(spark, f"{self.path}/_ledger", ordered_ids=ordered_ids)
         self.keys = list(keys)
         self.values = list(values)
         self.order = list(order)
@@ -111,8 +111,11 @@ def machine_state_table(spark: SparkSession, path: str) -> LatestStateTable:
     return LatestStateTable(spark, path, ["machine_id"], MACHINE_STATE_VALUES)
 
 
-def task_state_table(spark: SparkSession, path: str) -> LatestStateTable:
-    return LatestStateTable(spark, path, list(TASK_KEY), TASK_STATE_VALUES)
+def task_state_table(spark: SparkSession, path: str, *,
+                     ordered_ids: bool = False) -> LatestStateTable:
+    """Task state keyed by (job_id, task_index); `ordered_ids` for micro-batch ids."""
+    return LatestStateTable(spark, path, list(TASK_KEY), TASK_STATE_VALUES,
+                            ordered_ids=ordered_ids)
 
 
 def machine_state_view(table: LatestStateTable) -> DataFrame:

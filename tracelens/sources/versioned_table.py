@@ -5,6 +5,12 @@ version to `<path>/v=<n>` and then commit it with the id of the batch that
 produced it under `<path>/_commits`. Readers see the highest committed
 version, so a half-written version is never read, and a batch whose id is
 already committed is skipped: replaying it after a failure changes nothing.
+
+With `ordered_ids` (micro-batch ids, which only grow) a batch is applied when
+its id is at most the newest commit's, so only the newest commit is needed. It
+is found by probing single commit markers (versions are consecutive): a
+doubling search on first use, then one probe per commit from the last version
+seen, instead of reading every marker.
 """
 
 from __future__ import annotations
@@ -14,17 +20,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_COMMIT_SCHEMA = "version int, batch_id string"
+
+
 class VersionedTable:
     """Committed versions of one table under a folder, keyed by batch id."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, *, ordered_ids: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.ordered_ids = ordered_ids
+        self._known = 0
+
+    def _marker(self, version: int) -> tuple[int, str] | None:
+        try:
+            rows = (self.spark.read.schema(_COMMIT_SCHEMA)
+                    .json(f"{self.path}/_commits/commit={version:08d}").collect())
+        except AnalysisException:
+            return None
+        return (version, str(rows[0]["batch_id"])) if rows else None
+
+    def _head(self) -> list[tuple[int, str]]:
+        """The newest commit as a one-element list (empty if none), by probing."""
+        low, step = self._known, 1
+        while self._marker(low + step) is not None:
+            low, step = low + step, step * 2
+        high = low + step
+        while high - low > 1:
+            mid = (low + high) // 2
+            if self._marker(mid) is not None:
+                low = mid
+            else:
+                high = mid
+        self._known = low
+        head = self._marker(low) if low > 0 else None
+        return [head] if head else []
 
     def commits(self) -> list[tuple[int, str]]:
-        """All (version, batch id) commits, oldest first (one small read)."""
+        """Commits, oldest first; with `ordered_ids` only the newest one."""
+        if self.ordered_ids:
+            return self._head()
         try:
-            rows = (self.spark.read.schema("version int, batch_id string")
+            rows = (self.spark.read.schema(_COMMIT_SCHEMA)
                     .json(f"{self.path}/_commits").collect())
         except AnalysisException:
             return []
@@ -36,6 +73,8 @@ class VersionedTable:
 
     def applied(self, batch_id: str, commits: list[tuple[int, str]] | None = None) -> bool:
         commits = self.commits() if commits is None else commits
+        if self.ordered_ids:
+            return bool(commits) and int(batch_id) <= int(commits[-1][1])
         return any(b == batch_id for _, b in commits)
 
     def latest(self, commits: list[tuple[int, str]] | None = None) -> DataFrame | None:
@@ -58,4 +97,5 @@ class VersionedTable:
         marker = self.spark.range(1).select(F.lit(version).alias("version"),
                                             F.lit(batch_id).alias("batch_id"))
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/commit={version:08d}")
+        self._known = version
         return True

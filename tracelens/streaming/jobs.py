@@ -77,7 +77,7 @@ def stream_class_counts(spark: SparkSession, job_source: str, task_source: str,
     tasks = read_log_stream(spark, task_source, "task_events", file_glob=task_glob)
     counts = (jobs.select("scheduling_class").unionByName(tasks.select("scheduling_class"))
               .groupBy("scheduling_class").agg(F.count(F.lit(1)).alias("n_events")))
-    table = VersionedTable(spark, f"{out_dir}/class_counts")
+    table = VersionedTable(spark, f"{out_dir}/class_counts", ordered_ids=True)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.commit(batch, str(batch_id))
@@ -115,7 +115,7 @@ def _stream_by_key(spark: SparkSession, events: DataFrame, keys: list[str], out_
     neither lost nor counted twice.
     """
     store = f"{out_dir}/events"
-    totals = VersionedTable(spark, f"{out_dir}/totals")
+    totals = VersionedTable(spark, f"{out_dir}/totals", ordered_ids=True)
     key = F.struct(*[F.col(k) for k in keys])
     bucket = F.pmod(F.xxhash64(*keys), F.lit(EVENT_STORE_BUCKETS)).cast("int")
 
@@ -305,7 +305,7 @@ def stream_task_state_upsert(spark: SparkSession, source: str, out_dir: str, *,
     batch-id ledger keeps n_events exact across restarts.
     """
     events = read_log_stream(spark, source, "task_events", file_glob=file_glob)
-    table = task_state_table(spark, f"{out_dir}/task_state")
+    table = task_state_table(spark, f"{out_dir}/task_state", ordered_ids=True)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, str(batch_id))
