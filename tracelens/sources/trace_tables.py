@@ -9,7 +9,7 @@ per row group, so the value does not depend on how files are split into tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.schemas import ORDERED_TABLES, SCHEMAS
@@ -69,9 +69,9 @@ def with_seq(df: DataFrame, seq_col: str = "seq") -> DataFrame:
     come from a tiny aggregate over the scan's file names; the planner's file
     listing bounds its size, and it is broadcast only below a fixed file count.
     """
+    # One row per input file, so ranking them in one window partition is cheap.
     files = (df.select(F.col(f"{POSITION}.file").alias("file")).distinct()
-             .withColumn("file_rank", F.row_number().over(
-                 _global_order("file")) - 1))
+             .withColumn("file_rank", F.row_number().over(Window.orderBy("file")) - 1))
     if len(df.inputFiles()) <= _MAX_BROADCAST_FILES:
         files = F.broadcast(files)
     joined = df.join(files, F.col(f"{POSITION}.file") == files["file"], "left")
@@ -80,13 +80,6 @@ def with_seq(df: DataFrame, seq_col: str = "seq") -> DataFrame:
     return joined.select(*[df[c] for c in keep], seq.alias(seq_col))
 
 
-def _global_order(col: str):
-    from pyspark.sql import Window
-
-    # Only used over the list of input files, which the driver already holds.
-    return Window.orderBy(col)
-
-
 def load_log(spark: SparkSession, src_path: str, table: str, out_path: str) -> DataFrame:
     """Ingest one log into a typed Parquet table at `out_path`.
 
