@@ -81,3 +81,23 @@ def test_versioned_table_finds_newest_commit_by_probing(spark, workdir):
     assert fresh.latest().count() == 6
     unordered = VersionedTable(spark, f"{workdir}/t")
     assert [v for v, _ in unordered.commits()] == [1, 2, 3, 4, 5, 6]
+
+
+def test_command_line_runs_a_job(small_trace, workdir, spark):
+    import os
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = f"{workdir}/capacity"
+    env = {**os.environ, "PYTHONPATH": root}
+    done = subprocess.run(
+        [sys.executable, "-m", "tracelens", "run", "cpu_capacity_distribution",
+         "--trace", small_trace, "--out", out],
+        env=env, cwd=root, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    written = spark.read.parquet(out).orderBy("capacity_cpu").collect()
+    from tracelens.plans.machines import cpu_capacity_distribution_job
+
+    assert [tuple(r) for r in written] == [
+        tuple(r) for r in cpu_capacity_distribution_job(spark, small_trace).collect()]
