@@ -136,3 +136,16 @@ def test_task_state_upsert_resume(spark, odd_trace, staged, workdir):
     source, got = _run_twice(spark, odd_trace, staged, workdir, ["task_events"], run)
     want = tasks.task_latest_state_snapshot(read_log(spark, f"{source}/task_events", "task_events"))
     assert _same(got.select(*want.columns), want)
+
+
+def test_task_events_ingest_several_files_per_batch(spark, odd_trace, staged, workdir):
+    source = f"{workdir}/source"
+    _arrive(spark, odd_trace, "task_events", staged, source, CHUNKS)
+    got = jobs.stream_task_events_ingest(spark, f"{source}/task_events", f"{workdir}/out",
+                                         max_files_per_trigger=3)
+    from tracelens.sources.trace_tables import with_seq
+
+    batch_seq = with_seq(read_log(spark, f"{source}/task_events", "task_events"))
+    a = [tuple(r)[:-1] for r in got.orderBy("seq").collect()]
+    b = [tuple(r)[:-1] for r in batch_seq.orderBy("seq").collect()]
+    assert a == b
