@@ -6,15 +6,18 @@ produced it under `<path>/_commits`. Readers see the highest committed
 version, so a half-written version is never read, and a batch whose id is
 already committed is skipped: replaying it after a failure changes nothing.
 
-With `ordered_ids` (micro-batch ids, which only grow) a batch is applied when
-its id is at most the newest commit's, so only the newest commit is needed. It
-is found by probing single commit markers (versions are consecutive): a
-doubling search on first use, then one probe per commit from the last version
-seen, instead of reading every marker.
+The newest commit is found by probing single commit markers (versions are
+consecutive): a doubling search on first use, then one probe per commit from
+the last version seen, so no step reads every marker. With `ordered_ids`
+(micro-batch ids, which only grow) a batch is applied when its id is at most
+the newest commit's; otherwise each commit also leaves a marker named by a
+hash of its batch id, and one probe of that name answers the question.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +59,16 @@ class VersionedTable:
         head = self._marker(low) if low > 0 else None
         return [head] if head else []
 
+    def _batch_marker(self, batch_id: str) -> str:
+        digest = hashlib.sha256(batch_id.encode("utf-8")).hexdigest()
+        return f"{self.path}/_batches/id={digest}"
+
     def commits(self) -> list[tuple[int, str]]:
-        """Commits, oldest first; with `ordered_ids` only the newest one."""
-        if self.ordered_ids:
-            return self._head()
+        """The newest commit as a one-element list (empty before the first)."""
+        return self._head()
+
+    def all_commits(self) -> list[tuple[int, str]]:
+        """Every commit, oldest first (reads every marker; for inspection)."""
         try:
             rows = (self.spark.read.schema(_COMMIT_SCHEMA)
                     .json(f"{self.path}/_commits").collect())
@@ -72,10 +81,21 @@ class VersionedTable:
         return commits[-1][0] if commits else 0
 
     def applied(self, batch_id: str, commits: list[tuple[int, str]] | None = None) -> bool:
-        commits = self.commits() if commits is None else commits
         if self.ordered_ids:
+            commits = self.commits() if commits is None else commits
             return bool(commits) and int(batch_id) <= int(commits[-1][1])
-        return any(b == batch_id for _, b in commits)
+        # The batch marker names its version; it counts only if that version's
+        # commit marker carries the same batch id (a crash between the two
+        # writes leaves a batch marker whose version never committed).
+        try:
+            rows = (self.spark.read.schema(_COMMIT_SCHEMA)
+                    .json(self._batch_marker(batch_id)).collect())
+        except AnalysisException:
+            return False
+        if not rows:
+            return False
+        committed = self._marker(int(rows[0]["version"]))
+        return committed is not None and committed[1] == batch_id
 
     def latest(self, commits: list[tuple[int, str]] | None = None) -> DataFrame | None:
         version = self.latest_version(commits)
@@ -96,6 +116,8 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.path}/v={version:08d}")
         marker = self.spark.range(1).select(F.lit(version).alias("version"),
                                             F.lit(batch_id).alias("batch_id"))
+        if not self.ordered_ids:
+            marker.coalesce(1).write.mode("overwrite").json(self._batch_marker(batch_id))
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/commit={version:08d}")
         self._known = version
         return True
