@@ -221,3 +221,21 @@ def test_late_rows_across_files_match_running_max(spark, monkeypatch, workdir):
     got = sorted(r.timestamp for r in quality.late_rows(df, "timestamp")
                  .where("lateness IS NOT NULL").collect())
     assert got == [2, 7, 8, 11, 35]
+
+
+def test_approx_disk_quantiles_within_rank_error(spark, odd_trace):
+    from tracelens.plans import disk
+
+    logs = read_trace(spark, odd_trace, ("task_events", "task_usage"))
+    ratios = disk.task_disk_ratios(logs["task_events"], logs["task_usage"])
+    by_cohort = {}
+    for r in ratios.select("event_type", "ratio").collect():
+        by_cohort.setdefault(r.event_type, []).append(r.ratio)
+    got = disk.approx_disk_ratio_quantiles(logs["task_events"], logs["task_usage"]).collect()
+    assert {r.event_type for r in got} == set(by_cohort)
+    for r in got:
+        values = by_cohort[r.event_type]
+        n = len(values)
+        assert r.value in values
+        assert sum(v < r.value for v in values) <= (r.quantile + 0.01) * n
+        assert sum(v <= r.value for v in values) >= (r.quantile - 0.01) * n
