@@ -186,7 +186,7 @@ WITH m AS (SELECT *, row_number() OVER () AS pos FROM machine_events)"""
 _FIRST_COMPLETE = _MACHINES_WITH_POSITION + """,
 c AS (SELECT * FROM m WHERE machine_id IS NOT NULL AND event_type IS NOT NULL
       AND platform_id IS NOT NULL AND capacity_cpu IS NOT NULL),
-f AS (SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY timestamp, pos) AS rn FROM c),
+f AS (SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY timestamp NULLS FIRST, pos) AS rn FROM c),
 first_rows AS (SELECT * FROM f WHERE rn = 1)"""
 
 COMPLETE_MACHINE_ROWS_SQL = """
@@ -224,7 +224,7 @@ _MACHINE_PAIRS = _MACHINES_WITH_POSITION + """,
 p AS (SELECT machine_id, platform_id, timestamp, event_type,
         lead(timestamp) OVER w AS next_ts,
         (lead(timestamp) OVER w)::HUGEINT - timestamp::HUGEINT AS gap
-      FROM m WINDOW w AS (PARTITION BY machine_id ORDER BY timestamp, pos)),
+      FROM m WINDOW w AS (PARTITION BY machine_id ORDER BY timestamp NULLS FIRST, pos)),
 g AS (SELECT *, CASE WHEN event_type = 1 THEN 0 ELSE gap END AS run_gap,
         CASE WHEN event_type = 1 THEN gap ELSE 0 END AS down_gap
       FROM p WHERE next_ts IS NOT NULL)"""
@@ -239,7 +239,7 @@ _HMS = """concat(({x} // 1000000) // 3600, 'h:', (({x} // 1000000) % 3600) // 60
 MACHINE_TIME_IN_STATE_SQL = _MACHINES_WITH_POSITION + """,
 p AS (SELECT machine_id, event_type,
         (lead(timestamp) OVER w)::HUGEINT - timestamp::HUGEINT AS gap
-      FROM m WINDOW w AS (PARTITION BY machine_id ORDER BY timestamp, pos)),
+      FROM m WINDOW w AS (PARTITION BY machine_id ORDER BY timestamp NULLS FIRST, pos)),
 t AS (SELECT machine_id,
         coalesce(sum(CASE WHEN event_type = 1 THEN 0 ELSE gap END), 0)::HUGEINT AS r,
         coalesce(sum(CASE WHEN event_type = 1 THEN gap ELSE 0 END), 0)::HUGEINT AS d
@@ -277,7 +277,7 @@ c AS (SELECT *, lag(capacity_cpu) OVER w AS prev_cpu, lag(capacity_mem) OVER w A
         lag(pos) OVER w AS prev_pos
       FROM m WHERE machine_id IS NOT NULL AND event_type IS NOT NULL
         AND platform_id IS NOT NULL AND capacity_cpu IS NOT NULL
-      WINDOW w AS (PARTITION BY machine_id ORDER BY timestamp, pos))
+      WINDOW w AS (PARTITION BY machine_id ORDER BY timestamp NULLS FIRST, pos))
 SELECT machine_id, count(*)::BIGINT AS n_complete_rows,
        count(*) FILTER (WHERE prev_pos IS NOT NULL AND capacity_cpu <> prev_cpu)::BIGINT
          AS n_cpu_changes,

@@ -433,7 +433,7 @@ WITH t AS (SELECT *, row_number() OVER () AS pos FROM task_events),
 p AS (SELECT *, lag(timestamp) OVER w AS prev_timestamp, lag(event_type) OVER w AS prev_event_type,
         lag(scheduling_class) OVER w AS prev_scheduling_class, lag(priority) OVER w AS prev_priority,
         lag(user_name) OVER w AS prev_user_name, lag(pos) OVER w AS prev_pos
-      FROM t WINDOW w AS (PARTITION BY job_id, task_index ORDER BY timestamp, pos))"""
+      FROM t WINDOW w AS (PARTITION BY job_id, task_index ORDER BY timestamp NULLS FIRST, pos))"""
 
 TASK_EVENT_PAIRS_SQL = _TASK_PAIRS + """
 SELECT job_id, task_index, timestamp, event_type, scheduling_class,
