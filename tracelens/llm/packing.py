@@ -10,6 +10,7 @@ first. Each piece then finds its place by its rank among pieces of its length.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
@@ -29,7 +30,7 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Token ids of words seen before, kept by each Python worker and emptied when full.
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 400_000
 _SPLIT_BYTES = 4 << 20  # text split into words at a time
 _word_ids: dict[bytes, bytes] = {}
 
@@ -37,32 +38,42 @@ PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 RANK_BUCKET_ROWS = 100_000
 
 
-def encode_documents(texts: list[bytes | None], tokenizer) -> Iterator[bytes]:
+def _encode_new(words: list[bytes], tokenizer) -> None:
+    """Add the token ids of words to the cache."""
+    for start in range(0, len(words), 10_000):
+        some = words[start:start + 10_000]
+        encodings = tokenizer.encode_batch_fast(
+            [word.decode("utf-8", "replace") for word in some], add_special_tokens=False)
+        for word, encoding in zip(some, encodings):
+            _word_ids[word] = array("I", encoding.ids).tobytes()
+
+
+def encode_documents(texts: list[bytes | None], tokenizer,
+                     ignores_case: bool = False) -> Iterator[bytes]:
     """Token ids of each text as little-endian 32-bit integers, without an end token.
 
     The tokenizer must treat white space as a mere separator: each distinct
     white-space-delimited word is then tokenized once and looked up afterwards.
+    `ignores_case` says that it lower-cases texts, so fewer words are distinct.
     """
     at = 0
     while at < len(texts):
-        split, volume = [], 0
+        words, ends, volume = [], [0], 0
         while at < len(texts) and volume < _SPLIT_BYTES:
-            split.append(texts[at].split() if texts[at] else [])
-            volume += len(texts[at] or b"")
+            text = texts[at] or b""
+            if ignores_case and b"<|" not in text:  # special tokens keep their case
+                text = text.lower()
+            words += text.split()
+            ends.append(len(words))
+            volume += len(text)
             at += 1
-        new = set().union(*split).difference(_word_ids)
-        if len(_word_ids) + len(new) > _CACHED_WORDS:
+        if len(_word_ids) > _CACHED_WORDS:
             _word_ids.clear()
-            new = set().union(*split)
-        learned = list(new)
-        for start in range(0, len(learned), 10_000):
-            some = learned[start:start + 10_000]
-            encodings = tokenizer.encode_batch_fast(
-                [word.decode("utf-8", "replace") for word in some], add_special_tokens=False)
-            for word, encoding in zip(some, encodings):
-                _word_ids[word] = array("I", encoding.ids).tobytes()
-        for words in split:
-            yield b"".join(map(_word_ids.__getitem__, words))
+        ids = list(map(_word_ids.get, words))
+        _encode_new(list({word for word, known in zip(words, ids) if known is None}), tokenizer)
+        ids = [_word_ids[word] if known is None else known for word, known in zip(words, ids)]
+        for start, end in zip(ends, ends[1:]):
+            yield b"".join(ids[start:end])
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str, key: str = "doc_id",
@@ -82,9 +93,10 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, key: str = "doc_
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(vocabulary.value)
+        ignores_case = "Lowercase" in str(json.loads(vocabulary.value)["normalizer"])
         for batch in batches:
             rows = []
-            for ids in encode_documents(batch.tolist(), tokenizer):
+            for ids in encode_documents(batch.tolist(), tokenizer, ignores_case):
                 ids += end
                 rows.append([
                     {"piece": n, "start": at // 4, "length": len(part) // 4,
