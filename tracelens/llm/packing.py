@@ -16,6 +16,7 @@ import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -30,50 +31,85 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Token ids of words seen before, kept by each Python worker and emptied when full.
-_CACHED_WORDS = 400_000
-_SPLIT_BYTES = 4 << 20  # text split into words at a time
+_CACHED_WORDS = 250_000
+_SPLIT_BYTES = 2 << 20  # text split into words at a time
 _word_ids: dict[bytes, bytes] = {}
 
+# Byte-level vocabularies write printable Latin-1 characters as they are and number the
+# other bytes from 256 on.
+_SHOWN = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_NAMES = {byte: 256 + n for n, byte in enumerate(sorted(set(range(256)) - _SHOWN))}
+
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 RANK_BUCKET_ROWS = 100_000
 
 
-def _encode_new(words: list[bytes], tokenizer) -> None:
-    """Add the token ids of words to the cache."""
-    for start in range(0, len(words), 10_000):
-        some = words[start:start + 10_000]
-        encodings = tokenizer.encode_batch_fast(
-            [word.decode("utf-8", "replace") for word in some], add_special_tokens=False)
-        for word, encoding in zip(some, encodings):
-            _word_ids[word] = array("I", encoding.ids).tobytes()
+class WordEncoder:
+    """Token ids of texts, for a tokenizer that treats white space as a mere separator.
 
+    Each distinct white-space-delimited word is encoded once and looked up
+    afterwards. Plain words (lower-case letters, perhaps with a comma or full stop
+    after them) go to the tokenizer's model directly, which saves most of its
+    time; `direct` says whether that gives the tokenizer's own result.
+    """
 
-def encode_documents(texts: list[bytes | None], tokenizer,
-                     ignores_case: bool = False) -> Iterator[bytes]:
-    """Token ids of each text as little-endian 32-bit integers, without an end token.
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
 
-    The tokenizer must treat white space as a mere separator: each distinct
-    white-space-delimited word is then tokenized once and looked up afterwards.
-    `ignores_case` says that it lower-cases texts, so fewer words are distinct.
-    """
-    at = 0
-    while at < len(texts):
-        words, ends, volume = [], [0], 0
-        while at < len(texts) and volume < _SPLIT_BYTES:
-            text = texts[at] or b""
-            if ignores_case and b"<|" not in text:  # special tokens keep their case
-                text = text.lower()
-            words += text.split()
-            ends.append(len(words))
-            volume += len(text)
-            at += 1
-        if len(_word_ids) > _CACHED_WORDS:
-            _word_ids.clear()
-        ids = list(map(_word_ids.get, words))
-        _encode_new(list({word for word, known in zip(words, ids) if known is None}), tokenizer)
-        ids = [_word_ids[word] if known is None else known for word, known in zip(words, ids)]
-        for start, end in zip(ends, ends[1:]):
-            yield b"".join(ids[start:end])
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        # lower-casing A-Z first leaves fewer distinct words
+        self.ignores_case = "Lowercase" in str(json.loads(definition)["normalizer"])
+        self.marks = {mark: self._encode([mark])[0] for mark in (b",", b".")}
+        probes = "a the zebra unbelievable été straße años ção".split()
+        self.direct = all(self._plain(word) == ids for word, ids in zip(
+            probes, self._encode([word.encode() for word in probes])))
+
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        encodings = self.tokenizer.encode_batch_fast(
+            [word.decode("utf-8", "replace") for word in words], add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _plain(self, word: str) -> bytes:
+        if not word.isascii():  # byte-level vocabularies name every byte by a character
+            word = word.encode().decode("latin-1").translate(BYTE_NAMES)
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Add the token ids of words to the cache."""
+        others = []
+        for word in words:
+            end = self.marks.get(word[-1:], b"")
+            plain = (word[:-1] if end else word).decode("utf-8", "replace")
+            if self.direct and plain.isalpha() and plain.islower() and (
+                    plain.isascii() or is_normalized("NFC", plain)):
+                _word_ids[word] = self._plain(plain) + end
+            else:
+                others.append(word)
+        for start in range(0, len(others), 10_000):
+            some = others[start:start + 10_000]
+            _word_ids.update(zip(some, self._encode(some)))
+
+    def __call__(self, texts: list[bytes | None]) -> Iterator[bytes]:
+        """Ids of each text as little-endian 32-bit integers, without an end token."""
+        at = 0
+        while at < len(texts):
+            words, ends, volume = [], [0], 0
+            while at < len(texts) and volume < _SPLIT_BYTES:
+                text = texts[at] or b""
+                if self.ignores_case and b"<|" not in text:  # special tokens keep their case
+                    text = text.lower()
+                words += text.split()
+                ends.append(len(words))
+                volume += len(text)
+                at += 1
+            if len(_word_ids) > _CACHED_WORDS:
+                _word_ids.clear()
+            ids = list(map(_word_ids.get, words))
+            self._learn({word for word, known in zip(words, ids) if known is None})
+            ids = [_word_ids[word] if known is None else known for word, known in zip(words, ids)]
+            for start, end in zip(ends, ends[1:]):
+                yield b"".join(ids[start:end])
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str, key: str = "doc_id",
@@ -90,13 +126,10 @@ def tokenized_pieces(documents: DataFrame, tokenizer_path: str, key: str = "doc_
 
     @F.pandas_udf(PIECES)
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        ignores_case = "Lowercase" in str(json.loads(vocabulary.value)["normalizer"])
+        encode = WordEncoder(vocabulary.value)
         for batch in batches:
             rows = []
-            for ids in encode_documents(batch.tolist(), tokenizer, ignores_case):
+            for ids in encode(batch.tolist()):
                 ids += end
                 rows.append([
                     {"piece": n, "start": at // 4, "length": len(part) // 4,
