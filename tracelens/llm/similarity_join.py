@@ -42,6 +42,7 @@ SHINGLE_WORDS = 5
 SALT = 0x9E3779B97F4A7C15
 CHUNK_BYTES = 2 << 20  # text hashed at a time
 RANGE_SHINGLES = 2_000_000  # shingles that one task compares, on average
+SCANNED_COST = 0.005  # of an entry of an inverted list, in shuffled rows
 BLOCK_TEXTS = 2_000  # texts of a neighbourhood that one task compares with as many others
 
 _PLACE_CODES = random_codes(5, SHINGLE_WORDS)
@@ -222,13 +223,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _boundary(shared: DataFrame) -> int:
     """Largest set size that enumerates pairs rather than single shingles, by estimated cost.
 
-    Pairs cost their number; single shingles cost the inverted lists that they open.
+    Each pair or single shingle costs a shuffled row; a single one also costs the scan
+    of the inverted list that it opens.
     """
     first = F.col("n") - F.ceil(F.col("n") * 0.75) + 1 - (F.col("n") - F.size("shingles"))
     opened = F.aggregate(F.slice("shingles", 1, first.cast("int")), F.lit(0.0),
                          lambda total, s: total + F.pow(F.lit(2.0), F.shiftright(s, 57)))
     costs = shared.groupBy(F.floor(F.log2("n") * 4).alias("step")).agg(
-        F.sum((first + 1) * first / 2).alias("pairs"), F.sum(opened).alias("lists"),
+        F.sum((first + 1) * first / 2).alias("pairs"),
+        F.sum(first + opened * SCANNED_COST).alias("lists"),
         F.max("n").alias("n")).orderBy("step").collect()
     best, boundary, pairs, lists = None, 0, 0.0, sum(r["lists"] for r in costs)
     for row in [None, *costs]:
