@@ -21,7 +21,7 @@ from tracelens.llm.tables import read_table
 WORD_MARK = "▁"  # stands before every word in the vocabulary
 PIECES_FILE = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0  # below the least likely piece, for a character without a piece
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 SPLIT_CHARS = 4 << 20  # text split into words at a time
 
 

@@ -27,7 +27,7 @@ DISCOUNT = 0.75
 TRAINING_TEXTS = 12_000  # bound of the labelled sample that the models are fitted on
 LETTERS = re.compile(r"[^\W\d_]+")
 TELLING_WORDS = 3
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 SPLIT_CHARS = 4 << 20  # text split into words at a time
 
 
@@ -155,8 +155,9 @@ def _word_counts(texts: DataFrame) -> dict[str, tuple[int, int]]:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 totals[int(toxic)].update(set(LETTERS.findall((text or "").lower())))
         words = list(totals[0].keys() | totals[1].keys())
-        yield pd.DataFrame({"word": words, "ordinary": [totals[0][w] for w in words],
-                            "toxic": [totals[1][w] for w in words]})
+        if words:
+            yield pd.DataFrame({"word": words, "ordinary": [totals[0][w] for w in words],
+                                "toxic": [totals[1][w] for w in words]})
 
     counted = texts.mapInPandas(count, "word string, ordinary long, toxic long")
     table = counted.groupBy("word").agg(
