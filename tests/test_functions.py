@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tracelens.functions import (
+    format_duration,
     floor_div,
     format_fixed,
     leading_char,
@@ -49,3 +50,8 @@ def test_to_seconds(spark):
     df = spark.createDataFrame([(1_500_000,)], "t bigint")
     row = df.select(to_seconds("t").alias("us"), to_seconds(F.col("t"), "ms").alias("ms")).first()
     assert (row.us, row.ms) == (1.5, 1500.0)
+
+
+def test_format_duration_truncates_nanoseconds(spark):
+    row = spark.range(1).select(format_duration(F.lit(59_999_999_999), "ns")).first()
+    assert row[0] == "0h:0m:59s"

@@ -7,11 +7,14 @@ analysis over the same files, with no row lost or counted twice.
 from __future__ import annotations
 
 import math
+import os
+import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tracelens.plans import machines, tasks, usage
+from tracelens.plans import machines, state, tasks, usage
 from tracelens.sources.trace_tables import read_log, table_path
 from tracelens.streaming import jobs
 
@@ -149,3 +152,41 @@ def test_task_events_ingest_several_files_per_batch(spark, odd_trace, staged, wo
     a = [tuple(r)[:-1] for r in got.orderBy("seq").collect()]
     b = [tuple(r)[:-1] for r in batch_seq.orderBy("seq").collect()]
     assert a == b
+
+
+@pytest.fixture(scope="module")
+def sharded_trace(data_root):
+    """The smallest trace with every log as a folder of three part files."""
+    folder = tempfile.mkdtemp(prefix="tracelens-shards-")
+    for number, table in enumerate(("machine_events", "job_events", "task_events", "task_usage")):
+        rows = pq.read_table(f"{data_root}/sf0.001/{table}.parquet")
+        os.makedirs(f"{folder}/{table}.parquet")
+        size = -(-len(rows) // 3)
+        for part in (2, 1, 0):  # later names are written first, so file times run backwards
+            path = f"{folder}/{table}.parquet/part-{part}.parquet"
+            pq.write_table(rows.slice(part * size, size), path)
+            os.utime(path, (1_600_000_000 - 60 * part - number,) * 2)
+    return folder
+
+
+@pytest.mark.parametrize("streamed, batch", [
+    (jobs.streaming_class_counts_job, tasks.scheduling_class_distribution_job),
+    (jobs.streaming_eviction_probability_job, tasks.eviction_probability_job),
+    (jobs.streaming_machine_downtime_job, machines.machine_downtime_job),
+    (jobs.streaming_hourly_usage_job, usage.hourly_cluster_usage_job),
+    (jobs.streaming_task_state_upsert_job, state.task_latest_state_job),
+])
+def test_logs_of_part_files(spark, sharded_trace, streamed, batch):
+    def rows(df):
+        return sorted((tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in r)
+                       for r in df.collect()), key=repr)
+
+    want = batch(spark, sharded_trace)
+    assert rows(streamed(spark, sharded_trace).select(*want.columns)) == rows(want) != []
+
+
+def test_ingested_seq_follows_file_names(spark, sharded_trace):
+    got = jobs.streaming_task_events_ingest_job(spark, sharded_trace).orderBy("seq").drop("seq")
+    table = pq.read_table(f"{sharded_trace}/task_events.parquet").select(got.columns)
+    assert [tuple(r) for r in got.collect()] == list(zip(*table.to_pydict().values()))
+

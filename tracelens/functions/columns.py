@@ -59,7 +59,9 @@ def format_duration(ticks, time_unit: str = "us") -> Column:
     '25h:1m:1s'. Exact for totals up to decimal(38, 0).
     """
     ticks = _col(ticks).cast("decimal(38,0)")
-    seconds = F.floor(ticks / F.lit(TICKS_PER_SECOND[time_unit]).cast("decimal(38,0)"))
+    per_second = F.lit(TICKS_PER_SECOND[time_unit]).cast("decimal(38,0)")
+    # whole seconds are taken out first: a decimal quotient keeps too few places to truncate
+    seconds = F.floor((ticks - F.pmod(ticks, per_second)) / per_second)
     hours = F.floor(seconds / 3600)
     minutes = F.floor((seconds % 3600) / 60)
     secs = seconds % 60

@@ -118,6 +118,22 @@ def disk_ratio_percentiles(task_events: DataFrame, task_usage: DataFrame) -> Dat
     return nearest_rank_quantiles(ratios, ["event_type"], "ratio", QUANTILES)
 
 
+def cpu_usage_percentiles_by_class(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
+    """Exact nearest-rank percentiles of peak CPU use over request, per scheduling class.
+
+    Counts finished tasks that have a request and a usage value; a task's class is
+    that of its last FINISH event.
+    """
+    ratios = _ratios(task_events, task_usage, "resource_req_cpu", "mean_cpu_usage_rate",
+                     class_of_last=True).where(F.col("event_type") == FINISH)
+    no_class = -1  # stands for NULL while groups are joined
+    ratios = ratios.select(F.coalesce("scheduling_class", F.lit(no_class)).alias("_class"), "ratio")
+    sizes = ratios.groupBy("_class").agg(F.count("ratio").alias("n_tasks"))
+    return nearest_rank_quantiles(ratios, ["_class"], "ratio", QUANTILES).join(
+        sizes, "_class").select(F.nullif("_class", F.lit(no_class)).alias("scheduling_class"),
+                                "quantile", "n_tasks", "value")
+
+
 def approx_disk_ratio_quantiles(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of the ratio per cohort, rank error <= 0.01%."""
     ratios = task_disk_ratios(task_events, task_usage)
@@ -203,6 +219,8 @@ disk_usage_ratio_job = on_trace(disk_usage_ratio, "task_events", "task_usage", o
 disk_ratio_report_lines_job = on_trace(disk_ratio_report_lines, "task_events", "task_usage", ordered=False)
 disk_ratio_percentiles_job = on_trace(disk_ratio_percentiles, "task_events", "task_usage", ordered=False)
 approx_disk_ratio_quantiles_job = on_trace(approx_disk_ratio_quantiles, "task_events", "task_usage", ordered=False)
+cpu_usage_percentiles_by_class_job = on_trace(
+    cpu_usage_percentiles_by_class, "task_events", "task_usage")
 disk_usage_ratio_by_class_job = on_trace(disk_usage_ratio_by_class, "task_events", "task_usage")
 cpu_memory_usage_ratio_job = on_trace(cpu_memory_usage_ratio, "task_events", "task_usage", ordered=False)
 top_disk_overusers_job = on_trace(top_disk_overusers, "task_events", "task_usage", ordered=False)

@@ -9,7 +9,7 @@ is not counted. Totals are exact decimal(38, 0) sums, since timestamps of 0 and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import floor_div, format_duration, percentage
@@ -21,7 +21,8 @@ from tracelens.operators.sequences import (
     time_in_state,
 )
 from tracelens.plans.common import on_trace
-from tracelens.schemas import MICROS_PER_DAY, MachineEvent
+from tracelens.schemas import MICROS_PER_DAY, TRACE_END, MachineEvent
+from tracelens.sources.trace_tables import POSITION
 
 MACHINE_COLUMNS = ["timestamp", "machine_id", "event_type", "platform_id",
                    "capacity_cpu", "capacity_mem"]
@@ -164,6 +165,35 @@ def machine_capacity_changes(machine_events: DataFrame) -> DataFrame:
         F.max_by("capacity_cpu", order).alias("last_cpu"))
 
 
+def machine_removal_rates(machine_events: DataFrame) -> DataFrame:
+    """Removals per machine present, by platform and trace day.
+
+    A machine is present from an event other than REMOVE up to the day of its next
+    event, and on the day of a removal; removing an absent machine again counts
+    for nothing. Its platform is the first one its events name. Events outside the
+    trace are left out.
+    """
+    in_order = Window.partitionBy("machine_id").orderBy("timestamp", POSITION)
+    day = floor_div("timestamp", MICROS_PER_DAY)
+    removed = F.col("event_type") == MachineEvent.REMOVE
+    steps = machine_events.where(F.col("timestamp").between(0, TRACE_END)).select(
+        "machine_id", day.alias("day"), removed.alias("removed"),
+        F.coalesce(F.lag(removed).over(in_order), F.lit(False)).alias("absent"),
+        F.coalesce(F.lead(day).over(in_order), F.lit(TRACE_END // MICROS_PER_DAY)).alias("until"),
+        F.first("platform_id", ignorenulls=True).over(in_order.rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)).alias("platform_id"))
+    counted = steps.where(~F.col("removed") | ~F.col("absent"))
+    days = F.when(F.col("removed"), F.array("day")).otherwise(F.sequence("day", "until"))
+    per_machine = counted.select(
+        "platform_id", "machine_id", F.explode(days).alias("on_day"),
+        (F.col("removed") & (F.col("day") == F.col("on_day"))).cast("long").alias("removals")
+    ).groupBy("platform_id", "machine_id", "on_day").agg(F.sum("removals").alias("removals"))
+    return per_machine.groupBy("platform_id", F.col("on_day").alias("day")).agg(
+        F.count("*").alias("n_machines"), F.sum("removals").alias("n_removals")).withColumn(
+        "removal_rate", F.col("n_removals") / F.col("n_machines"))
+
+
+machine_removal_rates_job = on_trace(machine_removal_rates, "machine_events")
 complete_machine_rows_job = on_trace(complete_machine_rows, "machine_events", ordered=False)
 first_complete_event_per_machine_job = on_trace(first_complete_event_per_machine, "machine_events")
 cpu_capacity_distribution_job = on_trace(cpu_capacity_distribution, "machine_events")

@@ -96,6 +96,8 @@ def _newton_logistic(examples: DataFrame, features: list[str], reg: float,
             candidate = w - step
             new_loss, new_grad, new_hess = moments(candidate)
         w, loss, grad, hess = candidate, new_loss, new_grad, new_hess
+    else:
+        raise RuntimeError(f"the weights did not converge in {max_iter} steps")
     return [float(v) for v in w]
 
 

@@ -64,7 +64,7 @@ def machine_hourly_utilization(task_usage: DataFrame, machine_events: DataFrame)
         "machine_id", "hour", "cpu_seconds", "capacity_cpu", util.alias("utilization"))
 
 
-def machine_migration_components(task_usage: DataFrame, max_iterations: int = 200) -> DataFrame:
+def machine_migration_components(task_usage: DataFrame) -> DataFrame:
     """Connected components of machines linked by a task that ran on both.
 
     Each component is named by its smallest machine id. Machines and tasks form
@@ -81,7 +81,7 @@ def machine_migration_components(task_usage: DataFrame, max_iterations: int = 20
     links = materialize(task_usage.select(*KEY, "machine_id").distinct(), "migration_links")
     labels = materialize(links.select("machine_id").distinct().select(
         "machine_id", F.col("machine_id").alias("component")), "migration_labels")
-    for _ in range(max_iterations):
+    while True:
         task_min = (links.join(labels, "machine_id")
                     .groupBy(*KEY).agg(F.min("component").alias("task_component")))
         offered = (links.join(task_min, KEY)
@@ -104,7 +104,6 @@ def machine_migration_components(task_usage: DataFrame, max_iterations: int = 20
         labels = updated.select("machine_id", "component")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
 
 
 def usage_window_violations(task_usage: DataFrame) -> DataFrame:

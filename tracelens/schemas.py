@@ -40,6 +40,7 @@ AFTER_WINDOW = 2**63 - 1
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
+TRACE_END = 2_506_200_000_000  # last moment of the observed window, in microseconds
 
 # Task states a run is in once placed on a machine, and how such a run can end.
 RUNNING_STATES = (TaskEvent.SCHEDULE, TaskEvent.UPDATE_RUNNING)

@@ -20,9 +20,6 @@ POSITION = "pos"
 
 # A file may hold up to 2^40 rows; the file's rank goes in the bits above.
 _ROW_BITS = 40
-# Largest number of input files whose rank table is broadcast to the scan tasks
-# (about 100 bytes per file); above it the rank table is joined by shuffle.
-_MAX_BROADCAST_FILES = 200_000
 
 
 def table_path(trace_dir: str, table: str) -> str:
@@ -66,14 +63,12 @@ def with_seq(df: DataFrame, seq_col: str = "seq") -> DataFrame:
     """Replace `pos` by a bigint that strictly increases with arrival position.
 
     seq = rank of the file by name * 2^40 + row within the file. The file ranks
-    come from a tiny aggregate over the scan's file names; the planner's file
-    listing bounds its size, and it is broadcast only below a fixed file count.
+    come from a small aggregate over the scan's file names; adaptive execution
+    broadcasts it when its measured size allows.
     """
     # One row per input file, so ranking them in one window partition is cheap.
     files = (df.select(F.col(f"{POSITION}.file").alias("file")).distinct()
              .withColumn("file_rank", F.row_number().over(Window.orderBy("file")) - 1))
-    if len(df.inputFiles()) <= _MAX_BROADCAST_FILES:
-        files = F.broadcast(files)
     joined = df.join(files, F.col(f"{POSITION}.file") == files["file"], "left")
     seq = F.shiftleft(F.col("file_rank").cast("bigint"), _ROW_BITS) + F.col(f"{POSITION}.row")
     keep = [c for c in df.columns if c != POSITION]

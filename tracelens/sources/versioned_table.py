@@ -26,6 +26,11 @@ from pyspark.sql import functions as F
 _COMMIT_SCHEMA = "version int, batch_id string"
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing is stored at its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class VersionedTable:
     """Committed versions of one table under a folder, keyed by batch id."""
 
@@ -39,7 +44,9 @@ class VersionedTable:
         try:
             rows = (self.spark.read.schema(_COMMIT_SCHEMA)
                     .json(f"{self.path}/_commits/commit={version:08d}").collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return None
         return (version, str(rows[0]["batch_id"])) if rows else None
 

@@ -16,7 +16,8 @@ processed (an available-now trigger) and returns the result table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import floor_div, format_duration, percentage
@@ -25,22 +26,22 @@ from tracelens.operators.sequences import consecutive_pairs, time_in_state
 from tracelens.plans.state import task_state_table, task_state_view
 from tracelens.plans.tasks import eviction_probability_by
 from tracelens.schemas import MICROS_PER_HOUR, ORDERED_TABLES, SCHEMAS, TASK_KEY, MachineEvent
-from tracelens.sources.trace_tables import POSITION, position_column
-from tracelens.sources.versioned_table import VersionedTable
-
-# Bits of the streamed seq: batch id, then the file's rank among the batch's
-# files (by name), then the row within the file.
-_ROW_BITS = 32
-_FILE_BITS = 10
+from tracelens.sources.trace_tables import POSITION, position_column, with_seq
+from tracelens.sources.versioned_table import VersionedTable, is_missing_path
 
 
 def read_log_stream(spark: SparkSession, source: str, table: str, *, file_glob: str | None = None,
-                    max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream one log's Parquet files from `source` with the log's fixed schema."""
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream one log's Parquet files from `source` with the log's fixed schema.
+
+    `source` is a folder or a glob of files and folders. A micro-batch takes all
+    files that wait unless `max_files_per_trigger` is given: few large batches
+    touch stored keys less often than many small ones.
+    """
     schema = SCHEMAS[table]
-    reader = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     df = reader.parquet(source)
@@ -94,10 +95,6 @@ def stream_class_counts(spark: SparkSession, job_source: str, task_source: str,
 # Buckets of the per-key event store; a micro-batch reads only the buckets of
 # the keys it brings.
 EVENT_STORE_BUCKETS = 64
-# Up to this many distinct leading key values, a micro-batch pushes them into
-# the store scan as an IN list, so Parquet skips row groups of other keys
-# (store files are sorted by key); above it, the semi-join alone selects rows.
-MAX_PUSHED_KEYS = 1_000
 
 
 def _stream_by_key(spark: SparkSession, events: DataFrame, keys: list[str], out_dir: str,
@@ -125,10 +122,10 @@ def _stream_by_key(spark: SparkSession, events: DataFrame, keys: list[str], out_
     def sink(batch: DataFrame, batch_id: int) -> None:
         if totals.applied(str(batch_id)):
             return
-        # One file per bucket and batch, sorted by key: rows of a bucket meet in
-        # one task, and row groups cover narrow key ranges.
+        # Cut by ranges of (bucket, key): as many tasks write as the data calls for,
+        # and each file covers a narrow key range.
         (batch.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id))
-         .repartition("bucket").sortWithinPartitions(*keys)
+         .repartitionByRange("bucket", *keys).sortWithinPartitions("bucket", *keys)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch_id").parquet(store))
         stored = spark.read.parquet(store)
@@ -138,13 +135,6 @@ def _stream_by_key(spark: SparkSession, events: DataFrame, keys: list[str], out_
             return
         affected = current.select(key.alias("_key")).distinct()
         earlier = stored.where(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
-        leading = current.select(keys[0]).distinct()
-        if leading.limit(MAX_PUSHED_KEYS + 1).count() <= MAX_PUSHED_KEYS:
-            values = [r[0] for r in leading.collect()]
-            wanted = F.col(keys[0]).isin([v for v in values if v is not None])
-            if any(v is None for v in values):
-                wanted = wanted | F.col(keys[0]).isNull()
-            earlier = earlier.where(wanted)
         old = (earlier.withColumn("_key", key).join(affected, "_key", "left_semi")
                .drop("_key", "bucket", "batch_id"))
         new = old.unionByName(current.drop("bucket", "batch_id"))
@@ -255,7 +245,9 @@ def stream_hourly_usage(spark: SparkSession, source: str, out_dir: str, *,
     _run(usage, sink, f"{out_dir}/_checkpoint", "append")
     try:
         result = spark.read.parquet(results_path)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return literal_rows(spark, [("hour", "bigint"), ("n_windows", "bigint"),
                                     ("n_tasks", "bigint"), ("cpu_seconds", "double"),
                                     ("mean_memory", "double")], [])
@@ -269,32 +261,24 @@ def stream_hourly_usage(spark: SparkSession, source: str, out_dir: str, *,
 
 def stream_task_events_ingest(spark: SparkSession, source: str, out_dir: str, *,
                               file_glob: str | None = None,
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Append arriving task events to a typed table exactly once, with an arrival seq.
 
-    seq = batch id * 2^42 + the file's rank by name within the batch * 2^32 +
-    the row within the file, so it increases with arrival position when files
-    arrive in name order. Each batch is written to its own partition; a
-    replayed batch overwrites its own partition.
+    Every row is stored with its file and its place there; seq is derived from them
+    when the table is read, so it follows file names whatever order the files were
+    taken in. Each batch is written to its own partition; a replayed batch
+    overwrites its own partition.
     """
-    if max_files_per_trigger > 1 << _FILE_BITS:
-        raise ValueError("at most 1024 files per micro-batch")
     events = read_log_stream(spark, source, "task_events", file_glob=file_glob,
                              max_files_per_trigger=max_files_per_trigger)
     table_path = f"{out_dir}/task_events"
     cols = SCHEMAS["task_events"].fieldNames()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        files = (batch.select(F.col(f"{POSITION}.file").alias("_file")).distinct()
-                 .withColumn("_rank", F.row_number().over(Window.orderBy("_file")) - 1))
-        seq = (F.lit(batch_id).cast("bigint") * (1 << (_ROW_BITS + _FILE_BITS))
-               + F.col("_rank").cast("bigint") * (1 << _ROW_BITS) + F.col(f"{POSITION}.row"))
-        out = (batch.join(F.broadcast(files), batch[f"{POSITION}.file"] == files["_file"])
-               .select(*cols, seq.alias("seq")))
-        out.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:010d}")
+        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:010d}")
 
     _run(events, sink, f"{out_dir}/_checkpoint", "append")
-    return spark.read.parquet(table_path).select(*cols, "seq")
+    return with_seq(spark.read.parquet(table_path).select(*cols, POSITION))
 
 
 def stream_task_state_upsert(spark: SparkSession, source: str, out_dir: str, *,
@@ -317,6 +301,11 @@ def stream_task_state_upsert(spark: SparkSession, source: str, out_dir: str, *,
 # Jobs of (spark, trace_dir): stream a trace folder's log files ----------------
 
 
+def _log(trace_dir: str, table: str) -> str:
+    """A glob for one log of a trace folder, be it a single file or a folder of part files."""
+    return f"{trace_dir.rstrip('/')}/[{table[0]}]{table[1:]}.parquet"
+
+
 def _out(spark: SparkSession, name: str) -> str:
     """A fresh output folder for one streaming run under the shared folder."""
     from tracelens.session import new_output_dir
@@ -326,35 +315,35 @@ def _out(spark: SparkSession, name: str) -> str:
 
 def streaming_class_counts_job(spark: SparkSession, trace_dir: str) -> DataFrame:
     """Stream a trace folder's job and task logs into running class counts."""
-    return stream_class_counts(spark, trace_dir, trace_dir, _out(spark, "stream_class_counts"),
-                               job_glob="job_events.parquet", task_glob="task_events.parquet")
+    return stream_class_counts(spark, _log(trace_dir, "job_events"),
+                               _log(trace_dir, "task_events"), _out(spark, "stream_class_counts"))
 
 
 def streaming_eviction_probability_job(spark: SparkSession, trace_dir: str) -> DataFrame:
     """Stream a trace folder's task log into eviction probability per class."""
-    return stream_eviction_probability(spark, trace_dir, _out(spark, "stream_eviction"),
-                                       file_glob="task_events.parquet")
+    return stream_eviction_probability(spark, _log(trace_dir, "task_events"),
+        _out(spark, "stream_eviction"))
 
 
 def streaming_machine_downtime_job(spark: SparkSession, trace_dir: str) -> DataFrame:
     """Stream a trace folder's machine log into cluster downtime totals."""
-    return stream_machine_downtime(spark, trace_dir, _out(spark, "stream_downtime"),
-                                   file_glob="machine_events.parquet")
+    return stream_machine_downtime(spark, _log(trace_dir, "machine_events"),
+        _out(spark, "stream_downtime"))
 
 
 def streaming_hourly_usage_job(spark: SparkSession, trace_dir: str) -> DataFrame:
     """Stream a trace folder's usage log into hourly usage totals."""
-    return stream_hourly_usage(spark, trace_dir, _out(spark, "stream_hourly_usage"),
-                               file_glob="task_usage.parquet")
+    return stream_hourly_usage(spark, _log(trace_dir, "task_usage"),
+        _out(spark, "stream_hourly_usage"))
 
 
 def streaming_task_events_ingest_job(spark: SparkSession, trace_dir: str) -> DataFrame:
     """Stream a trace folder's task log into a typed table, exactly once."""
-    return stream_task_events_ingest(spark, trace_dir, _out(spark, "stream_ingest"),
-                                     file_glob="task_events.parquet")
+    return stream_task_events_ingest(spark, _log(trace_dir, "task_events"),
+        _out(spark, "stream_ingest"))
 
 
 def streaming_task_state_upsert_job(spark: SparkSession, trace_dir: str) -> DataFrame:
     """Stream a trace folder's task log into the latest state of every task."""
-    return stream_task_state_upsert(spark, trace_dir, _out(spark, "stream_task_state"),
-                                    file_glob="task_events.parquet")
+    return stream_task_state_upsert(spark, _log(trace_dir, "task_events"),
+        _out(spark, "stream_task_state"))
