@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tracelens.functions import (
-    format_duration,
     floor_div,
+    format_duration,
     format_fixed,
     leading_char,
     percentage,

@@ -1,6 +1,6 @@
 """The trace report: the five core analyses of one trace, written side by side.
 
-The four logs are read once, each as one DataFrame shared by every analysis
+Each log is one DataFrame shared by every analysis, which scans the columns it needs
 that uses it; each analysis is written as its own Parquet table under the
 report folder. The returned DataFrame lists the tables written.
 """
