@@ -10,7 +10,7 @@ fit the model's memory are merged into shorter ones.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from tracelens.session import materialize
 DEPTH = 5  # bytes of context
 MODEL_CONTEXTS = 400_000  # bound of context and byte pairs kept at full depth
 SHORT_DEPTH = 3  # context bytes that rarer pairs keep
-CHUNK_BYTES = 2 << 20  # text handled at a time
+CHUNK_BYTES = 1 << 20  # text handled at a time
 END_BYTE = 10  # codes the end of a text; words are joined by single spaces
 
 
@@ -48,7 +48,7 @@ class HashedTable:
     """Values by 64-bit key, looked up for whole arrays; 0 is not a key."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        bits = max(4, int(2 * len(keys)).bit_length())
+        bits = max(4, (len(keys) * 4 // 3).bit_length())  # at most three quarters full
         self.shift = np.uint64(64 - bits)
         self.keys = np.zeros(1 << bits, np.uint64)
         self.values = np.zeros(1 << bits, np.float32)
@@ -182,10 +182,10 @@ def byte_sequences(texts: list[bytes]) -> np.ndarray:
     return packed[coded]
 
 
-def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """Texts in groups of bounded volume."""
+def _chunks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
+    """Coded texts in groups of bounded volume."""
     group, volume = [], 0
-    for text in texts:
+    for text in map(coded_bytes, texts):
         group.append(text)
         volume += len(text)
         if volume >= CHUNK_BYTES:
@@ -200,12 +200,12 @@ def count_sequences(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for group in _chunks([coded_bytes(t) for t in batch.column(0).to_pylist()]):
+            for group in _chunks(text.as_py() for text in batch.column(0)):
                 new, times = np.unique(byte_sequences(group), return_counts=True)
                 keys, where = np.unique(np.concatenate([keys, new]), return_inverse=True)
                 counts = np.bincount(where, np.concatenate([counts, times]),
                                      len(keys)).astype(np.int64)
-                if len(keys) > 2_000_000:
+                if len(keys) > 1_000_000:
                     yield _counted(keys, counts)
                     keys, counts = keys[:0], counts[:0]
         yield _counted(keys, counts)
@@ -236,8 +236,9 @@ def fit_byte_model(texts: DataFrame) -> ContextTreeModel:
     kept = counted.select(
         F.when(F.col("n") >= least, F.col("sequence"))
         .otherwise(F.col("sequence").bitwiseAND(F.lit(shorter))).alias("sequence"), "n")
-    table = kept.groupBy("sequence").agg(F.sum("n").alias("n")).toPandas()
-    return ContextTreeModel(table["sequence"].to_numpy(np.uint64), table["n"].to_numpy(float))
+    table = kept.groupBy("sequence").agg(F.sum("n").alias("n")).toArrow()
+    return ContextTreeModel(table["sequence"].to_numpy().astype(np.uint64),
+                            table["n"].to_numpy().astype(float))
 
 
 def score_texts(documents: DataFrame, model: ContextTreeModel, text: str = "text") -> DataFrame:
@@ -252,14 +253,14 @@ def score_texts(documents: DataFrame, model: ContextTreeModel, text: str = "text
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [coded_bytes(t) for t in batch.column(0).to_pylist()]
-            totals = []
-            for group in _chunks(texts):
+            totals, sizes = [], []
+            for group in _chunks(text.as_py() for text in batch.column(0)):
                 logs = shared.value.score(byte_sequences(group)).astype(float)
-                ends = np.cumsum([len(t) for t in group])
+                sizes += [len(text) for text in group]
+                ends = np.cumsum(sizes[-len(group):])
                 totals.append(np.add.reduceat(logs, np.concatenate([[0], ends[:-1]])))
             logs = np.concatenate(totals) if totals else np.zeros(0)
-            sizes = np.array([len(t) for t in texts], np.int64)
+            sizes = np.array(sizes, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array(logs / math.log(10)), pa.array(sizes),
                  pa.array(-logs / math.log(2) / np.maximum(sizes, 1))],

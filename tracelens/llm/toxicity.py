@@ -148,7 +148,7 @@ def fit_logistic(rows: np.ndarray, labels: np.ndarray, decay: float = 0.05) -> n
 
 
 def _word_counts(texts: DataFrame) -> dict[str, tuple[int, int]]:
-    """In how many ordinary and toxic texts each word of more than one text stands."""
+    """In how many ordinary and toxic texts each word stands."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
@@ -161,8 +161,9 @@ def _word_counts(texts: DataFrame) -> dict[str, tuple[int, int]]:
 
     counted = texts.mapInPandas(count, "word string, ordinary long, toxic long")
     table = counted.groupBy("word").agg(
-        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas()
-    return dict(zip(table["word"], zip(table["ordinary"].tolist(), table["toxic"].tolist())))
+        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
+    words, ordinary, toxic = (table[c].to_pylist() for c in ("word", "ordinary", "toxic"))
+    return dict(zip(words, zip(ordinary, toxic)))
 
 
 def fit_toxicity(labelled: DataFrame, key: str = "doc_id") -> tuple[WordModels, np.ndarray]:

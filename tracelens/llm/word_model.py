@@ -19,7 +19,7 @@ from tracelens.session import materialize
 
 SMOOTHING = 0.1
 RANGE_BYTES = 32 << 20  # text whose words one task counts, on average
-CHUNK_BYTES = 4 << 20  # text hashed at a time
+CHUNK_BYTES = 1 << 20  # text hashed at a time
 TOTALS = -1  # stands for a row number where a range reports its totals
 
 
@@ -29,14 +29,15 @@ def _deal(ranges: int):
         hasher = WordHasher()
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            texts, at = batch.column(1).to_pylist(), 0
+            texts, at = batch.column(1), 0
             while at < len(texts):
                 start, volume, words, counts = at, 0, [], []
                 while at < len(texts) and volume < CHUNK_BYTES:
-                    own = texts[at].lower().split() if texts[at] else []
+                    text = texts[at].as_py() or b""
+                    own = text.lower().split()
                     words += own
                     counts.append(len(own))
-                    volume += len(texts[at] or b"")
+                    volume += len(text)
                     at += 1
                 if words:
                     yield pack_by_range(ids[start:at], np.repeat(np.arange(at - start), counts),
