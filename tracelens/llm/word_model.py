@@ -18,7 +18,7 @@ from tracelens.llm.hashing import PACKED, WordHasher, pack_by_range, unpack
 from tracelens.session import materialize
 
 SMOOTHING = 0.1
-RANGE_BYTES = 32 << 20  # text whose words one task counts, on average
+RANGE_BYTES = 16 << 20  # text whose words one task counts, on average
 CHUNK_BYTES = 1 << 20  # text hashed at a time
 TOTALS = -1  # stands for a row number where a range reports its totals
 
