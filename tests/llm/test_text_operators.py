@@ -13,6 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tracelens.llm import (
@@ -205,6 +206,24 @@ def test_word_scores_match_counts(spark):
         assert row.n_known == sum(counts[t] > 0 for t in own)
 
 
+def test_word_ranges_read_in_pieces_score_the_same(monkeypatch):
+    words = np.random.default_rng(3).integers(1, 50, 3000, np.uint64)
+    ids = np.arange(60)  # odd ones are training texts
+    packed = pd.concat([
+        word_model.pack_by_range(ids[a:a + 10], np.repeat(np.arange(10), 50),
+                                 words[50 * a:50 * a + 500], 1, np.uint64).to_pandas()
+        for a in range(0, 60, 10)])
+    whole = word_model._score_range(packed)
+    monkeypatch.setattr(word_model, "PIECE_BYTES", 5000)
+    pieces = word_model._score_range(packed)
+    pd.testing.assert_frame_equal(
+        *(found.groupby("row").sum() for found in (whole, pieces)), check_exact=False)
+    training = np.repeat(ids % 2 == 1, 50)
+    total = pieces.set_index("row").loc[word_model.TOTALS]
+    assert total["words"] == training.sum()
+    assert total["known"] == len(np.unique(words[training]))
+
+
 def test_toxicity_separates_classes(spark):
     rng = random.Random(8)
     rows = []

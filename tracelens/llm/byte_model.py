@@ -47,11 +47,17 @@ def log_factorial(n: np.ndarray) -> np.ndarray:
 class HashedTable:
     """Values by 64-bit key, looked up for whole arrays; 0 is not a key."""
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        bits = max(4, (len(keys) * 4 // 3).bit_length())  # at most three quarters full
+    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray]]):
+        """Parts are arrays of distinct keys and of their values; no two share a key."""
+        size = sum(len(keys) for keys, _ in parts)
+        bits = max(4, (size * 4 // 3).bit_length())  # at most three quarters full
         self.shift = np.uint64(64 - bits)
         self.keys = np.zeros(1 << bits, np.uint64)
         self.values = np.zeros(1 << bits, np.float32)
+        for keys, values in parts:
+            self._insert(keys, values)
+
+    def _insert(self, keys: np.ndarray, values: np.ndarray) -> None:
         place = self._home(keys)
         left = np.arange(len(keys))
         while len(left):
@@ -94,13 +100,9 @@ class ContextTreeModel:
     """
 
     def __init__(self, sequences: np.ndarray, counts: np.ndarray):
-        keys, chances = [], []
-        for level in range(8):
-            level_keys, level_chances = self._decisions(sequences, counts, level)
-            keys += level_keys
-            chances += level_chances
-        self.decisions = HashedTable(np.concatenate(keys), np.concatenate(chances))
-        self.known = HashedTable(sequences + np.uint64(1), self.derive(sequences))
+        self.decisions = HashedTable([part for level in range(8)
+                                      for part in self._decisions(sequences, counts, level)])
+        self.known = HashedTable([(sequences + np.uint64(1), self.derive(sequences))])
 
     @staticmethod
     def _decisions(sequences, counts, level):
@@ -133,7 +135,7 @@ class ContextTreeModel:
                 mixed, left = np.zeros(len(keys)), np.ones(len(keys))
             out.append((keys, (mixed + left * chance).astype(np.float32)))
             mixed, left = mixed + left * stop * chance, left * (1 - stop)
-        return [keys for keys, _ in out], [chances for _, chances in out]
+        return out
 
     def derive(self, sequences: np.ndarray) -> np.ndarray:
         """Log-probability of the last bytes, decision by decision."""

@@ -20,6 +20,7 @@ from tracelens.session import materialize
 SMOOTHING = 0.1
 RANGE_BYTES = 16 << 20  # text whose words one task counts, on average
 CHUNK_BYTES = 1 << 20  # text hashed at a time
+PIECE_BYTES = 4 << 20  # hashes of a range handled at a time
 TOTALS = -1  # stands for a row number where a range reports its totals
 
 
@@ -45,18 +46,36 @@ def _deal(ranges: int):
     return deal
 
 
+def _pieces(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and hashes of packed rows, some at a time; the words of a text stay together."""
+    piece = rows["hashes"].str.len().cumsum() // PIECE_BYTES
+    for _, some in rows.groupby(piece):
+        yield unpack(some, np.uint64)
+
+
 def _score_range(rows: pd.DataFrame) -> pd.DataFrame:
-    """What the words of one range add to every text, and the range's totals."""
-    ids, hashes = unpack(rows, np.uint64)
-    words, group = np.unique(hashes, return_inverse=True)
-    count = np.bincount(group[ids % 2 == 1], minlength=len(words))
-    texts, text = np.unique(ids // 2, return_inverse=True)
-    logs = np.bincount(text, np.log10(count + SMOOTHING)[group])
-    known = np.bincount(text, count[group] > 0)
-    return pd.DataFrame({
-        "row": np.append(texts, TOTALS), "words": np.append(np.bincount(text), count.sum()),
-        "known": np.append(known, (count > 0).sum()).astype(np.int64),
-        "logs": np.append(logs, 0.0)})
+    """What the words of one range add to every text, and the range's totals.
+
+    A frequent word fills its range, so the range is read in pieces: once to count
+    its words, once to score the texts.
+    """
+    words, count = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for ids, hashes in _pieces(rows):
+        new, times = np.unique(hashes[ids % 2 == 1], return_counts=True)
+        words, place = np.unique(np.concatenate([words, new]), return_inverse=True)
+        count = np.bincount(place, np.concatenate([count, times]), len(words)).astype(np.int64)
+    out = [pd.DataFrame({"row": [TOTALS], "words": [count.sum()], "known": [len(words)],
+                         "logs": [0.0]})]
+    words, count = np.append(words, np.uint64(0)), np.append(count, 0)  # a place past the last
+    for ids, hashes in _pieces(rows):
+        place = np.searchsorted(words[:-1], hashes)
+        times = np.where(words[place] == hashes, count[place], 0)
+        texts, text = np.unique(ids // 2, return_inverse=True)
+        out.append(pd.DataFrame({
+            "row": texts, "words": np.bincount(text),
+            "known": np.bincount(text, times > 0).astype(np.int64),
+            "logs": np.bincount(text, np.log10(times + SMOOTHING))}))
+    return pd.concat(out)
 
 
 def score_words(documents: DataFrame, training: str = "training", row: str = "row",
