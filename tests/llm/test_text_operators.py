@@ -91,6 +91,16 @@ def test_large_neighbourhoods_are_compared_in_blocks(spark, monkeypatch):
     assert {r[0]: (r[1], r[2]) for r in found.collect()} == plain_groups(rows)
 
 
+def test_rows_stored_twice_link_no_more_texts(spark):
+    shared = [f"s{n}" for n in range(20)]
+    texts = [" ".join(shared + [f"{own}{n}" for n in range(20)]) for own in "abc"]
+    rows = [(n, text) for n, text in enumerate([*texts, texts[0] + " end"])]
+    found = similarity_join.shingle_groups(
+        spark.createDataFrame(rows * 2, "doc_id long, text string")).collect()
+    assert len(found) == 2 * len(rows)
+    assert {(r[0], (r[1], r[2])) for r in found} == set(plain_groups(rows).items())
+
+
 def test_similarity_join_without_rows(no_documents):
     assert similarity_join.shingle_groups(no_documents).collect() == []
 

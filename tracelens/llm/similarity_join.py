@@ -116,6 +116,13 @@ def _shared_shingles(buckets: int):
     """Keep the shingles of a range that several texts have, packed by bucket of texts."""
     def keep(rows: pd.DataFrame) -> pd.DataFrame:
         owners, hashes = unpack(rows)
+        if np.unique(np.frombuffer(b"".join(rows["id_list"]), np.int64),
+                     return_counts=True)[1].max(initial=0) > 1:
+            # a text stored in several rows has each of its shingles once
+            order = np.lexsort((owners, hashes))
+            owners, hashes = owners[order], hashes[order]
+            new = np.append(True, (np.diff(owners) != 0) | (np.diff(hashes) != 0))
+            owners, hashes = owners[new], hashes[new]
         _, group, times = np.unique(hashes, return_inverse=True, return_counts=True)
         common = times[group] > 1
         owners, hashes = owners[common], hashes[common]
