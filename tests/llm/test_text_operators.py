@@ -17,6 +17,7 @@ import pandas as pd
 import pytest
 
 from tracelens.llm import (
+    blocks,
     byte_model,
     credentials,
     decontamination,
@@ -216,22 +217,23 @@ def test_word_scores_match_counts(spark):
         assert row.n_known == sum(counts[t] > 0 for t in own)
 
 
-def test_word_ranges_read_in_pieces_score_the_same(monkeypatch):
-    words = np.random.default_rng(3).integers(1, 50, 3000, np.uint64)
-    ids = np.arange(60)  # odd ones are training texts
-    packed = pd.concat([
-        word_model.pack_by_range(ids[a:a + 10], np.repeat(np.arange(10), 50),
-                                 words[50 * a:50 * a + 500], 1, np.uint64).to_pandas()
-        for a in range(0, 60, 10)])
-    whole = word_model._score_range(packed)
-    monkeypatch.setattr(word_model, "PIECE_BYTES", 5000)
-    pieces = word_model._score_range(packed)
-    pd.testing.assert_frame_equal(
-        *(found.groupby("row").sum() for found in (whole, pieces)), check_exact=False)
-    training = np.repeat(ids % 2 == 1, 50)
-    total = pieces.set_index("row").loc[word_model.TOTALS]
-    assert total["words"] == training.sum()
-    assert total["known"] == len(np.unique(words[training]))
+def test_frequent_words_travel_once_per_block(spark, monkeypatch):
+    rows = [(n, "the " * 500 + f"w{n % 7} w{n}", n % 2 == 1) for n in range(64)]
+    table = spark.createDataFrame(rows, "row long, text string, training boolean").coalesce(1)
+    whole = sorted(word_model.score_words(table).collect())
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 17_000)
+    monkeypatch.setattr(blocks, "PART_BYTES", 9_000)
+    corpus = blocks.in_blocks(table)
+    packed = blocks.count_keys(corpus, word_model._words_of, lambda words: words).collect()
+    assert len({r.block for r in packed}) == 8 and len({r.part for r in packed}) > 1
+    the = word_model._words_of([b"the"])[0]
+    held = [dict(zip(np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["counts"], np.uint32)))
+            for r in packed]
+    assert [own[the] for own in held if the in own] == [4 * 500] * 8
+    pieces = sorted(word_model.score_words(table).collect())
+    assert [r[:4] for r in whole] == [r[:4] for r in pieces]
+    assert [r[4] for r in whole] == pytest.approx([r[4] for r in pieces])
+    assert whole[0].train_tokens == 32 * 503
 
 
 def test_toxicity_separates_classes(spark):

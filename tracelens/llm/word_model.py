@@ -1,81 +1,79 @@
 """Log-probability of texts under a smoothed word frequency model.
 
-The vocabulary grows with the corpus, so it is never collected: words meet their
-counts range by range of their hashes, and every text adds up what comes back.
+The vocabulary grows with the corpus, so it is never collected: each block of texts
+lists its distinct words once and gets back how often the training texts have them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.llm.hashing import PACKED, WordHasher, pack_by_range, unpack
+from tracelens.llm.blocks import (
+    Corpus,
+    Scorer,
+    answers,
+    count_keys,
+    counts_of_part,
+    in_blocks,
+    score_blocks,
+)
+from tracelens.llm.hashing import HashedTable, WordHasher
 from tracelens.session import materialize
 
 SMOOTHING = 0.1
-RANGE_BYTES = 16 << 20  # text whose words one task counts, on average
-CHUNK_BYTES = 1 << 20  # text hashed at a time
-PIECE_BYTES = 4 << 20  # hashes of a range handled at a time
-TOTALS = -1  # stands for a row number where a range reports its totals
-
-
-def _deal(ranges: int):
-    """Pack the words of texts; an id is twice the row number, plus 1 for training rows."""
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            texts, at = batch.column(1), 0
-            while at < len(texts):
-                start, volume, words, counts = at, 0, [], []
-                while at < len(texts) and volume < CHUNK_BYTES:
-                    text = texts[at].as_py() or b""
-                    own = text.lower().split()
-                    words += own
-                    counts.append(len(own))
-                    volume += len(text)
-                    at += 1
-                if words:
-                    yield pack_by_range(ids[start:at], np.repeat(np.arange(at - start), counts),
-                                        hasher(words), ranges, np.uint64)
-    return deal
-
-
-def _pieces(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and hashes of packed rows, some at a time; the words of a text stay together."""
-    piece = rows["hashes"].str.len().cumsum() // PIECE_BYTES
-    for _, some in rows.groupby(piece):
-        yield unpack(some, np.uint64)
-
-
-def _score_range(rows: pd.DataFrame) -> pd.DataFrame:
-    """What the words of one range add to every text, and the range's totals.
-
-    A frequent word fills its range, so the range is read in pieces: once to count
-    its words, once to score the texts.
-    """
-    words, count = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for ids, hashes in _pieces(rows):
-        new, times = np.unique(hashes[ids % 2 == 1], return_counts=True)
-        words, place = np.unique(np.concatenate([words, new]), return_inverse=True)
-        count = np.bincount(place, np.concatenate([count, times]), len(words)).astype(np.int64)
-    out = [pd.DataFrame({"row": [TOTALS], "words": [count.sum()], "known": [len(words)],
-                         "logs": [0.0]})]
-    words, count = np.append(words, np.uint64(0)), np.append(count, 0)  # a place past the last
-    for ids, hashes in _pieces(rows):
-        place = np.searchsorted(words[:-1], hashes)
-        times = np.where(words[place] == hashes, count[place], 0)
-        texts, text = np.unique(ids // 2, return_inverse=True)
-        out.append(pd.DataFrame({
-            "row": texts, "words": np.bincount(text),
-            "known": np.bincount(text, times > 0).astype(np.int64),
-            "logs": np.bincount(text, np.log10(times + SMOOTHING))}))
-    return pd.concat(out)
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    """Hashes of words, none of them 0."""
+    return np.maximum(WordHasher()(words), np.uint64(1)) if words else np.zeros(0, np.uint64)
+
+
+def _words_of(texts: list[bytes | None]) -> np.ndarray:
+    return _hashes([word for text in texts if text for word in text.lower().split()])
+
+
+def _count_part(rows: pd.DataFrame) -> pd.DataFrame:
+    """Training counts of a part's words for every block, and the part's totals in one row."""
+    words, counts = counts_of_part(rows)
+    out = answers(rows, words, counts)
+    out["words"] = out["known"] = 0
+    out.iloc[0, -2:] = [counts.sum(), (counts > 0).sum()]
+    return out
+
+
+def _score(texts: list[bytes | None], counts: HashedTable) -> dict[str, np.ndarray]:
+    split = [text.lower().split() if text else [] for text in texts]
+    times = counts.find(_hashes([word for own in split for word in own])).astype(float)
+    text = np.repeat(np.arange(len(split)), [len(own) for own in split])
+    return {"words": np.bincount(text, minlength=len(split)),
+            "known": np.bincount(text, times > 0, len(split)).astype(np.int64),
+            "logs": np.bincount(text, np.log10(times + SMOOTHING), len(split))}
+
+
+def word_scorer(corpus: Corpus) -> tuple[Scorer, int, int]:
+    """What scores texts by words, with the number of training words and of distinct ones."""
+    values = materialize(
+        count_keys(corpus, _words_of, lambda words: words >> np.uint64(32)).groupBy(
+            "part").applyInPandas(
+            _count_part, "block long, keys binary, values binary, words long, known long"),
+        "word-counts")
+    words, known = values.agg(F.sum("words"), F.sum("known")).first()
+    return Scorer(values, _score, "words long, known long, logs double"), words or 0, known or 0
+
+
+def base_columns(texts: int, words: int, known: int) -> dict:
+    """n_tokens, n_known, train_tokens and base_score (log10) from a scorer's columns."""
+    tokens, distinct = texts + words, (texts > 0) + known
+    # the end of a text is a token that every training text has once
+    norm = np.log10(tokens + SMOOTHING * (distinct + 1))
+    n_tokens = F.col("words") + 1
+    return {"n_tokens": n_tokens, "n_known": F.col("known") + int(texts > 0),
+            "train_tokens": F.lit(tokens).cast("long"),
+            "base_score": F.col("logs") + float(np.log10(texts + SMOOTHING))
+            - n_tokens * float(norm)}
 
 
 def score_words(documents: DataFrame, training: str = "training", row: str = "row",
@@ -86,26 +84,8 @@ def score_words(documents: DataFrame, training: str = "training", row: str = "ro
     learn from. Tokens are lower-cased words and one end per text, so null and
     empty texts have one token.
     """
-    numbered = documents.select(
-        (F.col(row) * 2 + F.col(training).cast("long")).alias("id"),
-        F.col(text).cast("binary").alias("text"), F.col(training).alias("training"))
-    volume, texts = numbered.agg(
-        F.coalesce(F.sum(F.octet_length("text")), F.lit(0)),
-        F.count(F.when(F.col("training"), 1))).first()
-    packed = numbered.select("id", "text").mapInArrow(
-        _deal(1 + volume // RANGE_BYTES), f"range long, {PACKED}")
-    sums = materialize(packed.groupBy("range").applyInPandas(
-        _score_range, "row long, words long, known long, logs double").groupBy("row").agg(
-        *(F.sum(c).alias(c) for c in ("words", "known", "logs"))), "word-scores")
-    total = sums.where(F.col("row") == TOTALS).first()
-    tokens = texts + (total["words"] if total else 0)
-    distinct = (texts > 0) + (total["known"] if total else 0)
-    # the end of a text is a token that every training text has once
-    norm = np.log10(tokens + SMOOTHING * (distinct + 1))
-    n_tokens = F.coalesce("words", F.lit(0)) + 1
-    return documents.select(row).join(sums, row, "left").select(
-        row, n_tokens.alias("n_tokens"),
-        (F.coalesce("known", F.lit(0)) + int(texts > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.coalesce("logs", F.lit(0.0)) + float(np.log10(texts + SMOOTHING))
-         - n_tokens * float(norm)).alias("base_score"))
+    corpus = in_blocks(documents, training, row, text)
+    scorer, words, known = word_scorer(corpus)
+    columns = base_columns(corpus.training_texts, words, known)
+    return score_blocks(corpus, [scorer]).select(
+        F.col("row").alias(row), *(column.alias(name) for name, column in columns.items()))
