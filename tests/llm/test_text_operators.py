@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tracelens.llm import (
     blocks,
@@ -190,17 +191,40 @@ def test_personal_data_patterns_match_plain_expressions():
 
 # --- language models -------------------------------------------------------------------------
 
-def test_byte_model_is_a_distribution_that_learns(spark, odd_documents):
-    model = byte_model.fit_byte_model(odd_documents)
+def test_byte_model_is_a_distribution_that_learns(spark, odd_documents, monkeypatch):
+    texts = [byte_model.coded_bytes(r.text.encode() if r.text else None)
+             for r in odd_documents.orderBy("doc_id").collect()]
+    sequences, counts = np.unique(byte_model.byte_sequences(texts), return_counts=True)
+    model = byte_model.ContextTreeModel(sequences, counts, byte_model.SharedContexts(
+        byte_model.shared_nodes(sequences, counts)))
     for context in (b"ka lo", b"zzzzz", b"\n\n\n\n\n"):
         start = np.uint64(int.from_bytes(context, "big") << 8)
         chances = np.exp(model.score(start + np.arange(256, dtype=np.uint64)).astype(float))
         assert chances.sum() == pytest.approx(1, abs=1e-4)
-    scored = {r.doc_id: r for r in byte_model.score_texts(odd_documents, model).collect()}
+    # many blocks and parts give what one model of all sequences gives
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 40_000)
+    monkeypatch.setattr(blocks, "PART_BYTES", 20_000)
+    learnt = odd_documents.withColumn("training", F.lit(True))
+    scored = {r.row: r for r in byte_model.score_texts(learnt).collect()}
+    assert len(scored) == len(texts)
+    for row, text in enumerate(texts):
+        want = model.score(byte_model.byte_sequences([text])).sum() / math.log(10)
+        assert scored[row].score == pytest.approx(want, rel=1e-5)
     assert scored[0].score == scored[1].score == scored[2].score < 0
     assert all(r.bits_per_byte < 5 for r in scored.values() if r.n_bytes > 50)
 
 
+def test_rare_sequences_keep_their_whole_context():
+    sequences = np.random.default_rng(4).integers(0, 1 << 48, 450_000, np.uint64)
+    sequences = np.unique((sequences & np.uint64(0xFFFFFF000000)) | np.uint64(0x616263))
+    counts = np.ones(len(sequences), np.int64)
+    model = byte_model.ContextTreeModel(sequences, counts, byte_model.SharedContexts(
+        byte_model.shared_nodes(sequences, counts)))
+    level = np.uint64(1)
+    nodes = byte_model._node_keys(byte_model.DEPTH, level, sequences >> np.uint64(8))
+    assert len(sequences) > 400_000 and not np.isnan(model.decisions.find(nodes)).any()
+
+
 def test_word_scores_match_counts(spark):
     texts = [None, "", *sentences(7, 30), "unseen words only"]
     rows = [(n, text, n < 25) for n, text in enumerate(texts)]

@@ -3,28 +3,35 @@
 Every byte is coded as eight binary decisions. For each decision the model mixes
 Krichevsky-Trofimov estimates over all contexts from none to `DEPTH` bytes, with
 the weights of context-tree weighting: a context's own estimate against that of
-its extensions. Counts come from the whole corpus; contexts that are too rare to
-fit the model's memory are merged into shorter ones.
+its extensions. Counts come from the whole corpus and all of them are kept: the
+model is spread over parts, and only its shortest contexts are known everywhere.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelens.llm.blocks import (
+    Corpus,
+    Scorer,
+    answers,
+    count_keys,
+    counts_of_part,
+    in_blocks,
+    score_blocks,
+)
+from tracelens.llm.hashing import HashedTable, mixed
 from tracelens.llm.tables import fold, read_table
-from tracelens.llm.word_model import score_words
+from tracelens.llm.word_model import base_columns, word_scorer
 from tracelens.session import materialize
 
 DEPTH = 5  # bytes of context
-MODEL_CONTEXTS = 400_000  # bound of context and byte pairs kept at full depth
-SHORT_DEPTH = 3  # context bytes that rarer pairs keep
-CHUNK_BYTES = 1 << 20  # text handled at a time
+SHARED_DEPTH = 2  # context bytes up to which all parts of the model share their nodes
 END_BYTE = 10  # codes the end of a text; words are joined by single spaces
 
 
@@ -44,100 +51,101 @@ def log_factorial(n: np.ndarray) -> np.ndarray:
     return np.where(n < 32, small[np.minimum(n, 31).astype(np.int64)], series)
 
 
-class HashedTable:
-    """Values by 64-bit key, looked up for whole arrays; 0 is not a key."""
-
-    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray]]):
-        """Parts are arrays of distinct keys and of their values; no two share a key."""
-        size = sum(len(keys) for keys, _ in parts)
-        bits = max(4, (size * 4 // 3).bit_length())  # at most three quarters full
-        self.shift = np.uint64(64 - bits)
-        self.keys = np.zeros(1 << bits, np.uint64)
-        self.values = np.zeros(1 << bits, np.float32)
-        for keys, values in parts:
-            self._insert(keys, values)
-
-    def _insert(self, keys: np.ndarray, values: np.ndarray) -> None:
-        place = self._home(keys)
-        left = np.arange(len(keys))
-        while len(left):
-            free = left[self.keys[place[left]] == 0]
-            self.keys[place[free]] = keys[free]  # of keys that want one place, the last stays
-            settled = self.keys[place[left]] == keys[left]
-            self.values[place[left[settled]]] = values[left[settled]]
-            left = left[~settled]
-            place[left] = (place[left] + 1) % len(self.keys)
-
-    def _home(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Value of each key; NaN where there is none."""
-        place = self._home(keys)
-        found = self.keys[place]
-        out = np.where(found == keys, self.values[place], np.float32(np.nan))
-        going = np.flatnonzero((found != keys) & (found != 0))
-        while len(going):
-            place[going] = (place[going] + 1) % len(self.keys)
-            found = self.keys[place[going]]
-            hit = found == keys[going]
-            out[going[hit]] = self.values[place[going[hit]]]
-            going = going[~hit & (found != 0)]
-        return out
-
-
 def _node_keys(depth: int, prefix: np.ndarray, context: np.ndarray) -> np.ndarray:
     """Key of a binary decision: context length, bits of the byte so far, nearest context bytes."""
     near = context & np.uint64((1 << 8 * depth) - 1)
     return (np.uint64(depth + 1) << np.uint64(56)) | (prefix << np.uint64(40)) | near
 
 
+def _grow(prefix, context, weights, below, depths):
+    """Nodes of context trees, longest contexts first, and what the next shorter ones need.
+
+    Each depth has its nodes' keys, the node of every entry before, the chance of a 1
+    and the weight of stopping there.
+    """
+    trees = []
+    for depth in depths:
+        keys, first, group = np.unique(_node_keys(depth, prefix, context),
+                                       return_index=True, return_inverse=True)
+        zeros, ones = (np.bincount(group, w, len(keys)) for w in weights)
+        total = own = (log_half_gamma(zeros) + log_half_gamma(ones) - log_factorial(zeros + ones)
+                       - math.log(math.pi))
+        stop = np.ones(len(keys))
+        if depth < DEPTH:
+            total = np.logaddexp(own, np.bincount(group, below, len(keys))) - math.log(2)
+            stop = np.exp(own - math.log(2) - total)
+        trees.append((keys, group, (ones + 0.5) / (zeros + ones + 1), stop))
+        below, prefix, context, weights = total, prefix[first], context[first], [zeros, ones]
+    return trees, (prefix, context, weights, below)
+
+
+def _mix(trees, mixed, left):
+    """Chance of a 1 when a path ends at a node, shortest contexts first.
+
+    `mixed` and `left` are, for the shortest contexts, the chance gathered above them
+    and the weight not yet given away; both are returned for below the longest.
+    """
+    out = []
+    for number, (keys, _, chance, stop) in enumerate(reversed(trees)):
+        if number:
+            parent = trees[len(trees) - number][1]
+            mixed, left = mixed[parent], left[parent]
+        out.append((keys, (mixed + left * chance).astype(np.float32)))
+        mixed, left = mixed + left * stop * chance, left * (1 - stop)
+    return out, mixed, left
+
+
+def _bit_trees(sequences: np.ndarray, counts: np.ndarray):
+    """For each bit of the last byte, its trees of contexts longer than `SHARED_DEPTH`."""
+    byte, context = sequences & np.uint64(255), sequences >> np.uint64(8)
+    for level in range(8):
+        prefix = (byte >> np.uint64(8 - level)) | np.uint64(1 << level)
+        bit = ((byte >> np.uint64(7 - level)) & np.uint64(1)).astype(bool)
+        yield _grow(prefix, context, [counts * ~bit, counts * bit], None,
+                    range(DEPTH, SHARED_DEPTH, -1))
+
+
+def shared_nodes(sequences: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    """What these sequences add to the nodes of `SHARED_DEPTH` context bytes."""
+    found = [pd.DataFrame({"node": _node_keys(SHARED_DEPTH, prefix, context).astype(np.int64),
+                           "zeros": zeros, "ones": ones, "below": below})
+             for _, (prefix, context, (zeros, ones), below) in _bit_trees(sequences, counts)]
+    return pd.concat(found).groupby("node", as_index=False).sum()
+
+
+class SharedContexts:
+    """The short contexts, which all parts of the model have in common."""
+
+    def __init__(self, nodes: pd.DataFrame):
+        """From the sums of `shared_nodes` over all parts."""
+        nodes = nodes.sort_values("node")
+        keys = nodes["node"].to_numpy().astype(np.uint64)
+        trees, _ = _grow((keys >> np.uint64(40)) & np.uint64(0xFFFF),
+                         keys & np.uint64((1 << 40) - 1),
+                         [nodes["zeros"].to_numpy(), nodes["ones"].to_numpy()],
+                         nodes["below"].to_numpy(), range(SHARED_DEPTH, -1, -1))
+        top = len(trees[-1][0])
+        decisions, self.mixed, self.left = _mix(trees, np.zeros(top), np.ones(top))
+        self.keys, self.decisions = keys, HashedTable(decisions)
+
+
 class ContextTreeModel:
     """Natural log-probability of a byte after its context.
 
     Built from distinct sequences of `DEPTH` context bytes and a byte, packed
-    into integers with the byte lowest, and their counts.
+    into integers with the byte lowest, and their counts. Sequences that agree in
+    the byte's `SHARED_DEPTH` + 1 nearest context bytes have to be in one model.
     """
 
-    def __init__(self, sequences: np.ndarray, counts: np.ndarray):
-        self.decisions = HashedTable([part for level in range(8)
-                                      for part in self._decisions(sequences, counts, level)])
-        self.known = HashedTable([(sequences + np.uint64(1), self.derive(sequences))])
+    def __init__(self, sequences: np.ndarray, counts: np.ndarray, shared: SharedContexts):
+        self.shared, decisions = shared, []
+        if len(sequences):
+            for trees, (prefix, context, _, _) in _bit_trees(sequences, counts):
+                above = np.searchsorted(shared.keys, _node_keys(SHARED_DEPTH, prefix, context))
+                decisions += _mix(trees, shared.mixed[above], shared.left[above])[0]
+        self.decisions = HashedTable(decisions)
 
-    @staticmethod
-    def _decisions(sequences, counts, level):
-        """Nodes of one bit's context trees and the mixed chance of a 1 when a path ends there."""
-        byte, context = sequences & np.uint64(255), sequences >> np.uint64(8)
-        prefix = (byte >> np.uint64(8 - level)) | np.uint64(1 << level)
-        bit = ((byte >> np.uint64(7 - level)) & np.uint64(1)).astype(bool)
-        weights = [counts * ~bit, counts * bit]
-        below, trees = None, []
-        for depth in range(DEPTH, -1, -1):
-            keys, first, group = np.unique(_node_keys(depth, prefix, context),
-                                           return_index=True, return_inverse=True)
-            zeros, ones = (np.bincount(group, w, len(keys)) for w in weights)
-            own = (log_half_gamma(zeros) + log_half_gamma(ones) - log_factorial(zeros + ones)
-                   - math.log(math.pi))
-            if below is None:
-                total, stop = own, np.ones(len(keys))
-            else:
-                split = np.bincount(group, below, len(keys))
-                total = np.logaddexp(own, split) - math.log(2)
-                stop = np.exp(own - math.log(2) - total)
-            trees.append((keys, group, (ones + 0.5) / (zeros + ones + 1), stop))
-            below, prefix, context, weights = total, prefix[first], context[first], [zeros, ones]
-        mixed, left, out = np.zeros(1), np.ones(1), []
-        for number, (keys, _, chance, stop) in enumerate(reversed(trees)):
-            if number:
-                parent = trees[len(trees) - number][1]
-                mixed, left = mixed[parent], left[parent]
-            else:
-                mixed, left = np.zeros(len(keys)), np.ones(len(keys))
-            out.append((keys, (mixed + left * chance).astype(np.float32)))
-            mixed, left = mixed + left * stop * chance, left * (1 - stop)
-        return out
-
-    def derive(self, sequences: np.ndarray) -> np.ndarray:
+    def score(self, sequences: np.ndarray) -> np.ndarray:
         """Log-probability of the last bytes, decision by decision."""
         byte, context = sequences & np.uint64(255), sequences >> np.uint64(8)
         total = np.zeros(len(sequences))
@@ -147,8 +155,8 @@ class ContextTreeModel:
             chance = np.full(len(sequences), np.nan)
             going = np.arange(len(sequences))
             for depth in range(DEPTH, -1, -1):  # the longest context that has been seen
-                chance[going] = self.decisions.find(_node_keys(depth, prefix[going],
-                                                               context[going]))
+                table = self.decisions if depth > SHARED_DEPTH else self.shared.decisions
+                chance[going] = table.find(_node_keys(depth, prefix[going], context[going]))
                 going = going[np.isnan(chance[going])]
                 if not len(going):
                     break
@@ -156,15 +164,6 @@ class ContextTreeModel:
             total += np.log(np.clip(np.where(one, chance, 1 - chance), 1e-9, 1))
         return total
 
-    def score(self, sequences: np.ndarray) -> np.ndarray:
-        """Log-probability of the last bytes; those of kept sequences are looked up."""
-        out = self.known.find(sequences + np.uint64(1))
-        missing = np.flatnonzero(np.isnan(out))
-        if len(missing):
-            distinct, group = np.unique(sequences[missing], return_inverse=True)
-            out[missing] = self.derive(distinct)[group]
-        return out
-
 
 def coded_bytes(text: bytes | None) -> bytes:
     """Lower-cased words joined by single spaces, then the end byte; null counts as empty."""
@@ -184,94 +183,57 @@ def byte_sequences(texts: list[bytes]) -> np.ndarray:
     return packed[coded]
 
 
-def _chunks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
-    """Coded texts in groups of bounded volume."""
-    group, volume = [], 0
-    for text in map(coded_bytes, texts):
-        group.append(text)
-        volume += len(text)
-        if volume >= CHUNK_BYTES:
-            yield group
-            group, volume = [], 0
-    if group:
-        yield group
-
-
-def count_sequences(texts: DataFrame) -> DataFrame:
-    """Distinct packed byte sequences of column text with their counts, over all rows."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            for group in _chunks(text.as_py() for text in batch.column(0)):
-                new, times = np.unique(byte_sequences(group), return_counts=True)
-                keys, where = np.unique(np.concatenate([keys, new]), return_inverse=True)
-                counts = np.bincount(where, np.concatenate([counts, times]),
-                                     len(keys)).astype(np.int64)
-                if len(keys) > 1_000_000:
-                    yield _counted(keys, counts)
-                    keys, counts = keys[:0], counts[:0]
-        yield _counted(keys, counts)
-
-    def _counted(keys, counts):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(keys.astype(np.int64)), pa.array(counts)], names=["sequence", "n"])
-
-    return texts.select(F.col("text").cast("binary")).mapInArrow(
-        count, "sequence long, n long").groupBy("sequence").agg(F.sum("n").alias("n"))
-
-
-def fit_byte_model(texts: DataFrame) -> ContextTreeModel:
-    """The model of column text over all rows.
-
-    At most `MODEL_CONTEXTS` sequences, the most frequent, keep their full context;
-    the others count towards their `SHORT_DEPTH` nearest context bytes and below.
+def _sequences_of(texts: list[bytes | None]) -> np.ndarray:
+    return byte_sequences([coded_bytes(text) for text in texts])
+
+
+def _score(texts: list[bytes | None], logs: HashedTable) -> dict[str, np.ndarray]:
+    coded = [coded_bytes(text) for text in texts]
+    sizes = np.array([len(text) for text in coded], np.int64)
+    found = logs.find(byte_sequences(coded)).astype(float)
+    totals = np.add.reduceat(found, np.cumsum(sizes) - sizes)
+    return {"score": totals / math.log(10), "n_bytes": sizes,
+            "bits_per_byte": -totals / math.log(2) / sizes}
+
+
+def byte_scorer(corpus: Corpus) -> Scorer:
+    """What scores texts by bytes, from all sequences of the training texts.
+
+    Contexts longer than `SHARED_DEPTH` stay in the part of their nearest bytes.
     """
-    counted = materialize(count_sequences(texts), "byte-sequences")
-    held, least = 0, 1
-    for row in counted.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(
-            F.desc("n")).collect():
-        held += row["count"]
-        if held > MODEL_CONTEXTS:
-            least = row["n"] + 1
-            break
-    shorter = (1 << 8 * (SHORT_DEPTH + 1)) - 1  # farther context bytes become 0, which no text has
-    kept = counted.select(
-        F.when(F.col("n") >= least, F.col("sequence"))
-        .otherwise(F.col("sequence").bitwiseAND(F.lit(shorter))).alias("sequence"), "n")
-    table = kept.groupBy("sequence").agg(F.sum("n").alias("n")).toArrow()
-    return ContextTreeModel(table["sequence"].to_numpy().astype(np.uint64),
-                            table["n"].to_numpy().astype(float))
-
-
-def score_texts(documents: DataFrame, model: ContextTreeModel, text: str = "text") -> DataFrame:
-    """Replace the text of each row by score (log10 probability), n_bytes and bits_per_byte.
+    counted = materialize(count_keys(corpus, _sequences_of, lambda sequences: mixed(
+        (sequences >> np.uint64(8)) & np.uint64((1 << 8 * (SHARED_DEPTH + 1)) - 1))),
+        "byte-sequences")
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        sequences, counts = counts_of_part(rows)
+        return shared_nodes(sequences[counts > 0], counts[counts > 0])
+
+    nodes = counted.groupBy("part").applyInPandas(
+        add_up, "node long, zeros double, ones double, below double").groupBy("node").agg(
+        *(F.sum(name).alias(name) for name in ("zeros", "ones", "below")))
+    shared = corpus.rows.sparkSession.sparkContext.broadcast(
+        SharedContexts(nodes.toArrow().to_pandas()))
+
+    def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        sequences, counts = counts_of_part(rows)
+        model = ContextTreeModel(sequences[counts > 0], counts[counts > 0], shared.value)
+        return answers(rows, sequences, model.score(sequences))
+
+    return Scorer(counted.groupBy("part").applyInPandas(
+        answer, "block long, keys binary, values binary"), _score,
+        "score double, n_bytes long, bits_per_byte double")
+
+
+def score_texts(documents: DataFrame, training: str = "training", row: str = "row",
+                text: str = "text") -> DataFrame:
+    """Per row number: score (log10 probability), n_bytes and bits_per_byte.
 
     The probability is that of the lower-cased words and the end of the text, so
-    null, empty and blank texts have that of an end alone. Other columns stay.
+    null, empty and blank texts have that of an end alone.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    others = [c for c in documents.columns if c not in (text, "score", "n_bytes", "bits_per_byte")]
-    added = {"score": "double", "n_bytes": "long", "bits_per_byte": "double"}
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            totals, sizes = [], []
-            for group in _chunks(text.as_py() for text in batch.column(0)):
-                logs = shared.value.score(byte_sequences(group)).astype(float)
-                sizes += [len(text) for text in group]
-                ends = np.cumsum(sizes[-len(group):])
-                totals.append(np.add.reduceat(logs, np.concatenate([[0], ends[:-1]])))
-            logs = np.concatenate(totals) if totals else np.zeros(0)
-            sizes = np.array(sizes, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(logs / math.log(10)), pa.array(sizes),
-                 pa.array(-logs / math.log(2) / np.maximum(sizes, 1))],
-                names=[*others, *added])
-
-    schema = documents.select(*others).schema
-    for name, kind in added.items():
-        schema = schema.add(name, kind)
-    return documents.select(F.col(text).cast("binary"), *others).mapInArrow(score, schema)
+    corpus = in_blocks(documents, training, row, text)
+    return score_blocks(corpus, [byte_scorer(corpus)]).withColumnRenamed("row", row)
 
 
 def text_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,11 +241,14 @@ def text_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both models learn from nine tenths of the documents.
     """
-    # row numbers follow from the files alone, so both models see the same ones
+    # row numbers follow from the files alone, so every reading sees the same ones
     documents = read_table(spark, data_dir, "documents").select(
         "doc_id", "text", (fold(F.col("doc_id"), 10) != 0).alias("training"),
         F.monotonically_increasing_id().alias("row"))
-    scored = score_texts(documents, fit_byte_model(documents.where("training")))
-    return scored.join(score_words(documents), "row").select(
+    corpus = in_blocks(documents)
+    by_words, words, known = word_scorer(corpus)
+    scored = score_blocks(corpus, [by_words, byte_scorer(corpus)]).withColumns(
+        base_columns(corpus.training_texts, words, known))
+    return documents.select("row", "doc_id", "training").join(scored, "row").select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score", "bits_per_byte")
