@@ -363,6 +363,20 @@ def test_main_text_of_pages(spark):
     assert texts[2:4] == ["", ""] and texts[5] == "plain < text"
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='layout has-sidebar'", "div class='elementor-widget'", "div class=overflow-hidden",
+    "div class='widget'", "form id=page", "div data-state='hidden'"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_wrappers_of_the_text_are_not_furniture(wrapper, element):
+    table = np.array(html_text.LABELLED_BLOCKS, float)
+    tree = html_text.fit_tree(table[:, :-1], table[:, -1])
+    body = "Plain words of a long paragraph. " * 10
+    page = (f"<nav><a href=x>Home</a></nav><{wrapper}><{element}><p>{body}</p></{element}>"
+            f"<div class='box sidebar'>More to read</div><div hidden>Unseen</div>"
+            f"</{wrapper.split()[0]}><footer>Legal</footer>")
+    assert html_text.main_text(page, tree) == body.strip()
+
+
 def test_empty_tables(no_documents):
     pieces = f"{TOKENIZERS}/{packing.TOKENIZER_FILE}"
     assert packing.pack_documents(no_documents, pieces).collect() == []

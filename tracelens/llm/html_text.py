@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,8 +94,9 @@ MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)"
     r"(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I)
-LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b|aria-hidden\s*=\s*\"?true|display\s*:\s*none", re.I)
+# Attributes one by one, so that a name within another attribute's value does not count.
+ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
+UNDISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 
 
 def _is_furniture(tag: str, attributes: str) -> bool:
@@ -102,17 +104,36 @@ def _is_furniture(tag: str, attributes: str) -> bool:
         return False
     if tag in FURNITURE_TAGS:
         return True
-    if not attributes:
-        return False
-    names = " ".join("".join(groups) for groups in LABELS.findall(attributes)).lower()
-    return not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)) \
-        or bool(HIDDEN.search(attributes))
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values).lower()
+        if name in ("class", "id", "role") and not FURNITURE_WORDS.isdisjoint(value.split()):
+            return True
+        if name == "hidden" or name == "aria-hidden" and value == "true" \
+                or name == "style" and UNDISPLAYED.search(value):
+            return True
+    return False
+
+
+def _wrappers(blocks: list[tuple]) -> set[int]:
+    """Furniture elements around the longest article or, without articles, most of the text."""
+    articles, furniture = Counter(), Counter()
+    for _, words, _, inside, article in blocks:
+        if article:
+            articles[article] += words
+        for element in inside:
+            furniture[element] += words
+    if articles:
+        (_, around), _ = articles.most_common(1)[0]
+        return set(around)
+    total = sum(block[1] for block in blocks)
+    return {element for element, words in furniture.items() if 2 * words > total}
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Blocks of a page in order: text, words, words in links, in furniture, in an article."""
     blocks, parts, link_words, in_link = [], [], 0, False
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
+    # tag, furniture elements around, and the outermost article with those around it
+    open_tags: list[tuple[str, tuple, tuple | None]] = [("", (), None)]
 
     def end_block():
         nonlocal parts, link_words
@@ -150,11 +171,16 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             if tag in SELF_CLOSING.get(open_tags[-1][0], ()):
                 open_tags.pop()
             _, furniture, article = open_tags[-1]
-            open_tags.append((tag, furniture or _is_furniture(tag, found["attributes"]),
-                              article or tag in ARTICLE_TAGS))
+            if _is_furniture(tag, found["attributes"]):
+                furniture = (*furniture, at)
+            if tag in ARTICLE_TAGS and not article:
+                article = (at, furniture)
+            open_tags.append((tag, furniture, article))
     add(page[at:])
     end_block()
-    return blocks
+    wrappers = _wrappers(blocks)
+    return [(text, words, linked, not wrappers.issuperset(furniture), bool(article))
+            for text, words, linked, furniture, article in blocks]
 
 
 def block_features(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
