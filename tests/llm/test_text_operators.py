@@ -143,6 +143,17 @@ def test_benchmark_passages(spark, monkeypatch, block_words):
 KEY, COPIED = "9f86d081884c7d659a2feaa0c55ad015", "0123456789abcdef01234567"
 
 
+def test_rows_keep_their_own_hits_with_a_large_benchmark(spark, monkeypatch):
+    items = [(f"i{k}", " ".join(f"{k}w{n}" for n in range(15))) for k in range(3)]
+    rows = [(None, items[0][1]), (None, items[1][1]), (5, items[2][1]), (5, items[2][1])]
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 10)
+    found = decontamination.find_benchmark_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id string, text string")).collect()
+    assert sorted((r.doc_id or 0, r["items"], r.n_hit) for r in found) == [
+        (0, ["i0"], 15), (0, ["i1"], 15), (5, ["i2"], 15), (5, ["i2"], 15)]
+
+
 def test_secrets_and_who_has_them(spark):
     rows = [(0, f'é token = "{KEY}" and', "a"), (1, f"password: {COPIED}", "a"),
             (2, f"Api_Key={COPIED}", "b"), (3, f"x {COPIED} y {COPIED}", "c"), (4, None, "c"),

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.llm.tables import read_table
+from tracelens.session import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_SHARE = 0.05  # of a document's words
@@ -225,7 +226,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str
     def matcher(phrases):
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keys, texts, at = batch.column(0), batch.column(1).to_pylist(), 0
+                numbers, keys = batch.column(0), batch.column(1)
+                texts, at = batch.column(2).to_pylist(), 0
                 while at < len(texts):
                     start, volume, shard = at, 0, []
                     while at < len(texts) and volume < SHARD_BYTES:
@@ -234,30 +236,36 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str
                         at += 1
                     found = match_shard(shard, phrases.value)
                     yield pa.RecordBatch.from_arrays([
-                        keys.slice(start, at - start),
+                        numbers.slice(start, at - start), keys.slice(start, at - start),
                         pa.array([len(words) for words in shard], pa.int64()),
                         pa.array([[{"start": a, "end": b} for a, b in spans]
                                   for spans, _ in found],
                                  pa.list_(pa.struct([("start", pa.int64()),
                                                      ("end", pa.int64())]))),
                         pa.array([sorted(items) for _, items in found], pa.list_(pa.string())),
-                    ], names=[key, "n_words", "spans", "items"])
+                    ], names=["document_row", key, "n_words", "spans", "items"])
         return match
 
     spark = documents.sparkSession
-    rows = documents.select(key, F.col(text).cast("binary").alias("text"))
+    rows = documents.select(F.monotonically_increasing_id().alias("document_row"), key,
+                            F.col(text).cast("binary").alias("text"))
     kind = documents.schema[key].dataType.simpleString()
-    schema = (f"`{key}` {kind}, n_words long, spans array<struct<start:long,end:long>>, "
+    schema = (f"document_row long, `{key}` {kind}, n_words long, spans array<struct<start:long,end:long>>, "
               "items array<string>")
-    passes = [rows.mapInArrow(matcher(spark.sparkContext.broadcast(phrases)), schema)
+    blocks = [spark.sparkContext.broadcast(phrases)
               for phrases in _item_blocks(benchmark, item_key, item_text, window)]
+    if len(blocks) > 1:  # written, so that every pass sees the same row numbers
+        rows = materialize(rows, "numbered-documents")
+    passes = [rows.mapInArrow(matcher(phrases), schema) for phrases in blocks]
     found = passes[0]
     if len(passes) > 1:
         for more in passes[1:]:
             found = found.unionByName(more)
-        found = found.groupBy(key, "n_words").agg(
+        found = found.groupBy("document_row").agg(
+            F.first(key).alias(key), F.first("n_words").alias("n_words"),
             F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    found = found.drop("document_row")
     # words up to the furthest end seen so far count once, however spans overlap
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n")),
