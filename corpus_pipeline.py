@@ -27,17 +27,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return score_toxicity(docs, models, weights).where("toxicity < 0.5").select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number per row, which follows from the stored table alone."""
+    return docs.withColumn("row_number", F.monotonically_increasing_id())
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows without an id stay."""
-    copies = shingle_groups(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The first row of each group of near copies, whatever the ids of its documents."""
+    numbered = _numbered(docs)
+    copies = shingle_groups(numbered, "row_number").where(
+        "component_id != row_number").select("row_number")
+    return numbered.join(copies, "row_number", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which benchmark passages make up less than the tolerated share."""
-    found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    tainted = found.where(is_contaminated()).select("doc_id").distinct()
-    return docs.join(tainted, "doc_id", "left_anti").select(*docs.columns)
+    numbered = _numbered(docs)
+    found = find_benchmark_passages(numbered, read_table(spark, data_dir, "benchmark"),
+                                    "row_number")
+    tainted = found.where(is_contaminated()).select("row_number")
+    return numbered.join(tainted, "row_number", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,3 +16,18 @@ def test_stages_take_effect(spark, small_trace):
     assert sizes[0] >= sizes[1] > sizes[2] >= sizes[3] == sizes[4] > 0
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, small_trace)
     assert packed.select("doc_id").distinct().count() == sizes[4]
+
+
+def test_rows_without_or_with_repeated_ids_are_judged_one_by_one(spark, workdir):
+    passage = " ".join(f"b{n}" for n in range(30))
+    spark.createDataFrame([("item", passage)], "item_id string, text string").write.parquet(
+        f"{workdir}/benchmark.parquet")
+    copied, other = (" ".join(f"{w}{n}" for n in range(30)) for w in "cd")
+    rows = [(None, copied), (None, copied), (7, other), (7, other), (7, passage), (None, passage)]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(
+        f"{workdir}/documents.parquet")
+    docs = spark.read.parquet(f"{workdir}/documents.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, docs, workdir)
+    assert sorted(r.text for r in clean.collect()) == [copied, copied, other, other]
+    single = corpus_pipeline.drop_near_copies(spark, docs, workdir)
+    assert sorted(r.text for r in single.collect()) == [passage, copied, other]
