@@ -43,7 +43,8 @@ def _compare_cell(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Divergence of every source of the left block from every one of the right, in this cell.
 
     Rows without a word describe a source: its share of the words that it lacks, and how
-    many words the cell has in all.
+    many words are to be counted as such here. The first block of words counts all of the
+    language's words, and every block takes off those that it compares one by one.
     """
     _, left, right, _ = key
     about = rows[rows["word"].isna()].sort_values("source")
@@ -71,18 +72,17 @@ def _compare_cell(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     return pairs.assign(lang=key[0])[["lang", "source", "item", "value"]]
 
 
-def _pair_divergences(groups: DataFrame, used: DataFrame, word_blocks: DataFrame) -> DataFrame:
+def _pair_divergences(groups: DataFrame, used: DataFrame) -> DataFrame:
     """Divergence of each two sources of a language over all its kept words.
 
-    `groups` has the block of every source and how many blocks its language has,
-    `used` the shares of the words that a source has, `word_blocks` the size of every
-    block of words.
+    `groups` has the block of every source and how many blocks of sources and of words its
+    language has, `used` the shares of the words that a source has.
     """
-    about = groups.join(word_blocks, "lang", "left").select(
-        *GROUP, "block", "blocks", F.coalesce("word_block", F.lit(0)).alias("word_block"),
-        F.lit(None).cast("string").alias("word"),
-        F.when(F.col("kept") > 0, _share(F.lit(0), "total")).otherwise(0).alias("share"),
-        F.coalesce("words", F.lit(0)).alias("words"))
+    about = groups.withColumn("word_block", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.greatest("word_blocks", F.lit(1)) - 1))).select(
+            *GROUP, "block", "blocks", "word_block", F.lit(None).cast("string").alias("word"),
+            F.when(F.col("kept") > 0, _share(F.lit(0), "total")).otherwise(0).alias("share"),
+            F.when(F.col("word_block") == 0, F.col("kept")).otherwise(0).alias("words"))
     entries = used.select(*GROUP, "block", "blocks", "word_block", "word", "share",
                           F.lit(0).cast("long").alias("words"))
     # a block of sources meets every block of its language, itself included, once
@@ -129,9 +129,7 @@ def source_divergence(documents: DataFrame, text: str = "text") -> DataFrame:
     shares = used.join(groups, GROUP).select(
         *GROUP, "word", "block", "blocks", word_block, _share(F.col("times"), "total").alias("share"),
         _share(F.col("lang_times"), "lang_total").alias("lang_share"))
-    word_blocks = words.join(languages, "lang").groupBy("lang", word_block).agg(
-        F.count("*").alias("words"))
-    pairs = _pair_divergences(groups, shares, word_blocks)
+    pairs = _pair_divergences(groups, shares)
     apart = F.col("share") - F.col("lang_share")
     terms = shares.where(apart > 0).select(
         *GROUP, F.col("word").alias("item"), F.call_function(
