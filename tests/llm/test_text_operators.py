@@ -26,7 +26,9 @@ from tracelens.llm import (
     neighbours,
     packing,
     personal_data,
+    recent_values,
     similarity_join,
+    tables,
     token_counts,
     toxicity,
     word_model,
@@ -393,3 +395,39 @@ def test_empty_tables(no_documents):
     assert packing.pack_documents(no_documents, pieces).collect() == []
     assert credentials.find_secrets(no_documents).collect() == []
     assert personal_data.find_personal_data(no_documents).collect() == []
+
+
+# --- tables without what an operator looks for --------------------------------------------------
+
+def test_texts_without_near_copies_stay_apart(spark):
+    rows = [(n, " ".join(f"w{n}x{k}" for k in range(12))) for n in range(40)]
+    found = similarity_join.shingle_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == {n: (8, n) for n, _ in rows}
+
+
+@pytest.mark.parametrize("label,score", [(None, 0), (0, 0), (1, 1)])
+def test_labels_of_one_class_or_none(spark, odd_documents, label, score):
+    labelled = odd_documents.withColumn("toxic", F.lit(label).cast("int"))
+    models, weights = toxicity.fit_toxicity(labelled)
+    scored = toxicity.score_toxicity(odd_documents, models, weights).toPandas()["toxicity"]
+    assert len(scored) == odd_documents.count() and (abs(scored - score) < 0.45).all()
+
+
+def test_frequent_values_stay_and_others_go():
+    asked = []
+    values = recent_values.RecentValues(lambda key: asked.append(key) or key * 2, 5)
+    for n in range(100):
+        assert values["often"] == "oftenoften" and values[n] == 2 * n
+        assert len(values) + len(values.older) <= 10
+    assert asked.count("often") == 1
+
+
+def test_row_numbers_do_not_depend_on_file_splits(spark, workdir):
+    spark.range(20_000).selectExpr("id", "id as file_path").repartition(3).write.parquet(f"{workdir}/t")
+    readings = []
+    for size in ("4k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        numbered = tables.number_rows(spark.read.parquet(f"{workdir}/t"), "row")
+        readings.append({r.id: r.row for r in numbered.collect()})
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert readings[0] == readings[1] and len(set(readings[0].values())) == 20_000

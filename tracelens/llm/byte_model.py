@@ -26,7 +26,7 @@ from tracelens.llm.blocks import (
     score_blocks,
 )
 from tracelens.llm.hashing import HashedTable, mixed
-from tracelens.llm.tables import fold, read_table
+from tracelens.llm.tables import fold, number_rows, read_table
 from tracelens.llm.word_model import base_columns, word_scorer
 from tracelens.session import materialize
 
@@ -241,10 +241,8 @@ def text_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both models learn from nine tenths of the documents.
     """
-    # row numbers follow from the files alone, so every reading sees the same ones
-    documents = read_table(spark, data_dir, "documents").select(
-        "doc_id", "text", (fold(F.col("doc_id"), 10) != 0).alias("training"),
-        F.monotonically_increasing_id().alias("row"))
+    documents = number_rows(read_table(spark, data_dir, "documents").select("doc_id", "text"), "row")
+    documents = documents.withColumn("training", fold(F.col("doc_id"), 10) != 0)
     corpus = in_blocks(documents)
     by_words, words, known = word_scorer(corpus)
     scored = score_blocks(corpus, [by_words, byte_scorer(corpus)]).withColumns(

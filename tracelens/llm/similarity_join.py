@@ -42,6 +42,7 @@ SHINGLE_WORDS = 5
 SALT = 0x9E3779B97F4A7C15
 CHUNK_BYTES = 2 << 20  # text hashed at a time
 RANGE_SHINGLES = 2_000_000  # shingles that one task compares, on average
+DEALT_SHINGLES = 1_000_000  # shingles packed at a time, unless one text has more
 SCANNED_COST = 0.005  # of an entry of an inverted list, in shuffled rows
 BLOCK_TEXTS = 2_000  # texts of a neighbourhood that one task compares with as many others
 
@@ -105,10 +106,19 @@ def _deal(ranges: int):
         shingler = Shingler()
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            sets = list(shingler(batch.column(1).to_pylist()))
-            owners = np.repeat(np.arange(len(ids)), [len(s) for s in sets])
-            hashes = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-            yield pack_by_range(ids, owners, hashes, ranges)
+            sets, first, held = [], 0, 0
+            for own in shingler(batch.column(1).to_pylist()):
+                sets.append(own)
+                held += len(own)
+                if held > DEALT_SHINGLES:
+                    yield packed(ids[first:first + len(sets)], sets)
+                    sets, first, held = [], first + len(sets), 0
+            if sets:
+                yield packed(ids[first:], sets)
+
+    def packed(ids: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+        owners = np.repeat(np.arange(len(ids)), [len(own) for own in sets])
+        return pack_by_range(ids, owners, np.concatenate(sets), ranges)
     return deal
 
 
@@ -163,7 +173,9 @@ def _gather(key, packed: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
                 out["id"].append(text)
                 out["n"].append(n)
                 out["shingles"].append(ordered[a:b])
-    return pd.DataFrame(out)
+    # an empty list column would get a type of its own
+    return pd.DataFrame({name: pd.Series(values, dtype=object if name == "shingles" else np.int64)
+                         for name, values in out.items()})
 
 
 def _link_components(sizes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:

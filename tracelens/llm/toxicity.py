@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelens.llm.recent_values import RecentValues
 from tracelens.llm.tables import fold, read_table
 
 ORDER = 5  # characters of the longest counted sequence
@@ -27,8 +28,7 @@ DISCOUNT = 0.75
 TRAINING_TEXTS = 12_000  # bound of the labelled sample that the models are fitted on
 LETTERS = re.compile(r"[^\W\d_]+")
 TELLING_WORDS = 3
-CACHED_WORDS = 300_000
-SPLIT_CHARS = 4 << 20  # text split into words at a time
+CACHED_WORDS = 150_000  # in each of two generations of words whose ratios a task keeps
 
 
 class WordModels:
@@ -68,7 +68,7 @@ class WordModels:
             known = logs[cls].get(context + character)
             if known is not None:
                 return known
-            if context not in totals[cls]:
+            if not totals[cls].get(context):
                 return log_likelihood(cls, context[1:], character) if context \
                     else -math.log(alphabet)
             lower = log_likelihood(cls, context[1:], character) if context \
@@ -80,9 +80,9 @@ class WordModels:
             logs[cls][context + character] = out
             return out
 
-        for context in sorted({c for own in totals for c in own}, key=len):
+        for context in sorted({c for own in totals for c, total in own.items() if total}, key=len):
             weights = [math.log(DISCOUNT * len(counts[cls][context]) / totals[cls][context])
-                       if context in totals[cls] else 0.0 for cls in (0, 1)]
+                       if totals[cls].get(context) else 0.0 for cls in (0, 1)]
             self.backoff[context] = weights[1] - weights[0]
             for character in {x for cls in (0, 1) if context in totals[cls]
                               for x in counts[cls][context]}:
@@ -111,21 +111,18 @@ class TextFeatures:
     """Features of texts from their words' ratios; distinct words are looked up once."""
 
     def __init__(self, models: WordModels):
-        self.models, self.known = models, {}
+        self.models = models
+        self.known = RecentValues(self._word, CACHED_WORDS)
 
     def _word(self, raw: str) -> tuple[float, int]:
         parts = LETTERS.findall(raw.lower())
         return max(map(self.models.word_ratio, parts), default=0.0), sum(map(len, parts))
 
     def __call__(self, texts: list[str | None]) -> np.ndarray:
-        rows, known = [], self.known
+        rows = []
         for text in texts:
             words = text.split() if text else []
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            for raw in set(words).difference(known):
-                known[raw] = self._word(raw)
-            values = [known[raw] for raw in words]
+            values = list(map(self.known.__getitem__, words))
             top = sorted(values, reverse=True)[:TELLING_WORDS]
             top = [max(0.0, ratio) for ratio, _ in top] + [0.0] * (TELLING_WORDS - len(top))
             size = sum(n for _, n in values)
@@ -171,8 +168,8 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id") -> tuple[WordModels,
 
     Fitted on a sample of about `TRAINING_TEXTS` whole texts, chosen by a hash of
     the key. Three quarters of it fit the word models, the rest the weights. Rows
-    without a label are left out;
-    without both classes every text scores 0.5 or the share of the only class.
+    without a label are left out. Without any label every text scores 0; where all
+    labels are equal, every text scores near that label.
     """
     labelled = labelled.where(F.col("toxic").isin(0, 1)).select(
         "text", "toxic", F.xxhash64(key).alias("hash"))
@@ -184,6 +181,9 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id") -> tuple[WordModels,
     features = _with_features(sample.where(place >= share * 0.75), models)
     rows = features.select("toxic", "features").toPandas()
     matrix = np.array(rows["features"].tolist(), float).reshape(-1, 2 + TELLING_WORDS)
+    if not len(matrix):  # too few labels to fit weights: the only class, or none, decides
+        toxic = sample.agg(F.avg("toxic")).first()[0] or 0.0
+        return models, np.array([60.0 * toxic - 30.0, *[0.0] * (1 + TELLING_WORDS)])
     return models, fit_logistic(matrix, rows["toxic"].to_numpy(float))
 
 
@@ -201,8 +201,8 @@ def _with_features(texts: DataFrame, models: WordModels) -> DataFrame:
 
 
 def score_toxicity(documents: DataFrame, models: WordModels, weights: np.ndarray,
-                   text: str = "text") -> DataFrame:
-    """Add `toxicity`, 0 to 1: how likely the text is toxic. Null and empty texts are scored too."""
+                   text: str = "text", name: str = "toxicity") -> DataFrame:
+    """Add column `name`, 0 to 1: how likely the text is toxic. Null and empty texts are scored too."""
     shared = documents.sparkSession.sparkContext.broadcast(models)
 
     @F.pandas_udf("double")
@@ -212,7 +212,7 @@ def score_toxicity(documents: DataFrame, models: WordModels, weights: np.ndarray
             rows = features(batch.tolist())
             yield pd.Series(1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30))))
 
-    return documents.withColumn("toxicity", score(F.col(text)))
+    return documents.withColumn(name, score(F.col(text)))
 
 
 def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
