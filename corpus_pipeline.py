@@ -16,7 +16,7 @@ from tracelens.llm.credentials import find_secrets, redact_live_secrets
 from tracelens.llm.decontamination import find_benchmark_passages, is_contaminated
 from tracelens.llm.packing import TOKENIZER_FILE, pack_documents
 from tracelens.llm.similarity_join import shingle_groups
-from tracelens.llm.tables import read_table
+from tracelens.llm.tables import free_name, number_rows, read_table
 from tracelens.llm.toxicity import fit_toxicity, score_toxicity, training_rows
 from tracelens.session import materialize
 
@@ -24,29 +24,26 @@ from tracelens.session import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the word models, learnt from `labels`, do not call toxic."""
     models, weights = fit_toxicity(training_rows(docs, read_table(spark, data_dir, "labels")))
-    return score_toxicity(docs, models, weights).where("toxicity < 0.5").select(*docs.columns)
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a number per row, which follows from the stored table alone."""
-    return docs.withColumn("row_number", F.monotonically_increasing_id())
+    score = free_name(docs, "toxicity")
+    return score_toxicity(docs, models, weights, name=score).where(
+        F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first row of each group of near copies, whatever the ids of its documents."""
-    numbered = _numbered(docs)
-    copies = shingle_groups(numbered, "row_number").where(
-        "component_id != row_number").select("row_number")
-    return numbered.join(copies, "row_number", "left_anti").select(*docs.columns)
+    row = free_name(docs, "row_number")
+    numbered = number_rows(docs, row)
+    copies = shingle_groups(numbered, row).where(F.col("component_id") != F.col(row)).select(row)
+    return numbered.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which benchmark passages make up less than the tolerated share."""
-    numbered = _numbered(docs)
-    found = find_benchmark_passages(numbered, read_table(spark, data_dir, "benchmark"),
-                                    "row_number")
-    tainted = found.where(is_contaminated()).select("row_number")
-    return numbered.join(tainted, "row_number", "left_anti").select(*docs.columns)
+    row = free_name(docs, "row_number")
+    numbered = number_rows(docs, row)
+    found = find_benchmark_passages(numbered, read_table(spark, data_dir, "benchmark"), row)
+    tainted = found.where(is_contaminated()).select(row)
+    return numbered.join(tainted, row, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
