@@ -31,3 +31,19 @@ def test_rows_without_or_with_repeated_ids_are_judged_one_by_one(spark, workdir)
     assert sorted(r.text for r in clean.collect()) == [copied, copied, other, other]
     single = corpus_pipeline.drop_near_copies(spark, docs, workdir)
     assert sorted(r.text for r in single.collect()) == [passage, copied, other]
+
+
+def test_pipeline_without_documents_or_with_clashing_columns(spark, workdir):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{workdir}/labels.parquet")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(
+        f"{workdir}/benchmark.parquet")
+    schema = ("doc_id long, text string, lang string, source string, n_chars long, "
+              "row_number string, toxicity string")
+    rows = [(n, " ".join(f"w{n}x{k}" for k in range(12)), "en", "s", 1, "kept", "kept")
+            for n in range(5)]
+    for documents in (rows, []):
+        docs = spark.createDataFrame(documents, schema)
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, workdir)
+        assert {tuple(r)[5:] for r in docs.collect()} == {r[5:] for r in documents}
+        assert corpus_pipeline.STAGES[-1][1](spark, docs, workdir).count() == len(documents)
