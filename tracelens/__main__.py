@@ -20,6 +20,9 @@ JOB_MODULES = (
     "tracelens.plans.tasks",
     "tracelens.plans.disk",
     "tracelens.plans.usage",
+    "tracelens.plans.runs",
+    "tracelens.plans.load",
+    "tracelens.plans.prediction",
     "tracelens.plans.quality",
     "tracelens.plans.state",
     "tracelens.plans.models",

@@ -12,6 +12,7 @@ from tracelens.operators.rows import (
     filter_event_types,
     filter_present,
 )
+from tracelens.operators.scans import cut_sequences, scan
 from tracelens.operators.sequences import (
     classify_transitions,
     consecutive_pairs,
@@ -28,6 +29,7 @@ __all__ = [
     "classify_transitions",
     "cohort_means",
     "consecutive_pairs",
+    "cut_sequences",
     "drop_incomplete_rows",
     "filter_event_types",
     "filter_present",
@@ -35,6 +37,7 @@ __all__ = [
     "hot_keys",
     "nearest_rank_quantiles",
     "rate_table",
+    "scan",
     "sequence_bucket",
     "state_intervals",
     "time_in_state",
