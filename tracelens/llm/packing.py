@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracelens.llm.recent_values import RecentValues
 from tracelens.llm.tables import read_table
 from tracelens.session import materialize
 
@@ -30,10 +31,8 @@ MAX_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Token ids of words seen before, kept by each Python worker and emptied when full.
-_CACHED_WORDS = 250_000
-_SPLIT_BYTES = 2 << 20  # text split into words at a time
-_word_ids: dict[bytes, bytes] = {}
+CACHED_WORDS = 250_000  # in each of two generations of words whose token ids a task keeps
+SPLIT_BYTES = 2 << 20  # text split into words at a time
 
 # Byte-level vocabularies write printable Latin-1 characters as they are and number the
 # other bytes from 256 on.
@@ -60,42 +59,34 @@ class WordEncoder:
         self.model = self.tokenizer.model
         # lower-casing A-Z first leaves fewer distinct words
         self.ignores_case = "Lowercase" in str(json.loads(definition)["normalizer"])
-        self.marks = {mark: self._encode([mark])[0] for mark in (b",", b".")}
+        self.marks = {mark: self._encode(mark) for mark in (b",", b".")}
         probes = "a the zebra unbelievable été straße años ção".split()
-        self.direct = all(self._plain(word) == ids for word, ids in zip(
-            probes, self._encode([word.encode() for word in probes])))
+        self.direct = all(self._plain(word) == self._encode(word.encode()) for word in probes)
+        self.word_ids = RecentValues(self._ids_of, CACHED_WORDS)
 
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(
-            [word.decode("utf-8", "replace") for word in words], add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _encode(self, word: bytes) -> bytes:
+        encoding = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
     def _plain(self, word: str) -> bytes:
         if not word.isascii():  # byte-level vocabularies name every byte by a character
             word = word.encode().decode("latin-1").translate(BYTE_NAMES)
         return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Add the token ids of words to the cache."""
-        others = []
-        for word in words:
-            end = self.marks.get(word[-1:], b"")
-            plain = (word[:-1] if end else word).decode("utf-8", "replace")
-            if self.direct and plain.isalpha() and plain.islower() and (
-                    plain.isascii() or is_normalized("NFC", plain)):
-                _word_ids[word] = self._plain(plain) + end
-            else:
-                others.append(word)
-        for start in range(0, len(others), 10_000):
-            some = others[start:start + 10_000]
-            _word_ids.update(zip(some, self._encode(some)))
+    def _ids_of(self, word: bytes) -> bytes:
+        end = self.marks.get(word[-1:], b"")
+        plain = (word[:-1] if end else word).decode("utf-8", "replace")
+        if self.direct and plain.isalpha() and plain.islower() and (
+                plain.isascii() or is_normalized("NFC", plain)):
+            return self._plain(plain) + end
+        return self._encode(word)
 
     def __call__(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers, without an end token."""
         at = 0
         while at < len(texts):
             words, ends, volume = [], [0], 0
-            while at < len(texts) and volume < _SPLIT_BYTES:
+            while at < len(texts) and volume < SPLIT_BYTES:
                 text = texts[at] or b""
                 if self.ignores_case and b"<|" not in text:  # special tokens keep their case
                     text = text.lower()
@@ -103,11 +94,7 @@ class WordEncoder:
                 ends.append(len(words))
                 volume += len(text)
                 at += 1
-            if len(_word_ids) > _CACHED_WORDS:
-                _word_ids.clear()
-            ids = list(map(_word_ids.get, words))
-            self._learn({word for word, known in zip(words, ids) if known is None})
-            ids = [_word_ids[word] if known is None else known for word, known in zip(words, ids)]
+            ids = list(map(self.word_ids.__getitem__, words))
             for start, end in zip(ends, ends[1:]):
                 yield b"".join(ids[start:end])
 
