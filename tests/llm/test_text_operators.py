@@ -431,3 +431,22 @@ def test_row_numbers_do_not_depend_on_file_splits(spark, workdir):
         readings.append({r.id: r.row for r in numbered.collect()})
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert readings[0] == readings[1] and len(set(readings[0].values())) == 20_000
+
+
+def main_text_of(page):
+    table = np.array(html_text.LABELLED_BLOCKS, float)
+    return html_text.main_text(page, html_text.fit_tree(table[:, :-1], table[:, -1]))
+
+
+@pytest.mark.parametrize("element", ["<svg class='icon' />", "<iframe src=x/>", "<svg><path d='M0'/></svg>"])
+def test_text_goes_on_after_embedded_elements(element):
+    body = "Plain words of a long paragraph. " * 10
+    assert main_text_of(f"<article><p>{body}{element}</p><p>{body}</p></article>") == (body * 2).strip()
+
+
+@pytest.mark.parametrize("name", ["comment-list", "cookie-banner", "site-footer", "left_sidebar"])
+def test_compound_names_mark_furniture(name):
+    body = "Plain words of a long paragraph. " * 10
+    other = "Something else that readers or owners of the page have to say here. " * 2
+    page = f"<div class='page'><p>{body}</p><p>{body}</p></div><div class='{name}'><p>{other}</p></div>"
+    assert main_text_of(page) == (body * 2).strip()

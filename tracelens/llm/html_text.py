@@ -78,6 +78,13 @@ FURNITURE_WORDS = {
     "newsletter", "notice", "pagination", "popup", "promo", "related", "respond", "share",
     "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# These also mark furniture as part of a compound name, such as site-footer or comment-list,
+# unless the name only tells what a wrapper has, such as has-sidebar.
+COMPOUND_WORDS = {
+    "advert", "advertisement", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
+    "cookies", "footer", "masthead", "navbar", "newsletter", "sidebar",
+}
+DESCRIBING_WORDS = {"has", "is", "no", "not", "with", "without"}
 BLOCK_TAGS = FURNITURE_TAGS | ARTICLE_TAGS | {
     "address", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
     "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "head", "hr", "html",
@@ -90,7 +97,7 @@ SELF_CLOSING = {"p": BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt",
 VOID_TAGS = {"hr"}
 
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<skip>{SKIPPED})\b.*?(?:</(?P=skip)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:{SKIPPED})\b[^<>]*/>|<(?P<skip>{SKIPPED})\b.*?(?:</(?P=skip)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)"
     r"(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I)
@@ -99,6 +106,14 @@ ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 UNDISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 
 
+def _names_furniture(name: str) -> bool:
+    """Whether a single class, id or role stands for page furniture."""
+    if name in FURNITURE_WORDS:
+        return True
+    parts = re.split("[-_]+", name)
+    return parts[0] not in DESCRIBING_WORDS and not COMPOUND_WORDS.isdisjoint(parts)
+
+
 def _is_furniture(tag: str, attributes: str) -> bool:
     if tag in ("html", "body"):
         return False
@@ -106,7 +121,7 @@ def _is_furniture(tag: str, attributes: str) -> bool:
         return True
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
-        if name in ("class", "id", "role") and not FURNITURE_WORDS.isdisjoint(value.split()):
+        if name in ("class", "id", "role") and any(map(_names_furniture, value.split())):
             return True
         if name == "hidden" or name == "aria-hidden" and value == "true" \
                 or name == "style" and UNDISPLAYED.search(value):
