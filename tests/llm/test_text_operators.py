@@ -450,3 +450,12 @@ def test_compound_names_mark_furniture(name):
     other = "Something else that readers or owners of the page have to say here. " * 2
     page = f"<div class='page'><p>{body}</p><p>{body}</p></div><div class='{name}'><p>{other}</p></div>"
     assert main_text_of(page) == (body * 2).strip()
+
+
+@pytest.mark.parametrize("rows", [1, 10, 25, 60])
+def test_small_tables_give_as_many_neighbours_as_asked_for(spark, rows):
+    vectors = np.random.default_rng(rows).standard_normal((rows, 8))
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table).groupBy("query_id").count().collect()
+    assert {r["count"] for r in found} == ({min(20, rows - 1)} if rows > 1 else set())

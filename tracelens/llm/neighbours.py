@@ -170,7 +170,8 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, count: int = 20,
     if not len(points):
         return table.sparkSession.createDataFrame([], schema)
     shared = table.sparkSession.sparkContext.broadcast(Forest(points))
-    wanted = SEARCHED_SHARE * len(points)
+    # with so many rows over all trees, one tree's leaves alone hold enough different ones
+    wanted = max(SEARCHED_SHARE * len(points), TREES * (count + 1))
 
     @F.pandas_udf("array<int>")
     def leaves_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
