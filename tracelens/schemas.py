@@ -102,7 +102,7 @@ ORDERED_TABLES = ("machine_events", "job_events", "task_events")
 
 TASK_KEY = ("job_id", "task_index")
 
-# The fifteen measured usage values of a task_usage row.
+# The fourteen measured usage values of a task_usage row.
 USAGE_MEASURES = tuple(
     f.name for f in TASK_USAGE.fields if f.name not in (
         "start_time", "end_time", "job_id", "task_index", "machine_id", "aggregation_type")
