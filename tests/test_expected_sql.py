@@ -82,17 +82,14 @@ def test_every_sql_has_a_job():
     assert len(CASES) >= 50
 
 
-@pytest.mark.parametrize("listed", [100_000, 10], ids=["listed_hot_keys", "all_keys_cut"])
+@pytest.mark.parametrize("heavy", [2, 8], ids=["all_keys_shared_out", "some_keys_shared_out"])
 @pytest.mark.parametrize("name", ["eviction_probability", "task_event_pairs", "machine_downtime",
                                   "task_wait_times_by_class", "machine_state_intervals"])
-def test_hot_key_path_matches_sql(spark, trace, monkeypatch, listed, name):
+def test_hot_key_path_matches_sql(spark, trace, monkeypatch, heavy, name):
     from tracelens.operators import sequences
 
-    # Every key with a few rows counts as hot, so the bucketed path runs on real
-    # data; with a short list limit, every key is cut instead.
-    monkeypatch.setattr(sequences, "HEAVY_KEY_ROWS", 2)
+    # Keys with a few rows count as hot, so that their path runs on real data.
+    monkeypatch.setattr(sequences, "HEAVY_KEY_ROWS", heavy)
     monkeypatch.setattr(sequences, "HOT_KEY_SAMPLE", 1.0)
-    monkeypatch.setattr(sequences, "MAX_LISTED_HOT_KEYS", listed)
-    monkeypatch.setattr(sequences, "ROWS_PER_POSITION_BLOCK", 64)
     module = machines if name.startswith("machine") else tasks
     test_query_matches_expected_sql(spark, trace, module, name)

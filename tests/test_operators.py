@@ -43,28 +43,26 @@ def _brute_pairs(rows):
     return out
 
 
-@pytest.mark.parametrize("split,bucket,heavy", [
-    ("none", 1, 1), ("all", 1, 1), ("all", 37, 1), ("all", 10**6, 1), ("auto", 37, 100),
-    ("auto", 37, 10**9)])
+@pytest.mark.parametrize("sample,heavy", [(1.0, 1), (1.0, 40), (0.2, 100), (0.2, 10**9)])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_consecutive_pairs_match_sorted_python(spark, monkeypatch, split, bucket, heavy, seed):
-    monkeypatch.setattr(sequences, "ROWS_PER_POSITION_BLOCK", 16)
-    monkeypatch.setattr(sequences, "HOT_KEY_SAMPLE", 0.2)
+def test_consecutive_pairs_match_sorted_python(spark, monkeypatch, sample, heavy, seed):
+    monkeypatch.setattr(sequences, "HOT_KEY_SAMPLE", sample)
     rows = _random_events(seed)
     df = spark.createDataFrame(rows, POS_SCHEMA).repartition(5)
-    got = consecutive_pairs(df, ["k"], ["timestamp", "v"], split=split, bucket_micros=bucket,
-                            heavy_rows=heavy).collect()
+    got = consecutive_pairs(df, ["k"], ["timestamp", "v"], heavy_rows=heavy).collect()
     want = _brute_pairs(rows)
     assert len(got) == len(rows)
     for r in got:
         assert (r.prev_timestamp, r.prev_v, r.has_prev) == want[tuple(r.pos)]
 
 
-def test_consecutive_pairs_null_keys_form_one_sequence(spark):
+@pytest.mark.parametrize("heavy", [1, 10**9])
+def test_consecutive_pairs_null_keys_form_one_sequence(spark, monkeypatch, heavy):
+    monkeypatch.setattr(sequences, "HOT_KEY_SAMPLE", 1.0)
     rows = [(None, 5, 1, ("f", 0)), (None, 3, 2, ("f", 1)), (1, 3, 3, ("f", 2))]
     df = spark.createDataFrame(rows, POS_SCHEMA)
     got = {tuple(r.pos): (r.prev_v, r.has_prev)
-           for r in consecutive_pairs(df, ["k"], ["v"], split="all", bucket_micros=1).collect()}
+           for r in consecutive_pairs(df, ["k"], ["v"], heavy_rows=heavy).collect()}
     assert got[("f", 0)] == (2, True)
     assert got[("f", 1)] == (None, False)
     assert got[("f", 2)] == (None, False)
@@ -151,24 +149,8 @@ def test_cohort_means_keep_empty_cohorts(spark):
     assert got == {4: (2, 2.0), 2: (0, 0.0)}
 
 
-def test_sequence_bucket_is_monotone(spark):
-    rows = sorted(_random_events(4, 400), key=lambda r: (r[1], r[3]))
-    df = spark.createDataFrame(rows, POS_SCHEMA)
-    df = df.select("timestamp", "pos",
-                   sequences.sequence_bucket(df, "timestamp", "pos", 100).alias("b"))
-    ordered = df.orderBy("timestamp", "pos").select(F.to_json("b").alias("j"), "b").collect()
-    buckets = [r.b for r in ordered]
-    seen = []
-    for b in buckets:
-        if not seen or seen[-1] != b:
-            assert b not in seen, "a bucket must be one contiguous run"
-            seen.append(b)
-
-
 def test_hot_key_sample_finds_the_hot_key(spark):
     rows = _random_events(6, 2000)
     df = spark.createDataFrame(rows, POS_SCHEMA)
     hot = sequences.hot_keys(df, ["k"], heavy_rows=500, fraction=0.2).collect()
     assert [tuple(r._key) for r in hot] == [(7,)]
-    # About 1200 rows of key 7 over ~5000 time units: buckets of ~500 rows.
-    assert 500 <= hot[0]._width <= 5000

@@ -18,7 +18,6 @@ from tracelens.operators.sequences import (
     consecutive_pairs,
     first_per_key,
     hot_keys,
-    sequence_bucket,
     state_intervals,
     time_in_state,
 )
@@ -38,7 +37,6 @@ __all__ = [
     "nearest_rank_quantiles",
     "rate_table",
     "scan",
-    "sequence_bucket",
     "state_intervals",
     "time_in_state",
 ]

@@ -7,177 +7,79 @@ partition with the last event of the next.
 
 Skew. A window partitioned by the entity key puts a whole key into one task, so a
 key holding a third of all rows would run in one task. `consecutive_pairs`
-finds such keys from a small row sample and partitions their rows by (key, time
-bucket) instead, with each hot key's bucket width sized from the sample so a
-bucket holds about HEAVY_KEY_ROWS rows. Buckets are contiguous runs of the
-key's sequence, so the window is exact inside each bucket, and only the first
-row of each bucket needs its predecessor from the bucket before; that comes
-from a small hand-off table with one row per non-empty (key, bucket). Instants
-shared by many rows (0 = "before the window" and 2^63-1 = "after it") are split
-further by blocks of arrival position, which keeps them contiguous. Keys of
-ordinary size keep one plain window partition each, so they pay nothing for
-this beyond the sample.
+finds such keys from a small row sample and looks along their sequences with
+`operators.scans`, which shares rows out by where they are: a burst is cut as
+finely as a steady flow. Keys of ordinary size keep one plain window partition
+each, so they pay nothing for this beyond the sample.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tracelens.schemas import AFTER_WINDOW, BEFORE_WINDOW, MICROS_PER_HOUR
+from tracelens.operators.scans import CUT, cut_sequences, scan
+from tracelens.session import materialize
 from tracelens.sources.trace_tables import POSITION
 
-# Rows of one shared instant per position block (rows of the file, or one file
-# split for text logs); bounds a bucket made of rows sharing one timestamp.
-ROWS_PER_POSITION_BLOCK = 1 << 20
-# A key with more rows than this has its sequence cut into time buckets.
+# A key with more rows than this is shared out over several tasks.
 HEAVY_KEY_ROWS = 1 << 20
 # Share of rows sampled to find such keys.
 HOT_KEY_SAMPLE = 0.01
-# Largest number of hot keys broadcast as a list; beyond it every key is cut.
-MAX_LISTED_HOT_KEYS = 100_000
-
-
-def _position_block(df: DataFrame, pos_col: str) -> Column:
-    row_type = df.schema[pos_col].dataType["row"].dataType
-    if isinstance(row_type, T.StructType):
-        row_block = F.col(f"{pos_col}.row.block")
-    else:
-        row_block = F.floor(F.col(f"{pos_col}.row") / ROWS_PER_POSITION_BLOCK)
-    return F.struct(F.col(f"{pos_col}.file").alias("file"), row_block.alias("block"))
-
-
-def sequence_bucket(df: DataFrame, time_col: str, pos_col: str, bucket_micros) -> Column:
-    """A struct that is non-decreasing along (time, position) order.
-
-    Rows with equal buckets form a contiguous run of each key's sequence.
-    `bucket_micros` is the bucket width: a number, or a column when each key
-    has its own width.
-    """
-    ts = F.col(time_col)
-    width = bucket_micros if isinstance(bucket_micros, Column) else F.lit(float(bucket_micros))
-    major = F.floor(ts.cast("double") / width.cast("double"))
-    # Inside a major bucket, the "before" instant sorts first and "after" last.
-    instant_rank = (F.when(ts == BEFORE_WINDOW, F.lit(0))
-                    .when(ts == AFTER_WINDOW, F.lit(2)).otherwise(F.lit(1)))
-    block = F.when(ts.isin(BEFORE_WINDOW, AFTER_WINDOW), _position_block(df, pos_col))
-    return F.struct(major.alias("major"), instant_rank.alias("instant"), block.alias("block"))
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], heavy_rows: int | None = None,
-             fraction: float | None = None, time_col: str = "timestamp") -> DataFrame:
-    """Keys likely to hold more than `heavy_rows` rows, found from a row sample.
-
-    Returns `_key` (a struct of the key columns) and `_width`, a bucket width in
-    time units chosen so that a bucket of the key holds about `heavy_rows`
-    rows: the key's sampled time span times `heavy_rows` over its estimated row
-    count. Only the key and time columns are scanned, and only sampled rows are
-    counted. A key is listed when its sampled count reaches half its expected
-    share, so a key above `heavy_rows` is missed only with tiny probability; a
-    miss costs speed, never correctness.
+             fraction: float | None = None) -> DataFrame:
+    """Keys likely to hold more than `heavy_rows` rows, as `_key`, a struct of the key columns.
+
+    Only the key columns are scanned, and only sampled rows are counted. A key
+    is listed when its sampled count reaches half its expected share, so a key
+    above `heavy_rows` is missed only with tiny probability; a miss costs speed,
+    never correctness.
     """
     heavy_rows = HEAVY_KEY_ROWS if heavy_rows is None else heavy_rows
     fraction = HOT_KEY_SAMPLE if fraction is None else fraction
-    key = F.struct(*[F.col(k) for k in keys]).alias("_key")
-    ts = F.col(time_col)
-    inside = F.when(~ts.isin(BEFORE_WINDOW, AFTER_WINDOW), ts)
-    threshold = max(1.0, heavy_rows * fraction / 2)
-    sampled = df.select(key, ts).sample(fraction=fraction, seed=17)
-    counts = sampled.groupBy("_key").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(inside).alias("_lo"), F.max(inside).alias("_hi"))
-    span = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1.0)
-    width = F.floor(span * heavy_rows / (F.col("_n") / fraction))
-    return (counts.where(F.col("_n") >= threshold)
-            .select("_key", F.greatest(F.coalesce(width, F.lit(1.0)), F.lit(1.0))
-                    .cast("bigint").alias("_width")))
+    sampled = df.select(F.struct(*keys).alias("_key")).sample(fraction=fraction, seed=17)
+    return (sampled.groupBy("_key").count()
+            .where(F.col("count") >= max(1.0, heavy_rows * fraction / 2)).select("_key"))
 
 
 def consecutive_pairs(df: DataFrame, keys: Sequence[str], carry: Sequence[str], *,
                       time_col: str = "timestamp", pos_col: str = POSITION,
-                      prefix: str = "prev_", split: str = "auto",
-                      bucket_micros: int = MICROS_PER_HOUR,
-                      heavy_rows: int | None = None) -> DataFrame:
+                      prefix: str = "prev_", heavy_rows: int | None = None) -> DataFrame:
     """Attach to every row the `carry` columns of the previous row of its key.
 
     Order is `time_col`, then `pos_col`. Adds `<prefix><c>` for each carried
     column and `has_prev` (false on a key's first row, whose prev columns are
     NULL). One output row per input row; repeated rows pair with their copies.
+    Rows with a NULL in their key form a sequence like any other.
 
-    `split` chooses how keys are spread over tasks: "none" keeps each key in
-    one window partition; "all" cuts every key's sequence into time buckets;
-    "auto" (default) samples for keys above `heavy_rows` rows and cuts only
-    those, falling back to "all" when too many keys are hot to list them.
-    `heavy_rows` defaults to HEAVY_KEY_ROWS.
+    Keys above `heavy_rows` rows (`HEAVY_KEY_ROWS` by default) are written once,
+    sorted and cut into even shares.
     """
-    keys, carry = list(keys), list(carry)
-    heavy_rows = HEAVY_KEY_ROWS if heavy_rows is None else heavy_rows
-    order = [F.col(time_col).asc_nulls_first(), F.col(pos_col).asc_nulls_first()]
-    keyed = df.select("*", F.struct(*[F.col(k) for k in keys]).alias("_key"))
-    bucket = sequence_bucket(df, time_col, pos_col, bucket_micros)
-
-    hot = None
-    if split == "auto":
-        hot = hot_keys(df, keys, heavy_rows, time_col=time_col)
-        n_hot = hot.count()
-        if n_hot == 0:
-            split = "none"
-        elif n_hot > MAX_LISTED_HOT_KEYS:
-            split, hot = "all", None
-
-    if split == "none":
-        w = Window.partitionBy("_key").orderBy(*order)
-        return keyed.select(
-            *df.columns,
-            *[F.lag(c).over(w).alias(prefix + c) for c in carry],
-            F.lag(F.lit(True)).over(w).isNotNull().alias("has_prev"),
-        )
-
-    if hot is not None:
-        # At most MAX_LISTED_HOT_KEYS keys: broadcast is safe, checked above.
-        # Each hot key is cut with its own width, about heavy_rows rows a bucket.
-        marked = keyed.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "_key", "left")
-        own_bucket = sequence_bucket(df, time_col, pos_col, F.col("_width"))
-        bucketed = marked.select(*df.columns, "_key",
-                                 F.when(F.col("_hot"), own_bucket).alias("_bucket"),
-                                 F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot"))
-    else:
-        bucketed = keyed.select("*", bucket.alias("_bucket"), F.lit(True).alias("_hot"))
-
-    w = Window.partitionBy("_key", "_bucket").orderBy(*order)
-    inner = bucketed.select(
-        "*",
-        *[F.lag(c).over(w).alias(f"_in_{c}") for c in carry],
-        F.lag(F.lit(True)).over(w).isNull().alias("_head"),
-    )
-
-    # The last row of every bucket of a split key, handed on to the key's next
-    # bucket. An aggregate, so each task reduces its rows before the shuffle;
-    # a key has one row per non-empty bucket, its rows over the bucket size.
-    tails = bucketed.where("_hot").groupBy("_key", "_bucket").agg(
-        F.max_by(F.struct(*[F.col(c) for c in carry]),
-                 F.struct(F.col(time_col), F.col(pos_col))).alias("_tail"))
-    per_key = Window.partitionBy("_key").orderBy("_bucket")
-    handoff = (tails.select("_key", F.lead("_bucket").over(per_key).alias("_bucket"), "_tail")
-               .where(F.col("_bucket").isNotNull()))
-
-    # The window output is already partitioned by (_key, _bucket), so this join
-    # only moves the handoff rows.
-    joined = inner.join(handoff, ["_key", "_bucket"], "left")
-    head = F.col("_head")
-    return joined.select(
-        *df.columns,
-        *[F.when(head, F.col(f"_tail.{c}")).otherwise(F.col(f"_in_{c}")).alias(prefix + c)
-          for c in carry],
-        F.when(head, F.col("_tail").isNotNull()).otherwise(F.lit(True)).alias("has_prev"),
-    )
+    keys, order = list(keys), [time_col, pos_col]
+    previous = F.struct(*carry)
+    rows = df.withColumn("_key", F.struct(*keys))
+    hot = hot_keys(df, keys, heavy_rows)
+    busy = None
+    if not hot.isEmpty():
+        # written, so that both joins below see the same keys
+        hot = materialize(hot, "busy-keys")
+        cut = cut_sequences(rows.join(hot, "_key", "left_semi").drop("_key"), keys, order)
+        busy = scan(cut, keys, order, earlier={"_previous": previous}).drop(CUT)
+        rows = rows.join(hot, "_key", "left_anti")
+    paired = rows.withColumn(
+        "_previous", F.lag(previous).over(Window.partitionBy("_key").orderBy(*order))).drop("_key")
+    if busy is not None:
+        paired = paired.unionByName(busy)
+    return paired.select(*df.columns, *(F.col("_previous")[c].alias(prefix + c) for c in carry),
+                         F.col("_previous").isNotNull().alias("has_prev"))
 
 
 def state_intervals(df: DataFrame, keys: Sequence[str], *, state_col: str = "event_type",
-                    time_col: str = "timestamp", extra: Sequence[str] = (),
-                    split: str = "auto") -> DataFrame:
+                    time_col: str = "timestamp", extra: Sequence[str] = ()) -> DataFrame:
     """Intervals between consecutive events of each key.
 
     One row per consecutive pair: `keys`, `state` (the earlier row's
@@ -186,7 +88,7 @@ def state_intervals(df: DataFrame, keys: Sequence[str], *, state_col: str = "eve
     taken from the earlier row. The open interval after the last row is dropped.
     """
     carry = [time_col, state_col, *extra]
-    pairs = consecutive_pairs(df, keys, carry, time_col=time_col, split=split)
+    pairs = consecutive_pairs(df, keys, carry, time_col=time_col)
     duration = (F.col(time_col).cast("decimal(20,0)")
                 - F.col(f"prev_{time_col}").cast("decimal(20,0)"))
     return pairs.where("has_prev").select(
