@@ -180,6 +180,39 @@ def test_secrets_and_who_has_them(spark):
     assert clean[3] == rows[3][1] and clean[4] is None and clean[5] == ""
 
 
+def test_long_lists_of_secrets_are_replaced_whole(spark):
+    # made-up hashes and assignments that overlap them, with letters of two bytes between
+    rng = random.Random(5)
+    hashes = ["%064x" % rng.getrandbits(256) for _ in range(300)]
+    text = "é ".join(("token=" if n % 3 == 0 else "") + h for n, h in enumerate(hashes))
+    docs = spark.createDataFrame([(1, "a", text), (2, "a", None), (3, "a", "é" * 9000)],
+                                 "doc_id long, source string, text string")
+    secrets = credentials.find_secrets(docs)
+    found = {r.doc_id: r.secrets for r in secrets.collect()}
+    assert [text[s.start:s.end] for s in found[1] if s.kind == "hex"] == hashes
+    assert [s.start for s in found[1] if s.kind == "assign"] == [
+        m.start() for m in re.finditer("token=", text)]
+    assert found[2] == found[3] == []
+    clean = {r.doc_id: r.text for r in credentials.redact_live_secrets(docs, secrets).collect()}
+    assert clean == {1: "é ".join(["[SECRET]"] * 300), 2: None, 3: "é" * 9000}
+
+
+def test_personal_data_in_long_texts_is_found_like_in_short_ones():
+    field = personal_data.SpanField().fit(personal_data.labelled_examples())
+    # made-up numbers, in one long stretch of words with digits
+    line = "7 10.0.0.254 call (017) 555-7713 99\n"
+    many = 1500
+    base, more = personal_data.personal_data(line * many, field)
+    one_base, one_more = personal_data.personal_data(line, field)
+    assert one_more
+
+    def repeated(spans):
+        return sorted((kind, a + n * len(line), b + n * len(line))
+                      for kind, a, b in spans for n in range(many))
+
+    assert sorted(base) == repeated(one_base) and sorted(more) == repeated(one_more)
+
+
 def test_personal_data_patterns_and_field(spark):
     # Made-up addresses and numbers.
     texts = ["mail bob.k@example.com, host 10.1.2.3", "call (212) 555 0199 today", None, "",
@@ -360,6 +393,21 @@ def test_neighbours_recall_and_unusable_vectors(spark):
     assert neighbours.nearest_neighbours(table.where("vec_id > 2000"), table).collect() == []
 
 
+def test_blocks_are_judged_by_length_and_neighbours():
+    table = np.array(html_text.LABELLED_BLOCKS, float)
+    tree = html_text.fit_tree(table[:, :-1], table[:, -1])
+    assert (html_text.classify(tree, table[:, :-1]) == table[:, -1]).all()
+    menu = "<ul><li><a href=a>Home</a><li><a href=b>All news</a></ul>"
+    story = "<p>" + "the river rose again last night " * 9
+    page = (f"<div>{menu}<div>Signed in as guest</div>{menu}</div>"
+            f"<div><h2>High water</h2>{story}{story}</div><div>{menu}<div>All rights kept</div></div>")
+    assert html_text.main_text(page, tree) == " ".join(
+        ["High water", *("the river rose again last night " * 18).split()])
+    # inside an article the same short lines are text
+    article = f"<article><p>Signed in as guest{menu}{story}</article>"
+    assert html_text.main_text(article, tree).startswith("Signed in as guest Home All news the")
+
+
 def test_main_text_of_pages(spark):
     article = ("<article><h1>A &amp; B</h1><p>First  long<br>paragraph <b>of</b> text.<p>So."
                "<div class='comments'>nice post</div></article>")

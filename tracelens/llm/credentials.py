@@ -8,6 +8,8 @@ looks like a live credential. Everything here is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,30 +30,44 @@ BASE_KINDS = ("assign", "access", "hex")
 EXAMPLE_OWNERS = 3
 
 SPANS = "array<struct<start:long,kind_order:int,kind:string,end:long,hash:string>>"
+# Characters of a text that are looked through to take a piece out of it.
+CHUNK = 4096
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each number with all before it; each step doubles how far back it looks."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+
+    def look_back(sums: Column, step: Column) -> Column:
+        reach = F.pow(F.lit(2), step).cast("int")
+        return F.transform(sums, lambda value, at: F.when(
+            at >= reach, combine(value, F.get(sums, at - reach))).otherwise(value))
+
+    return F.aggregate(steps, values, look_back)
 
 
 def _spans_of_kind(text: Column, order: int, kind: str) -> Column:
     """Spans of one kind: positions follow from the text pieces between the matches."""
     pattern, group, least = PATTERNS[kind]
     parts = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
+        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    none = F.from_json(F.lit("[]"), SPANS)
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("kind_order"),
-                        F.lit(kind).alias("kind"), end.alias("end"),
-                        F.sha2(part["value"], 256).alias("hash"))
-        wanted = F.length(part["value"]) >= least  # null after the last match
-        return F.struct(end.alias("at"), F.when(wanted, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+    def place(parts: Column) -> Column:
+        ends = _running(F.transform(parts, lambda part: (
+            part["gap"] + F.coalesce(part["match"], F.lit(0))).cast("long")), Column.__add__)
+        placed = F.arrays_zip(parts.alias("part"), ends.alias("end"))
+        # the value is null after the last match
+        wanted = F.filter(placed, lambda p: F.length(p["part"]["value"]) >= least)
+        return F.transform(wanted, lambda p: F.struct(
+            (p["end"] - p["part"]["match"]).alias("start"), F.lit(order).alias("kind_order"),
+            F.lit(kind).alias("kind"), p["end"].alias("end"),
+            F.sha2(p["part"]["value"], 256).alias("hash")))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")),
-                        step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    # an array of one, so that the text is searched once
+    found = F.get(F.transform(F.array(parts), place), F.lit(0))
+    return F.when(text.rlike(pattern), found).otherwise(F.from_json(F.lit("[]"), SPANS))
 
 
 def candidate_spans(text: Column) -> Column:
@@ -99,22 +115,27 @@ def redact_live_secrets(documents: DataFrame, secrets: DataFrame, repository: st
                     lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
         .alias("_live")).where(F.size("_live") > 0).dropDuplicates(["_repository", "_text_hash"])
 
-    def step(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]  # else it overlaps what is already replaced
-        between = F.substring(F.col(text), (state["at"] + 1).cast("int"),
-                              (span["start"] - state["at"]).cast("int"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(apart, F.concat(state["out"], between, F.lit(mark)))
-                        .otherwise(state["out"]).alias("out"))
-
-    clean = F.aggregate(
-        "_live", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), step,
-        lambda state: F.concat(state["out"], F.substring(
-            F.col(text), (state["at"] + 1).cast("int"), F.length(text))))
+    chunks = F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+
+    def clean(chunks: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            first, last = (F.floor(at / CHUNK).cast("int") for at in (start, end))
+            around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+            return F.substring(around, (start % CHUNK + 1).cast("int"), (end - start).cast("int"))
+
+        # up to where the text is replaced before each span, and after the last
+        done = _running(F.concat(F.array(F.lit(0).cast("long")), F.transform(
+            "_live", lambda span: span["end"])), F.greatest)
+        parts = F.arrays_zip(done.alias("done"), F.col("_live").alias("span"))
+        return F.array_join(F.transform(parts, lambda part: F.when(
+            part["span"].isNull(), piece(part["done"], F.length(text).cast("long"))).when(
+            part["span"]["start"] >= part["done"],
+            F.concat(piece(part["done"], part["span"]["start"]), F.lit(mark))).otherwise("")), "")
+
     joined = documents.join(live, F.col(repository).eqNullSafe(F.col("_repository"))
                             & (F.xxhash64(text) == F.col("_text_hash")), "left")
-    return joined.withColumn(text, F.when(F.col("_live").isNull(), F.col(text)).otherwise(clean)
-                             ).select(*documents.columns)
+    return joined.withColumn(text, F.when(F.col("_live").isNull(), F.col(text)).otherwise(
+        F.get(F.transform(F.array(chunks), clean), F.lit(0)))).select(*documents.columns)
 
 
 def _listed(spans: Column) -> Column:

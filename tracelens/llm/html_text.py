@@ -37,6 +37,14 @@ LABELLED_BLOCKS = [
     (5, 1.0, 30, 0.0, 25, 0.0, 0, 1, 1),
     (30, 0.3, 1, 1.0, 5, 1.0, 0, 1, 1),
     (12, 0.0, 0, 0.0, 7, 0.1, 0, 1, 1),
+    # its short lines and links beside links, as in lists of sources
+    (5, 0.0, 3, 1.0, 2, 1.0, 0, 1, 1),
+    (7, 0.0, 4, 1.0, 0, 0.0, 0, 1, 1),
+    (6, 0.0, 5, 0.0, 3, 1.0, 0, 1, 1),
+    (3, 1.0, 2, 1.0, 4, 1.0, 0, 1, 1),
+    (4, 1.0, 6, 0.0, 3, 1.0, 0, 1, 1),
+    (12, 0.1, 2, 1.0, 5, 0.0, 0, 1, 1),
+    (2, 0.0, 7, 0.8, 9, 0.7, 0, 1, 1),
     # furniture inside an article: share bars, adverts, forms, comments
     (4, 1.0, 60, 0.0, 70, 0.0, 1, 1, 0),
     (18, 0.0, 60, 0.0, 50, 0.0, 1, 1, 0),
@@ -64,6 +72,18 @@ LABELLED_BLOCKS = [
     (12, 0.9, 2, 1.0, 4, 0.8, 0, 0, 0),
     (20, 0.7, 60, 0.0, 9, 1.0, 0, 0, 0),
     (4, 1.0, 120, 0.0, 5, 0.0, 0, 0, 0),
+    # there, a short text is a heading or a remark beside long text, but belongs
+    # to a menu, a login line or a legal notice beside links or other short texts
+    (4, 0.0, 3, 1.0, 80, 0.0, 0, 0, 1),
+    (9, 0.0, 45, 0.0, 2, 1.0, 0, 0, 1),
+    (3, 0.0, 35, 0.0, 42, 0.1, 0, 0, 1),
+    (5, 0.0, 2, 1.0, 1, 1.0, 0, 0, 0),
+    (7, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0),
+    (4, 0.0, 6, 0.8, 9, 0.7, 0, 0, 0),
+    (9, 0.0, 4, 1.0, 2, 1.0, 0, 0, 0),
+    (2, 0.0, 1, 1.0, 3, 1.0, 0, 0, 0),
+    (11, 0.1, 5, 1.0, 3, 1.0, 0, 0, 0),
+    (6, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0),
 ]
 
 # Elements whose content is never text of the page.
@@ -207,7 +227,7 @@ def block_features(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray
                             words[2:], density[2:], place])
 
 
-def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5):
+def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 8):
     """Binary decision tree by Gini impurity: (feature, cut, low branch, high branch) or a label."""
     share = labels.mean()
     if depth == 0 or share in (0.0, 1.0):

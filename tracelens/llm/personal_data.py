@@ -11,6 +11,7 @@ code; what the patterns found always stays.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,9 @@ from tracelens.llm.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_ATOMS = 16  # longest candidate span, in atoms
+MAX_CHARS = 254  # and in characters: no mail address may be longer
+CUE_CHARS = 12  # characters before a span in which its cue word stands
+ATOMS_AT_ONCE = 2000  # first atoms of the candidate spans that are scored together
 
 EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
@@ -142,6 +146,11 @@ def span_features(span: str, before: str, after: str, cue: str) -> list[float]:
     ]
 
 
+def _atoms(text: str) -> list[tuple[int, int]]:
+    """Starts and ends of the words, white spaces and other characters of a text."""
+    return [found.span() for found in ATOM.finditer(text)]
+
+
 class SpanField:
     """A semi-Markov conditional random field over atoms of text.
 
@@ -153,43 +162,43 @@ class SpanField:
         self.weights = weights
 
     @staticmethod
-    def candidates(text: str, cue: str = "") -> tuple[list, int, list, list]:
-        """Atoms' starts, their number, candidate spans (first atom, last + 1), their features."""
-        atoms = [(m.start(), m.end()) for m in ATOM.finditer(text)]
+    def candidates(text: str, atoms: list[tuple[int, int]], low: int = 0,
+                   high: int | None = None) -> tuple[list, list]:
+        """Candidate spans (first atom, last + 1) that start at atoms low to high, and features."""
         spans, features = [], []
-        for first, (start, _) in enumerate(atoms):
+        for first in range(low, len(atoms) if high is None else min(high, len(atoms))):
+            start = atoms[first][0]
             if not (text[start].isalnum() or text[start] in "+("):
-                if text[start].isspace():
-                    cue = cue if first else ""
                 continue
-            word = cue
+            word = ""
             if first >= 2:
-                previous = text[:start].rstrip(" :.=\n\t")[-12:].lower()
-                word = re.split(r"[^\w-]", previous)[-1]
+                before = text[max(0, start - 2 * CUE_CHARS):start].rstrip(" :.=\n\t")
+                word = re.split(r"[^\w-]", before[-CUE_CHARS:].lower())[-1]
             for last in range(first, min(first + MAX_ATOMS, len(atoms))):
                 end = atoms[last][1]
+                if end - start > MAX_CHARS:
+                    break
                 if not text[end - 1].isalnum() or not MARKED.search(text, start, end):
                     continue
-                if end - start > 80:
-                    break
                 spans.append((first, last + 1))
                 features.append(span_features(
                     text[start:end], text[max(0, start - 2):start], text[end:end + 2], word))
-        return atoms, len(atoms), spans, features
+        return spans, features
 
     def fit(self, examples: list[tuple[str, list[tuple[int, int, int]]]],
             steps: int = 200, rate: float = 0.5, decay: float = 0.003) -> SpanField:
         """Maximise the labelled spans' log-likelihood by gradient steps."""
         prepared = []
         for text, labels in examples:
-            atoms, n, spans, features = self.candidates(text)
+            atoms = _atoms(text)
+            spans, features = self.candidates(text, atoms)
             matrix = np.array(features, float).reshape(len(spans), -1)
             wanted = np.zeros((len(spans), len(KINDS)))
             for kind, start, end in labels:
                 wanted[spans.index(next((a, b) for a, b in spans if atoms[a][0] == start
                                         and atoms[b - 1][1] == end)), kind] = 1
             if len(spans):
-                prepared.append((n, np.array(spans), matrix, wanted))
+                prepared.append((len(atoms), np.array(spans), matrix, wanted))
         self.weights = np.zeros((prepared[0][2].shape[1], len(KINDS)))
         squares = np.full_like(self.weights, 1e-6)
         for _ in range(steps):
@@ -217,23 +226,28 @@ class SpanField:
         around = ahead[spans[:, 0]] + behind[spans[:, 1]] - ahead[n]
         return np.exp(scores + around[:, None])
 
-    def decode(self, text: str, cue: str = "") -> list[tuple[int, int, int]]:
+    def decode(self, text: str) -> list[tuple[int, int, int]]:
         """The best labelling's spans: (kind number, start, end)."""
-        atoms, n, spans, features = self.candidates(text, cue)
-        if not spans:
+        atoms = _atoms(text)
+        n = len(atoms)
+        ending: dict[int, list[tuple[int, int, float]]] = {}  # first atom, kind, score
+        for low in range(0, n, ATOMS_AT_ONCE):
+            spans, features = self.candidates(text, atoms, low, low + ATOMS_AT_ONCE)
+            if spans:
+                scores = np.array(features, float) @ self.weights
+                tops = scores.max(axis=1)
+                for number in np.flatnonzero(tops > 0).tolist():
+                    first, last = spans[number]
+                    ending.setdefault(last, []).append(
+                        (first, int(scores[number].argmax()), float(tops[number])))
+        if not ending:
             return []
-        scores = np.array(features, float) @ self.weights
-        kinds, tops = scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()
-        ending: dict[int, list[int]] = {}
-        for number, (_, last) in enumerate(spans):
-            if tops[number] > 0:
-                ending.setdefault(last, []).append(number)
         best, chosen = [0.0], [None]
         for at in range(1, n + 1):
             score, pick = best[-1], None
-            for number in ending.get(at, ()):
-                if best[spans[number][0]] + tops[number] > score:
-                    score, pick = best[spans[number][0]] + tops[number], number
+            for first, kind, top in ending.get(at, ()):
+                if best[first] + top > score:
+                    score, pick = best[first] + top, (first, kind)
             best.append(score)
             chosen.append(pick)
         found, at = [], n
@@ -241,8 +255,8 @@ class SpanField:
             if chosen[at] is None:
                 at -= 1
             else:
-                first, last = spans[chosen[at]]
-                found.append((kinds[chosen[at]], atoms[first][0], atoms[last - 1][1]))
+                first, kind = chosen[at]
+                found.append((kind, atoms[first][0], atoms[at - 1][1]))
                 at = first
         return found[::-1]
 
@@ -287,17 +301,25 @@ def personal_data(text: str | None, field: SpanField) -> tuple[list, list]:
     if not text:
         return [], []
     base = pattern_spans(text)
-    taken = sorted((start, end) for _, start, end in base)
+    starts, ends = [], []  # what the patterns cover, in order and without overlaps
+    for start, end in sorted((start, end) for _, start, end in base):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     more = []
     for start, end in _stretches(text):
         if start + 8 > end:
             continue  # too short for anything but what the patterns find
-        if any(a <= start and end <= b + 1 for a, b in taken):
+        near = bisect_right(starts, start) - 1
+        if near >= 0 and end <= ends[near] + 1:
             continue
-        lead = text[max(0, start - 12):start]
+        lead = text[max(0, start - CUE_CHARS):start]
         for kind, a, b in field.decode(lead + text[start:end]):
             a, b = a + start - len(lead), b + start - len(lead)
-            if a >= start and not any(x < b and a < y for x, y in taken):
+            near = bisect_right(ends, a)  # the first that ends behind a
+            if a >= start and (near == len(ends) or starts[near] >= b):
                 more.append((kind, a, b))
     return base, more
 
