@@ -57,6 +57,16 @@ LABELLED_BLOCKS = [
     (40, 0.0, 3, 1.0, 90, 0.0, 1, 0, 0),
     (12, 0.0, 8, 0.0, 0, 0.0, 1, 0, 0),
     (70, 0.02, 55, 0.0, 0, 0.0, 1, 0, 0),
+    # teasers, comments and notices there read like text, short or long
+    (8, 0.0, 45, 0.0, 3, 1.0, 1, 0, 0),
+    (12, 0.0, 70, 0.0, 0, 0.0, 1, 0, 0),
+    (5, 0.0, 30, 0.0, 6, 0.0, 1, 0, 0),
+    (4, 0.0, 0, 0.0, 0, 0.0, 1, 0, 0),
+    (6, 0.0, 2, 0.0, 30, 0.0, 1, 0, 0),
+    (30, 0.0, 50, 0.0, 60, 0.0, 1, 0, 0),
+    (45, 0.1, 20, 0.0, 70, 0.0, 1, 0, 0),
+    (26, 0.0, 9, 0.0, 33, 0.1, 1, 0, 0),
+    (55, 0.0, 2, 1.0, 40, 0.0, 1, 0, 0),
     # pages without an article element: long text with few links is the text
     (50, 0.0, 8, 0.0, 65, 0.0, 0, 0, 1),
     (65, 0.05, 50, 0.0, 40, 0.0, 0, 0, 1),
@@ -65,6 +75,8 @@ LABELLED_BLOCKS = [
     (8, 0.0, 2, 1.0, 50, 0.0, 0, 0, 1),
     (6, 0.0, 70, 0.0, 55, 0.0, 0, 0, 1),
     (25, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
+    (45, 0.0, 1, 1.0, 2, 1.0, 0, 0, 1),
+    (28, 0.05, 2, 1.0, 3, 1.0, 0, 0, 1),
     (4, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
     (2, 1.0, 0, 0.0, 3, 1.0, 0, 0, 0),
     (3, 1.0, 2, 1.0, 8, 0.0, 0, 0, 0),
@@ -84,6 +96,12 @@ LABELLED_BLOCKS = [
     (2, 0.0, 1, 1.0, 3, 1.0, 0, 0, 0),
     (11, 0.1, 5, 1.0, 3, 1.0, 0, 0, 0),
     (6, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0),
+    # and links right before or after long text are still no part of it
+    (1, 1.0, 54, 0.0, 2, 1.0, 0, 0, 0),
+    (2, 1.0, 30, 0.0, 0, 0.0, 0, 0, 0),
+    (1, 1.0, 70, 0.1, 1, 1.0, 0, 0, 0),
+    (2, 1.0, 1, 1.0, 60, 0.0, 0, 0, 0),
+    (3, 1.0, 48, 0.0, 52, 0.0, 0, 0, 0),
 ]
 
 # Elements whose content is never text of the page.
