@@ -6,7 +6,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tracelens.operators import aggregates, sequences
 from tracelens.operators.aggregates import approx_quantiles, nearest_rank_quantiles
