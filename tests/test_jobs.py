@@ -132,11 +132,11 @@ def test_late_rows_match_running_max(spark, monkeypatch, small_trace):
 def test_state_merge_in_two_batches_equals_one(spark, odd_trace, workdir):
     te = read_log(spark, table_path(odd_trace, "task_events"), "task_events")
     one = state.task_state_table(spark, f"{workdir}/one")
-    one.merge(te, "all")
+    one.merge(te, 0)
     two = state.task_state_table(spark, f"{workdir}/two")
-    two.merge(te.where(F.col("pos.row") % 2 == 0), "even")
-    two.merge(te.where(F.col("pos.row") % 2 == 1), "odd")
-    assert two.merge(te.where(F.col("pos.row") % 2 == 1), "odd") is False
+    two.merge(te.where(F.col("pos.row") % 2 == 0), 0)
+    two.merge(te.where(F.col("pos.row") % 2 == 1), 1)
+    two.merge(te.where(F.col("pos.row") % 2 == 1), 1)  # a replay
     a = state.task_state_view(one)
     b = state.task_state_view(two)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -68,35 +68,17 @@ def test_command_line_lists_every_job():
     assert all(callable(j) for j in jobs.values())
 
 
-def test_versioned_table_finds_newest_commit_by_probing(spark, workdir):
-    from tracelens.sources.versioned_table import VersionedTable
-
-    table = VersionedTable(spark, f"{workdir}/t", ordered_ids=True)
-    for batch in range(6):
-        assert table.commit(spark.range(batch + 1), str(batch))
-    assert not table.commit(spark.range(1), "3")
-    fresh = VersionedTable(spark, f"{workdir}/t", ordered_ids=True)
-    assert fresh.latest_version() == 6
-    assert fresh.applied("5") and not fresh.applied("6")
-    assert fresh.latest().count() == 6
-    assert [v for v, _ in fresh.all_commits()] == [1, 2, 3, 4, 5, 6]
-
-
-def test_versioned_table_with_free_form_batch_ids(spark, workdir):
-    from tracelens.sources.versioned_table import VersionedTable
-
-    table = VersionedTable(spark, f"{workdir}/u")
-    assert table.commit(spark.range(2), "/data/trace/a.parquet")
-    assert table.commit(spark.range(3), "/data/trace/b.parquet")
-    assert not table.commit(spark.range(9), "/data/trace/a.parquet")
-    fresh = VersionedTable(spark, f"{workdir}/u")
-    assert fresh.applied("/data/trace/b.parquet") and not fresh.applied("c")
-    assert fresh.latest_version() == 2 and fresh.latest().count() == 3
-    # A batch marker whose version never got its commit marker does not count.
-    stray = spark.range(1).selectExpr("3 AS version", "'c' AS batch_id")
-    stray.coalesce(1).write.json(fresh._batch_marker("c"))
-    assert not fresh.applied("c")
-    assert fresh.commit(spark.range(4), "c") and fresh.applied("c")
+def test_a_replayed_batch_replaces_its_own_rows(spark, workdir):
+    from tracelens.sources.batches import read_batches, write_batch
+
+    path = f"{workdir}/batches"
+    assert read_batches(spark, path, "id bigint").collect() == []
+    for batch in (0, 1, 10, 1):
+        write_batch(spark.range(batch, batch + 2), path, batch)
+    write_batch(spark.range(0), path, 10)
+    stored = read_batches(spark, path, "id bigint")
+    assert stored.columns == ["id"]
+    assert sorted(row.id for row in stored.collect()) == [0, 1, 1, 2]
 
 
 def test_command_line_runs_a_job(small_trace, workdir, spark):

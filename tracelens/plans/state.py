@@ -1,12 +1,9 @@
 """Current-state tables kept by merging event logs: one row per machine or task.
 
-A state table is a folder of key-hash buckets with a ledger of commits. Each
-merge folds a batch of events into the buckets it touches and commits, with the
-batch's id, which version now holds every bucket; a batch whose id is already
-committed is skipped, so re-running a job or replaying a micro-batch after a
-failure never applies rows twice. Merging keeps,
-per key, the values of the row latest by (timestamp, arrival position), so the
-same rows merged again leave every state column as it was.
+A merge reduces a batch of events to one row per key and stores it as a partition of its
+own; merging the same batch again replaces that partition. The current state of a key is its
+latest row over all batches by (timestamp, arrival position), so neither the order of the
+batches nor rows merged twice change it.
 """
 
 from __future__ import annotations
@@ -16,91 +13,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.operators.rows import literal_rows
 from tracelens.schemas import TASK_KEY, MachineEvent
-from tracelens.sources.versioned_table import VersionedTable
+from tracelens.sources.batches import write_batch
+from tracelens.sources.trace_tables import POSITION
 
 
 class LatestStateTable:
-    """A keyed table with one row per key: its latest values and row count.
-
-    Rows are spread over `buckets` buckets by a hash of the key. A merge reads
-    and rewrites only the buckets its batch touches; each commit records which
-    version holds every bucket, so untouched buckets are carried forward by
-    reference and a micro-batch of a few keys rewrites a few buckets, not the
-    whole table.
-    """
+    """A keyed table with one row per key: its latest values and row count."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 values: Sequence[str], order: Sequence[str] = ("timestamp", "pos"),
-                 buckets: int = 64, ordered_ids: bool = False):
+                 values: Sequence[str], order: Sequence[str] = ("timestamp", POSITION)):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.ledger = VersionedTable(spark, f"{self.path}/_ledger", ordered_ids=ordered_ids)
+        self.path = path
         self.keys = list(keys)
         self.values = list(values)
         self.order = list(order)
-        self.buckets = buckets
-
-    def applied(self, batch_id: str) -> bool:
-        return self.ledger.applied(batch_id)
-
-    def _bucket_versions(self, commits=None) -> dict[int, int]:
-        latest = self.ledger.latest(commits)
-        if latest is None:
-            return {}
-        return {int(r.bucket): int(r.version) for r in latest.collect()}
-
-    def _bucket_paths(self, versions: dict[int, int]) -> list[str]:
-        return [f"{self.path}/v={v:08d}/bucket={b}" for b, v in sorted(versions.items())]
-
-    def _read_buckets(self, versions: dict[int, int]) -> DataFrame | None:
-        if not versions:
-            return None
-        return self.spark.read.parquet(*self._bucket_paths(versions))
-
-    def _reduce(self, updates: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        return updates.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*self.values), F.struct(*self.order)).alias("_values"),
-            F.max(F.struct(*self.order)).alias("_order"),
-            F.count(F.lit(1)).alias("_n")).withColumn("bucket", bucket)
-
-    def merge(self, updates: DataFrame, batch_id: str) -> bool:
-        """Fold `updates` into the table; returns False if `batch_id` was applied before."""
-        commits = self.ledger.commits()
-        if self.ledger.applied(batch_id, commits):
-            return False
-        # Used twice (bucket list, then the merge); kept so the batch is reduced once.
-        batch = self._reduce(updates).persist()
-        touched = sorted(int(r.bucket) for r in batch.select("bucket").distinct().collect())
-        versions = self._bucket_versions(commits)
-        version = self.ledger.latest_version(commits) + 1
-        old = self._read_buckets({b: versions[b] for b in touched if b in versions})
-        merged = batch
-        if old is not None:
-            merged = old.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
-                                    .cast("int")).unionByName(batch)
-            merged = merged.groupBy(*self.keys, "bucket").agg(
-                F.max_by("_values", "_order").alias("_values"),
-                F.max("_order").alias("_order"),
-                F.sum("_n").alias("_n"))
-        # One file per touched bucket: rows of a bucket meet in one task.
-        (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{self.path}/v={version:08d}"))
-        versions.update({b: version for b in touched})
-        batch.unpersist()
-        pointer = literal_rows(self.spark, [("bucket", "int"), ("version", "int")],
-                               sorted(versions.items()))
-        return self.ledger.commit(pointer, batch_id, commits)
+
+    def merge(self, updates: DataFrame, batch: int) -> None:
+        """Fold a batch of events into the table, in place of an earlier try of the same batch."""
+        write_batch(updates.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*self.values), F.struct(*self.order)).alias("latest"),
+            F.max(F.struct(*self.order)).alias("place"),
+            F.count("*").alias("n_events")), self.path, batch)
 
     def read(self) -> DataFrame:
         """The current table: keys, the latest values and the number of rows merged."""
-        snap = self._read_buckets(self._bucket_versions())
-        if snap is None:
-            raise ValueError(f"no committed state under {self.path}")
-        return snap.select(*self.keys, *[F.col(f"_values.{v}").alias(v) for v in self.values],
-                           F.col("_n").alias("n_events"))
+        state = self.spark.read.parquet(self.path).groupBy(*self.keys).agg(
+            F.max_by("latest", "place").alias("latest"), F.sum("n_events").alias("n_events"))
+        return state.select(*self.keys, *(F.col("latest")[name].alias(name) for name in self.values),
+                            "n_events")
 
 
 MACHINE_STATE_VALUES = ["timestamp", "event_type", "platform_id", "capacity_cpu", "capacity_mem"]
@@ -111,11 +52,8 @@ def machine_state_table(spark: SparkSession, path: str) -> LatestStateTable:
     return LatestStateTable(spark, path, ["machine_id"], MACHINE_STATE_VALUES)
 
 
-def task_state_table(spark: SparkSession, path: str, *,
-                     ordered_ids: bool = False) -> LatestStateTable:
-    """Task state keyed by (job_id, task_index); `ordered_ids` for micro-batch ids."""
-    return LatestStateTable(spark, path, list(TASK_KEY), TASK_STATE_VALUES,
-                            ordered_ids=ordered_ids)
+def task_state_table(spark: SparkSession, path: str) -> LatestStateTable:
+    return LatestStateTable(spark, path, TASK_KEY, TASK_STATE_VALUES)
 
 
 def machine_state_view(table: LatestStateTable) -> DataFrame:
@@ -135,30 +73,28 @@ def task_state_view(table: LatestStateTable) -> DataFrame:
 def machine_state_upsert_job(spark: SparkSession, trace_dir: str) -> DataFrame:
     """Merge the machine log into a fresh state table, then merge it again.
 
-    The second merge uses another batch id, so it really folds the same rows in
-    again; the table must come out unchanged.
+    The second merge is another batch, so it really folds the same rows in again; the
+    table's states stay as they are.
     """
     from tracelens.session import new_output_dir
     from tracelens.sources.trace_tables import read_log, table_path
 
-    src = table_path(trace_dir, "machine_events")
     table = machine_state_table(spark, new_output_dir(spark, "machine_state"))
-    events = read_log(spark, src, "machine_events")
-    table.merge(events, f"{src}#1")
-    table.merge(events, f"{src}#2")
+    events = read_log(spark, table_path(trace_dir, "machine_events"), "machine_events")
+    table.merge(events, 0)
+    table.merge(events, 1)
     return machine_state_view(table)
 
 
 def task_latest_state_job(spark: SparkSession, trace_dir: str) -> DataFrame:
-    """Merge the task log into a fresh state table; re-applying the batch is a no-op."""
+    """Merge the task log into a fresh state table; merging the batch again changes nothing."""
     from tracelens.session import new_output_dir
     from tracelens.sources.trace_tables import read_log, table_path
 
-    src = table_path(trace_dir, "task_events")
     table = task_state_table(spark, new_output_dir(spark, "task_state"))
-    events = read_log(spark, src, "task_events")
-    table.merge(events, src)
-    table.merge(events, src)
+    events = read_log(spark, table_path(trace_dir, "task_events"), "task_events")
+    table.merge(events, 0)
+    table.merge(events, 0)
     return task_state_view(table)
 
 

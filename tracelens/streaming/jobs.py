@@ -3,10 +3,9 @@
 Logs arrive as Parquet files in a folder; each micro-batch takes the next file(s)
 in arrival order. Every job checkpoints its progress (and any operator state)
 under `<out_dir>/_checkpoint`, so running it again with the same `out_dir`
-resumes where it stopped. Sinks are idempotent per micro-batch id: results are
-committed to versioned tables with a ledger of applied batch ids, or written to
-partitions named by the batch, so a batch replayed after a failure is never
-counted twice. No row is dropped for arriving late: there is no watermark, and a
+resumes where it stopped. Every micro-batch writes to partitions named by its id,
+so a batch replayed after a failure replaces what it wrote before and is never
+counted twice; results are aggregates over these partitions. No row is dropped for arriving late: there is no watermark, and a
 late row takes its place by timestamp among its key's stored events. All work
 runs as Spark DataFrame jobs; no Python runs per key or per row.
 
@@ -16,18 +15,16 @@ processed (an available-now trigger) and returns the result table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import floor_div, format_duration, percentage
-from tracelens.operators.rows import literal_rows
 from tracelens.operators.sequences import consecutive_pairs, time_in_state
 from tracelens.plans.state import task_state_table, task_state_view
 from tracelens.plans.tasks import eviction_probability_by
 from tracelens.schemas import MICROS_PER_HOUR, ORDERED_TABLES, SCHEMAS, TASK_KEY, MachineEvent
+from tracelens.sources.batches import read_batches, write_batch
 from tracelens.sources.trace_tables import POSITION, position_column, with_seq
-from tracelens.sources.versioned_table import VersionedTable, is_missing_path
 
 
 def read_log_stream(spark: SparkSession, source: str, table: str, *, file_glob: str | None = None,
@@ -50,24 +47,12 @@ def read_log_stream(spark: SparkSession, source: str, table: str, *, file_glob:
     return df
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> None:
-    query = (stream.writeStream.foreachBatch(sink).outputMode(output_mode)
+def _run(stream: DataFrame, sink, checkpoint: str) -> None:
+    query = (stream.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def _fold(table: VersionedTable, delta: DataFrame, keys: list[str], sums: list[str],
-          batch_id: int) -> None:
-    """Add a batch's per-key sums into the table's latest version."""
-    commits = table.commits()
-    if table.applied(str(batch_id), commits):
-        return
-    old = table.latest(commits)
-    both = delta if old is None else old.unionByName(delta)
-    table.commit(both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]), str(batch_id),
-                 commits)
-
-
 # Streaming class counts ------------------------------------------------------
 
 
@@ -76,18 +61,16 @@ def stream_class_counts(spark: SparkSession, job_source: str, task_source: str,
     """Running count of job and task event rows per scheduling class."""
     jobs = read_log_stream(spark, job_source, "job_events", file_glob=job_glob)
     tasks = read_log_stream(spark, task_source, "task_events", file_glob=task_glob)
-    counts = (jobs.select("scheduling_class").unionByName(tasks.select("scheduling_class"))
-              .groupBy("scheduling_class").agg(F.count(F.lit(1)).alias("n_events")))
-    table = VersionedTable(spark, f"{out_dir}/class_counts", ordered_ids=True)
+    classes = jobs.select("scheduling_class").unionByName(tasks.select("scheduling_class"))
+    counts = f"{out_dir}/class_counts"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch, str(batch_id))
+        write_batch(batch.groupBy("scheduling_class").agg(F.count("*").alias("n_events")),
+                    counts, batch_id)
 
-    _run(counts, sink, f"{out_dir}/_checkpoint", "complete")
-    latest = table.latest()
-    if latest is None:
-        return literal_rows(spark, [("scheduling_class", "int"), ("n_events", "bigint")], [])
-    return latest
+    _run(classes, sink, f"{out_dir}/_checkpoint")
+    return read_batches(spark, counts, "scheduling_class int, n_events bigint").groupBy(
+        "scheduling_class").agg(F.sum("n_events").alias("n_events"))
 
 
 # Per-key event state shared by the eviction and downtime streams -------------
@@ -98,21 +81,21 @@ EVENT_STORE_BUCKETS = 64
 
 
 def _stream_by_key(spark: SparkSession, events: DataFrame, keys: list[str], out_dir: str,
-                   measure, groups: list[str], sums: list[str]) -> VersionedTable:
+                   measure, groups: list[str], sums: list[str]) -> str:
     """Keep `sum over keys of measure(key's events)` exact as events stream in.
 
     `measure(df)` is a batch analysis returning `groups` + `sums` columns whose
     value is a sum over keys. Each micro-batch appends its events to an event
     store partitioned by (key-hash bucket, batch id), then reruns `measure` on
-    the affected keys' events before and after the batch, and adds the
-    difference to a small totals table. A late event therefore takes its place
-    by timestamp, and everything runs as ordinary Spark jobs. The store
-    partition of a batch is overwritten on replay, earlier batches are read
-    by id, and the totals carry a batch-id ledger, so a replayed batch is
-    neither lost nor counted twice.
+    the affected keys' events before and after the batch, and stores the
+    difference. A late event therefore takes its place by timestamp, and
+    everything runs as ordinary Spark jobs. A replayed batch sees the same
+    earlier batches and replaces its own events and difference, so it is
+    neither lost nor counted twice. Returns the path of the differences
+    (see `sources.batches`), whose sums are the totals.
     """
     store = f"{out_dir}/events"
-    totals = VersionedTable(spark, f"{out_dir}/totals", ordered_ids=True)
+    changes = f"{out_dir}/changes"
     key = F.struct(*[F.col(k) for k in keys])
     bucket = F.pmod(F.xxhash64(*keys), F.lit(EVENT_STORE_BUCKETS)).cast("int")
 
@@ -120,8 +103,6 @@ def _stream_by_key(spark: SparkSession, events: DataFrame, keys: list[str], out_
         return df.select(*groups, *[(-F.col(c)).alias(c) for c in sums])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if totals.applied(str(batch_id)):
-            return
         # Cut by ranges of (bucket, key): as many tasks write as the data calls for,
         # and each file covers a narrow key range.
         (batch.withColumn("bucket", bucket).withColumn("batch_id", F.lit(batch_id))
@@ -138,11 +119,11 @@ def _stream_by_key(spark: SparkSession, events: DataFrame, keys: list[str], out_
         old = (earlier.withColumn("_key", key).join(affected, "_key", "left_semi")
                .drop("_key", "bucket", "batch_id"))
         new = old.unionByName(current.drop("bucket", "batch_id"))
-        delta = measure(new).unionByName(negate(measure(old)))
-        _fold(totals, delta, groups, sums, batch_id)
+        change = measure(new).unionByName(negate(measure(old)))
+        write_batch(change.groupBy(*groups).agg(*(F.sum(c).alias(c) for c in sums)), changes, batch_id)
 
-    _run(events, sink, f"{out_dir}/_checkpoint", "append")
-    return totals
+    _run(events, sink, f"{out_dir}/_checkpoint")
+    return changes
 
 
 def stream_eviction_probability(spark: SparkSession, source: str, out_dir: str, *,
@@ -160,15 +141,15 @@ def stream_eviction_probability(spark: SparkSession, source: str, out_dir: str,
         return eviction_probability_by(df, "scheduling_class").select(
             "scheduling_class", "n_evicted", "n_not_evicted")
 
-    totals = _stream_by_key(spark, events, list(TASK_KEY), out_dir, measure,
-                            ["scheduling_class"], ["n_evicted", "n_not_evicted"]).latest()
-    if totals is None:
-        totals = literal_rows(spark, [("scheduling_class", "int"), ("n_evicted", "bigint"),
-                                      ("n_not_evicted", "bigint")], [])
+    counts = ["n_evicted", "n_not_evicted"]
+    changes = _stream_by_key(spark, events, list(TASK_KEY), out_dir, measure,
+                             ["scheduling_class"], counts)
+    totals = read_batches(
+        spark, changes, "scheduling_class int, n_evicted bigint, n_not_evicted bigint").groupBy(
+            "scheduling_class").agg(*(F.sum(c).alias(c) for c in counts))
     total = F.col("n_evicted") + F.col("n_not_evicted")
     return totals.select(
-        "scheduling_class", F.col("n_evicted").cast("bigint").alias("n_evicted"),
-        F.col("n_not_evicted").cast("bigint").alias("n_not_evicted"),
+        "scheduling_class", *counts,
         F.when(total == 0, F.lit(0.0)).otherwise(F.col("n_evicted") / total).alias("probability"))
 
 
@@ -184,16 +165,13 @@ def stream_machine_downtime(spark: SparkSession, source: str, out_dir: str, *,
 
     def measure(df: DataFrame) -> DataFrame:
         pairs = consecutive_pairs(df, ["machine_id"], ["timestamp", "event_type"])
-        return time_in_state(pairs, [MachineEvent.REMOVE]).select(
-            F.lit(0).alias("_k"), "time_running", "time_down")
-
-    totals = _stream_by_key(spark, events, ["machine_id"], out_dir, measure,
-                            ["_k"], ["time_running", "time_down"]).latest()
-    if totals is None:
-        totals = literal_rows(spark, [("_k", "int"), ("time_running", "decimal(38,0)"),
-                                      ("time_down", "decimal(38,0)")], [(0, 0, 0)])
-    totals = totals.select(F.col("time_running").cast("decimal(38,0)").alias("time_running"),
-                           F.col("time_down").cast("decimal(38,0)").alias("time_down"))
+        return time_in_state(pairs, [MachineEvent.REMOVE])
+
+    times = ["time_running", "time_down"]
+    changes = _stream_by_key(spark, events, ["machine_id"], out_dir, measure, [], times)
+    totals = read_batches(
+        spark, changes, "time_running decimal(38,0), time_down decimal(38,0)").agg(
+            *(F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,0)").alias(c) for c in times))
     return totals.select(
         "time_running", "time_down",
         percentage(F.col("time_down"), F.col("time_running") + F.col("time_down")).alias("pct_lost"),
@@ -242,18 +220,9 @@ def stream_hourly_usage(spark: SparkSession, source: str, out_dir: str, *,
         (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(results_path))
 
-    _run(usage, sink, f"{out_dir}/_checkpoint", "append")
-    try:
-        result = spark.read.parquet(results_path)
-    except AnalysisException as error:
-        if not is_missing_path(error):
-            raise
-        return literal_rows(spark, [("hour", "bigint"), ("n_windows", "bigint"),
-                                    ("n_tasks", "bigint"), ("cpu_seconds", "double"),
-                                    ("mean_memory", "double")], [])
-    return result.select(
-        F.col("hour").cast("bigint").alias("hour"), F.col("n_windows").cast("bigint"),
-        F.col("n_tasks").cast("bigint"), "cpu_seconds", "mean_memory")
+    _run(usage, sink, f"{out_dir}/_checkpoint")
+    return read_batches(spark, results_path, "hour bigint, n_windows bigint, n_tasks bigint, "
+                        "cpu_seconds double, mean_memory double").drop("day")
 
 
 # Task events ingest and task state -------------------------------------------
@@ -275,9 +244,9 @@ def stream_task_events_ingest(spark: SparkSession, source: str, out_dir: str, *,
     cols = SCHEMAS["task_events"].fieldNames()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:010d}")
+        write_batch(batch, table_path, batch_id)
 
-    _run(events, sink, f"{out_dir}/_checkpoint", "append")
+    _run(events, sink, f"{out_dir}/_checkpoint")
     return with_seq(spark.read.parquet(table_path).select(*cols, POSITION))
 
 
@@ -285,16 +254,16 @@ def stream_task_state_upsert(spark: SparkSession, source: str, out_dir: str, *,
                              file_glob: str | None = None) -> DataFrame:
     """Merge each micro-batch of task events into a table keyed by task.
 
-    A late row with an earlier timestamp never replaces a newer state, and the
-    batch-id ledger keeps n_events exact across restarts.
+    A late row with an earlier timestamp never replaces a newer state, and a
+    replayed batch replaces its own partition, which keeps n_events exact.
     """
     events = read_log_stream(spark, source, "task_events", file_glob=file_glob)
-    table = task_state_table(spark, f"{out_dir}/task_state", ordered_ids=True)
+    table = task_state_table(spark, f"{out_dir}/task_state")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, str(batch_id))
+        table.merge(batch, batch_id)
 
-    _run(events, sink, f"{out_dir}/_checkpoint", "append")
+    _run(events, sink, f"{out_dir}/_checkpoint")
     return task_state_view(table)
 
 
