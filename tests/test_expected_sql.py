@@ -13,9 +13,21 @@ import os
 import duckdb
 import pytest
 
-from tracelens.plans import disk, ingest, load, machines, quality, runs, state, tasks, usage
-
-MODULES = [machines, tasks, disk, usage, runs, load, quality, state, ingest]
+from tracelens.plans import (
+    disk,
+    ingest,
+    load,
+    machines,
+    programs,
+    quality,
+    reliability,
+    runs,
+    state,
+    tasks,
+    usage,
+)
+
+MODULES = [machines, tasks, disk, usage, runs, load, reliability, programs, quality, state, ingest]
 # Jobs that write to the shared folder are covered too; they are just slower.
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_")]

@@ -22,6 +22,8 @@ JOB_MODULES = (
     "tracelens.plans.usage",
     "tracelens.plans.runs",
     "tracelens.plans.load",
+    "tracelens.plans.reliability",
+    "tracelens.plans.programs",
     "tracelens.plans.prediction",
     "tracelens.plans.quality",
     "tracelens.plans.state",

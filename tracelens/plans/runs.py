@@ -50,6 +50,23 @@ def _if_end(*columns: str) -> Column:
     return F.when(F.col("event_type").isin(ENDS), F.struct(*columns))
 
 
+def task_runs(task_events: DataFrame) -> DataFrame:
+    """One row per run: where and in which class it started, and when and how it ended.
+
+    `end_time` and `end_event_type` are NULL for a run without an end event.
+    """
+    order = ["timestamp", "pos"]
+    cut = cut_sequences(
+        task_events.select(*KEY, *order, "machine_id", "event_type", "scheduling_class"), KEY, order)
+    starts = F.col("event_type").isin(STARTS)
+    rows = scan(cut, KEY, order,
+                earlier={"running": F.when(starts, True).when(F.col("event_type").isin(ENDS), False)},
+                later={"ended": _if_end("timestamp", "event_type")})
+    return rows.where(starts & ~F.coalesce("running", F.lit(False))).select(
+        *KEY, "machine_id", "scheduling_class", F.col("timestamp").alias("start_time"),
+        F.col("ended.timestamp").alias("end_time"), F.col("ended.event_type").alias("end_event_type"))
+
+
 def run_usage(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
     """Per run of a task: its times and outcome, measured CPU time and disk against the request.
 
