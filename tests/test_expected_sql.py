@@ -25,9 +25,12 @@ from tracelens.plans import (
     state,
     tasks,
     usage,
+    warehouse,
 )
+from tracelens.streaming import jobs as streaming
 
-MODULES = [machines, tasks, disk, usage, runs, load, reliability, programs, quality, state, ingest]
+MODULES = [machines, tasks, disk, usage, runs, load, reliability, programs, quality, state,
+           ingest, warehouse, streaming]
 # Jobs that write to the shared folder are covered too; they are just slower.
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_")]

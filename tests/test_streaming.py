@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracelens.plans import machines, state, tasks, usage
+from tracelens.schemas import SCHEMAS
 from tracelens.sources.trace_tables import read_log, table_path
 from tracelens.streaming import jobs
 
@@ -141,6 +142,30 @@ def test_task_state_upsert_resume(spark, odd_trace, staged, workdir):
     assert _same(got.select(*want.columns), want)
 
 
+def test_disk_alerts_resume_and_follow_late_requests(spark, workdir):
+    source, out = f"{workdir}/source", f"{workdir}/out"
+
+    def arrive(table, part, columns, rows):
+        schema = SCHEMAS[table]
+        filled = [tuple(dict(zip(columns, row)).get(name) for name in schema.fieldNames()) for row in rows]
+        spark.createDataFrame(filled, schema).coalesce(1).write.parquet(f"{source}/{table}/part={part}")
+
+    def alerts():
+        found = jobs.stream_disk_alerts(spark, f"{source}/task_events", f"{source}/task_usage", out)
+        return sorted(tuple(row) for row in found.collect())
+
+    request = ("job_id", "task_index", "resource_req_disk")
+    use = ("job_id", "task_index", "start_time", "mean_local_disk_space_used")
+    arrive("task_usage", 0, use, [(1, 0, 20, 0.5), (1, 0, 10, 0.3), (2, 0, 5, 0.1), (3, 0, 5, None)])
+    arrive("task_events", 0, request, [(2, 0, 0.0), (3, 0, 0.0)])
+    assert alerts() == [(2, 0, 0.0, 5, 1, 0.1)]
+    arrive("task_events", 1, request, [(1, 0, 0.2), (1, 0, None)])
+    assert alerts() == [(1, 0, 0.2, 10, 2, 0.5), (2, 0, 0.0, 5, 1, 0.1)]
+    arrive("task_events", 2, request, [(1, 0, 0.4), (2, 0, 0.1)])
+    arrive("task_usage", 1, use, [(1, 0, 15, 0.5)])
+    assert alerts() == [(1, 0, 0.4, 15, 2, 0.5)] == alerts()
+
+
 def test_task_events_ingest_several_files_per_batch(spark, odd_trace, staged, workdir):
     source = f"{workdir}/source"
     _arrive(spark, odd_trace, "task_events", staged, source, CHUNKS)

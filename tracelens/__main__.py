@@ -22,6 +22,7 @@ JOB_MODULES = (
     "tracelens.plans.usage",
     "tracelens.plans.runs",
     "tracelens.plans.load",
+    "tracelens.plans.warehouse",
     "tracelens.plans.reliability",
     "tracelens.plans.programs",
     "tracelens.plans.prediction",

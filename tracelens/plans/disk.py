@@ -17,7 +17,7 @@ from tracelens.functions.columns import format_fixed, safe_ratio
 from tracelens.operators.aggregates import approx_quantiles, cohort_means, nearest_rank_quantiles
 from tracelens.operators.rows import filter_event_types, filter_present
 from tracelens.plans.common import on_trace
-from tracelens.schemas import TASK_KEY, TaskEvent
+from tracelens.schemas import MICROS_PER_HOUR, TASK_KEY, TaskEvent
 
 KEY = list(TASK_KEY)
 FINISH, EVICT = int(TaskEvent.FINISH), int(TaskEvent.EVICT)
@@ -212,6 +212,29 @@ def usage_without_task_events(task_usage: DataFrame, task_events: DataFrame) ->
     return counts.join(task_events.select(*KEY).distinct(), KEY, "left_anti")
 
 
+def disk_growth_forecast(task_usage: DataFrame, task_events: DataFrame) -> DataFrame:
+    """Per task and machine: how fast local disk use grows, and when it passes the request.
+
+    Growth is the slope of the least-squares line through the distinct measurements. Hours left
+    are 0 where the last value has reached the request, and NULL where use does not grow.
+    """
+    place = [*KEY, "machine_id"]
+    points = task_usage.select(*place, "end_time", F.col("mean_local_disk_space_used").alias("used")).where(
+        F.col("used").isNotNull()).distinct()
+    slope = F.regr_slope("used", F.col("end_time") / MICROS_PER_HOUR)
+    growth = F.when(F.min("end_time") < F.max("end_time"),
+                    F.when(F.abs(slope) <= 1e-9, F.lit(0.0)).otherwise(slope))
+    lines = points.groupBy(*place).agg(
+        F.count("*").alias("n_points"), F.max(F.struct("end_time", "used"))["used"].alias("last_used"),
+        growth.alias("growth_per_hour"))
+    requests = task_events.groupBy(*KEY).agg(F.max("resource_req_disk").alias("requested"))
+    left = F.col("requested") - F.col("last_used")
+    return lines.join(requests, KEY, "left").select(
+        *place, "n_points", "last_used", "growth_per_hour", "requested",
+        F.when(left <= 0, F.lit(0.0)).when(F.col("growth_per_hour") > 0, left / F.col("growth_per_hour"))
+        .alias("hours_left"))
+
+
 max_disk_request_per_task_job = on_trace(max_disk_request_per_task, "task_events", ordered=False)
 peak_disk_usage_per_task_job = on_trace(peak_disk_usage_per_task, "task_usage", ordered=False)
 task_disk_ratios_job = on_trace(task_disk_ratios, "task_events", "task_usage", ordered=False)
@@ -226,9 +249,23 @@ cpu_memory_usage_ratio_job = on_trace(cpu_memory_usage_ratio, "task_events", "ta
 top_disk_overusers_job = on_trace(top_disk_overusers, "task_events", "task_usage", ordered=False)
 finished_tasks_without_usage_job = on_trace(finished_tasks_without_usage, "task_events", "task_usage", ordered=False)
 usage_without_task_events_job = on_trace(usage_without_task_events, "task_usage", "task_events", ordered=False)
+disk_growth_forecast_job = on_trace(disk_growth_forecast, "task_usage", "task_events", ordered=False)
 
 
 # Expected-result SQL (DuckDB) over views named after the logs.
+DISK_GROWTH_FORECAST_SQL = """
+WITH p AS (SELECT DISTINCT job_id, task_index, machine_id, end_time, mean_local_disk_space_used AS used
+           FROM task_usage WHERE mean_local_disk_space_used IS NOT NULL),
+l AS (SELECT job_id, task_index, machine_id, count(*) AS n_points, max((end_time, used))[2] AS last_used,
+             CASE WHEN count(DISTINCT end_time) > 1 THEN regr_slope(used, end_time / 3.6e9) END AS slope
+      FROM p GROUP BY ALL),
+g AS (SELECT *, CASE WHEN abs(slope) <= 1e-9 THEN 0 ELSE slope END AS growth_per_hour FROM l),
+r AS (SELECT job_id, task_index, max(resource_req_disk) AS requested FROM task_events GROUP BY ALL)
+SELECT job_id, task_index, machine_id, n_points, last_used, growth_per_hour, requested,
+       CASE WHEN last_used >= requested THEN 0 WHEN growth_per_hour > 0
+            THEN (requested - last_used) / growth_per_hour END AS hours_left
+FROM g LEFT JOIN r USING (job_id, task_index)"""
+
 MAX_DISK_REQUEST_PER_TASK_SQL = """
 SELECT job_id, task_index, event_type, max(resource_req_disk) AS max_req_disk FROM task_events
 WHERE event_type IN (4, 2) AND resource_req_disk IS NOT NULL GROUP BY 1, 2, 3"""

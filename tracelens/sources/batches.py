@@ -16,11 +16,15 @@ def write_batch(rows: DataFrame, path: str, batch: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of all batches under `path`; none before the first batch."""
+    """The rows of all batches under `path`; none before the first batch.
+
+    `schema` may name the column `batch`, an int, to tell the batches apart.
+    """
+    nothing = spark.createDataFrame([], schema)
     try:
         stored = spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
-    return stored.drop("batch")
+        return nothing
+    return stored.select(*nothing.columns)

@@ -222,7 +222,7 @@ def stream_hourly_usage(spark: SparkSession, source: str, out_dir: str, *,
 
     _run(usage, sink, f"{out_dir}/_checkpoint")
     return read_batches(spark, results_path, "hour bigint, n_windows bigint, n_tasks bigint, "
-                        "cpu_seconds double, mean_memory double").drop("day")
+                        "cpu_seconds double, mean_memory double")
 
 
 # Task events ingest and task state -------------------------------------------
@@ -267,6 +267,48 @@ def stream_task_state_upsert(spark: SparkSession, source: str, out_dir: str, *,
     return task_state_view(table)
 
 
+# Disk alerts -----------------------------------------------------------------
+
+
+def stream_disk_alerts(spark: SparkSession, task_source: str, usage_source: str,
+                       out_dir: str) -> DataFrame:
+    """Alerts for tasks that use more local disk than they requested, as both logs arrive.
+
+    Each micro-batch stores its requests and its usage, counted per task and value, and then
+    judges the tasks it touched anew: a request that arrives late still counts, and a larger one
+    withdraws an alert. A task's alert is the one that its latest batch wrote.
+    """
+    requests = read_log_stream(spark, task_source, "task_events").select(
+        *TASK_KEY, F.col("resource_req_disk").alias("requested"))
+    usage = read_log_stream(spark, usage_source, "task_usage").select(
+        *TASK_KEY, "start_time", F.col("mean_local_disk_space_used").alias("used"))
+    key = list(TASK_KEY)
+    seen, alerts = f"{out_dir}/seen", f"{out_dir}/alerts"
+    key_schema = "job_id bigint, task_index int, batch int"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy(*key, "used").agg(
+            F.max("requested").alias("requested"), F.min("start_time").alias("first"),
+            F.count("used").alias("n")), seen, batch_id)
+        stored = read_batches(spark, seen, f"{key_schema}, used double, requested double, "
+                              "first bigint, n bigint").where(F.col("batch") <= batch_id)
+        touched = stored.where(F.col("batch") == batch_id).select(*key).distinct()
+        rows = stored.join(touched, key, "left_semi")
+        requested = rows.groupBy(*key).agg(F.max("requested").alias("requested"))
+        over = F.col("used") > F.col("requested")
+        write_batch(rows.drop("requested").join(requested, key).groupBy(*key, "requested").agg(
+            F.min(F.when(over, F.col("first"))).alias("first_overuse"),
+            F.sum(F.when(over, F.col("n")).otherwise(0)).alias("n_overuses"),
+            F.max(F.when(over, F.col("used"))).alias("peak_used")), alerts, batch_id)
+
+    _run(requests.unionByName(usage, allowMissingColumns=True), sink, f"{out_dir}/_checkpoint")
+    alert = ["requested", "first_overuse", "n_overuses", "peak_used"]
+    latest = read_batches(spark, alerts, f"{key_schema}, requested double, first_overuse bigint, "
+                          "n_overuses bigint, peak_used double").groupBy(*key).agg(
+                              F.max_by(F.struct(*alert), "batch").alias("alert"))
+    return latest.select(*key, "alert.*").where("n_overuses > 0")
+
+
 # Jobs of (spark, trace_dir): stream a trace folder's log files ----------------
 
 
@@ -316,3 +358,17 @@ def streaming_task_state_upsert_job(spark: SparkSession, trace_dir: str) -> Data
     """Stream a trace folder's task log into the latest state of every task."""
     return stream_task_state_upsert(spark, _log(trace_dir, "task_events"),
         _out(spark, "stream_task_state"))
+
+
+def streaming_disk_alerts_job(spark: SparkSession, trace_dir: str) -> DataFrame:
+    """Stream a trace folder's task and usage logs into alerts for tasks over their disk request."""
+    return stream_disk_alerts(spark, _log(trace_dir, "task_events"), _log(trace_dir, "task_usage"),
+                              _out(spark, "stream_disk_alerts"))
+
+
+# Expected result in DuckDB SQL over views named after the logs.
+STREAMING_DISK_ALERTS_SQL = """
+WITH r AS (SELECT job_id, task_index, max(resource_req_disk) AS requested FROM task_events GROUP BY ALL)
+SELECT job_id, task_index, requested, min(start_time) AS first_overuse, count(*) AS n_overuses,
+       max(mean_local_disk_space_used) AS peak_used
+FROM r JOIN task_usage USING (job_id, task_index) WHERE mean_local_disk_space_used > requested GROUP BY ALL"""
