@@ -29,16 +29,17 @@ def _stored_days(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("day bigint").parquet(path)
 
 
-def _replace_days(rows: DataFrame, path: str, days: set[int]) -> None:
-    """Replace `days` of the table at `path` by `rows`, which may have none for some of them."""
+def _replace_days(rows: DataFrame, path: str, emptied: set[int]) -> None:
+    """Replace the days of `rows` in the table at `path`, and leave no rows in days `emptied`."""
     spark = rows.sparkSession
     # even shares along the days: a busy day gets several files, a quiet one a part of a task
     spread = [POSITION] if POSITION in rows.columns else ["job_id", "task_index", "start_time"]
     (rows.repartitionByRange("day", *spread).sortWithinPartitions("day", *spread)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
-    new = {row.day for row in rows.select("day").distinct().collect()}
-    stored = {row.day for row in _stored_days(spark, path).distinct().collect()}
-    for day in (stored & days) - new:
+    if emptied:
+        stored = _stored_days(spark, path).where(F.col("day").isin(emptied)).distinct()
+        emptied = {row.day for row in stored.collect()}
+    for day in emptied:
         rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={day}")
 
 
@@ -54,13 +55,15 @@ def load_days(log: DataFrame, table: str, folder: str) -> DataFrame:
     rows = log.withColumn("day", floor_div(time, MICROS_PER_DAY))
     read = rows.groupBy("day").agg(F.count("*").alias("n_read"),
                                    F.count_if(is_bad_row(table)).alias("n_quarantined"))
-    days = {row.day for row in read.select("day").collect()}  # a few for each month of the trace
+    days = read.collect()  # one row for each day of the trace
+    without_good = {row.day for row in days if row.n_read == row.n_quarantined}
+    without_bad = {row.day for row in days if row.n_quarantined == 0}
 
     first = [F.min(POSITION).alias(POSITION)] if table in ORDERED_TABLES else []
     good = rows.where(~is_bad_row(table)).select(*columns, "day", *([POSITION] if first else []))
     single = good.groupBy(*columns, "day").agg(*first) if first else good.distinct()
-    _replace_days(single, f"{folder}/{table}", days)
-    _replace_days(rows.where(is_bad_row(table)), f"{folder}/quarantine/{table}", days)
+    _replace_days(single, f"{folder}/{table}", without_good)
+    _replace_days(rows.where(is_bad_row(table)), f"{folder}/quarantine/{table}", without_bad)
 
     written = _stored_days(log.sparkSession, f"{folder}/{table}").groupBy("day").agg(
         F.count("*").alias("n_written"))
